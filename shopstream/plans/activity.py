@@ -319,7 +319,7 @@ def dau_by_area(spark: SparkSession, base: str) -> DataFrame:
     firsts = A.first_per_device_day(_startups(spark, base))
     per_area = firsts.groupBy("logDate", "area").agg(F.count(F.lit(1)).alias("devices"))
     prov = tables.provinces(spark, base).select(F.col("name").alias("area"), "province_id", "region")
-    return (per_area.join(F.broadcast(prov), on="area", how="left")
+    return (per_area.join(prov, on="area", how="left")
             .select("logDate", "area", "province_id", "region", "devices"))
 
 
@@ -390,11 +390,11 @@ def weekly_active_devices(spark: SparkSession, base: str) -> DataFrame:
 
 
 WEEKLY_ACTIVE_DEVICES_SQL = with_logs("""
-SELECT CAST(s.day AS VARCHAR) AS logDate,
-       (SELECT count(*) FROM dd WHERE dd.day = s.day) AS dau,
-       (SELECT count(DISTINCT mid) FROM dd WHERE dd.day BETWEEN s.day - 6 AND s.day) AS wau,
-       CASE WHEN wau = 0 THEN 0.0 ELSE dau / wau END AS stickiness
-FROM span s
+SELECT logDate, dau, wau, CASE WHEN wau = 0 THEN 0.0 ELSE dau / wau END AS stickiness FROM (
+  SELECT CAST(s.day AS VARCHAR) AS logDate,
+         (SELECT count(*) FROM dd WHERE dd.day = s.day) AS dau,
+         (SELECT count(DISTINCT mid) FROM dd WHERE dd.day BETWEEN s.day - 6 AND s.day) AS wau
+  FROM span s)
 """, extra="""
 dd AS (SELECT DISTINCT mid, CAST(logDate AS DATE) AS day FROM startups),
 span AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM dd)""")
@@ -424,13 +424,14 @@ def device_retention(spark: SparkSession, base: str, max_day: int = 7) -> DataFr
 
 
 DEVICE_RETENTION_SQL = with_logs("""
-SELECT CAST(g.cohort AS VARCHAR) AS cohort_date, CAST(g.day_n AS INTEGER) AS day_n, g.cohort_devices,
-       count(dd.mid) AS retained, count(dd.mid) / g.cohort_devices AS rate
-FROM grid g
-LEFT JOIN c ON c.cohort = g.cohort
-LEFT JOIN dd ON dd.mid = c.mid AND dd.day = g.cohort + CAST(g.day_n AS INTEGER)
-WHERE g.cohort + CAST(g.day_n AS INTEGER) <= (SELECT max(day) FROM dd)
-GROUP BY ALL
+SELECT cohort_date, day_n, cohort_devices, retained, retained / cohort_devices AS rate FROM (
+  SELECT CAST(g.cohort AS VARCHAR) AS cohort_date, CAST(g.day_n AS INTEGER) AS day_n,
+         any_value(g.cohort_devices) AS cohort_devices, count(dd.mid) AS retained
+  FROM grid g
+  LEFT JOIN c ON c.cohort = g.cohort
+  LEFT JOIN dd ON dd.mid = c.mid AND dd.day = g.cohort + CAST(g.day_n AS INTEGER)
+  WHERE g.cohort + CAST(g.day_n AS INTEGER) <= (SELECT max(day) FROM dd)
+  GROUP BY g.cohort, g.day_n)
 """, extra="""
 dd AS (SELECT DISTINCT mid, CAST(logDate AS DATE) AS day FROM startups),
 c AS (SELECT mid, min(day) AS cohort FROM dd GROUP BY mid),

@@ -58,7 +58,7 @@ first_startups AS (
 
 
 def pair_sql(name: str) -> str:
-    return (f"list_extract(list_filter(r, p -> p.name = '{name}'), -1).value AS {name}")
+    return (f"list_extract(list_filter(r, lambda p: p.name = '{name}'), -1).value AS {name}")
 
 
 ORDER_FIELDS = ["id", "province_id", "consignee", "order_comment", "consignee_tel", "order_status",
