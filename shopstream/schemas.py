@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import types as T
 
 LOG_PAYLOADS = T.StructType([
@@ -91,3 +93,18 @@ ALERT = T.StructType([
     T.StructField("window_start", T.TimestampType()),
     T.StructField("window_end", T.TimestampType()),
 ])
+
+_SIMPLE = {
+    "string": T.StringType(), "bigint": T.LongType(), "long": T.LongType(), "int": T.IntegerType(),
+    "double": T.DoubleType(), "boolean": T.BooleanType(), "timestamp": T.TimestampType(),
+    "decimal(18,2)": AMOUNT, "decimal(28,2)": T.DecimalType(28, 2),
+}
+
+
+def struct_of(spec: str) -> T.StructType:
+    """A flat schema from ``"name type, name type"`` text, built without a session."""
+    fields = []
+    for part in re.split(r",(?![^()]*\))", spec):
+        name, kind = part.split()
+        fields.append(T.StructField(name, _SIMPLE[kind]))
+    return T.StructType(fields)

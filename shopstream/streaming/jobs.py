@@ -286,6 +286,29 @@ def run_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None
     return spark.createDataFrame(progress, "batch_id bigint, input_rows bigint, duration_ms bigint")
 
 
-def preview_batches(stream: DataFrame, rows: int = 20) -> DataStreamWriter:
-    """Print the first ``rows`` rows of each micro-batch to the console."""
+def console_preview(stream: DataFrame, rows: int = 20) -> DataStreamWriter:
+    """Print the first ``rows`` rows of each micro-batch of any stream to the console."""
     return stream.writeStream.format("console").option("numRows", str(rows)).option("truncate", "false")
+
+
+def order_preview_job(stream: DataFrame, out: str, rows: int = 20) -> DataStreamWriter:
+    """Print the first masked order rows of each micro-batch and keep them per batch.
+
+    Only rows that already went through phone masking are ever shown.
+    """
+    def process(batch: DataFrame, batch_id: int) -> None:
+        shop = batch.where(F.col("database") == C.SHOP)
+        first = O.order_versions(shop).orderBy("seq", "pos").limit(rows)
+        first = T.stage(first.withColumn("batch_id", F.lit(batch_id)), "preview")
+        print(f"-- micro-batch {batch_id}")
+        first.drop("batch_id").show(rows, truncate=False)
+        (first.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(out))
+    return stream.writeStream.foreachBatch(process)
+
+
+def preview_batches(spark: SparkSession, base: str, rows: int = 20) -> DataFrame:
+    """The first masked order rows of each micro-batch of the order stream, as printed."""
+    root = work_dir(spark, "preview")
+    runner.run_until_done(order_preview_job(_changes(spark, base), f"{root}/out", rows), f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/out")

@@ -20,13 +20,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import _parse_datatype_string
 
 from shopstream.functions.pairs import pick_fields
 from shopstream.functions.text import to_amount, to_int
 from shopstream.operators import changes as C
 from shopstream.operators import orders as O
-from shopstream.schemas import ORDER_DETAIL_FIELDS, ORDER_FIELDS
+from shopstream.schemas import ORDER_DETAIL_FIELDS, ORDER_FIELDS, struct_of
 from shopstream.sinks import tables as T
 from shopstream.streaming import runner
 
@@ -82,14 +81,14 @@ def joined_and_versions(stream: DataFrame) -> DataFrame:
             .unionByName(_tagged(line_versions, "line")).unionByName(_tagged(order_versions, "order")))
 
 
-SALE_STORE = _parse_datatype_string(
+SALE_STORE = struct_of(
     "detail_id string, order_id string, sku_id string, sku_name string, sku_num int, "
     "order_price decimal(18,2), line_seq bigint, line_pos int, user_id string, province_id string, "
     "total_amount decimal(18,2), create_date string, create_hour string, order_seq bigint, "
     "order_pos int, user_level string, user_gender string, batch_id bigint")
-USER_STORE = _parse_datatype_string(
+USER_STORE = struct_of(
     "id string, user_level string, gender string, seq bigint, pos int, batch_id bigint")
-VERSION_STORE = _parse_datatype_string("id string, seq bigint, pos int, batch_id bigint")
+VERSION_STORE = struct_of("id string, seq bigint, pos int, batch_id bigint")
 
 
 def _put(df: DataFrame, path: str, batch_id: int) -> None:
