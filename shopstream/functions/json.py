@@ -75,13 +75,20 @@ def single_value(body: Column) -> Column:
             .otherwise(_closes_once(structure)))
 
 
+def accepted(parsed: Column, single: Column) -> Column:
+    """Whether a body is exactly one JSON object.
+
+    ``parsed`` is ``parse_body(body)`` and ``single`` is ``single_value(body)``.
+    """
+    return F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull() & single, F.lit(False))
+
+
 def is_object(body: Column, parsed: Column) -> Column:
     """Whether ``body`` is exactly one JSON object, given ``parsed = parse_body(body)``."""
-    return F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull() & single_value(body),
-                      F.lit(False))
+    return accepted(parsed, single_value(body))
 
 
-def reject_reason(body: Column, parsed: Column) -> Column:
+def reject_reason(body: Column, is_accepted: Column) -> Column:
     """Why a body is not accepted: ``null_body``, ``not_object`` or ``bad_json``.
 
     NULL for accepted bodies.  Only rejected rows pay for the second parse that
@@ -90,7 +97,7 @@ def reject_reason(body: Column, parsed: Column) -> Column:
     trimmed = F.trim(body, F.lit(_JSON_SPACE))
     return (
         F.when(body.isNull(), F.lit("null_body"))
-        .when(is_object(body, parsed), F.lit(None).cast("string"))
+        .when(is_accepted, F.lit(None).cast("string"))
         .when(F.try_parse_json(body).isNotNull() & ~trimmed.startswith("{") & single_value(body),
               F.lit("not_object"))
         .otherwise(F.lit("bad_json"))

@@ -19,11 +19,17 @@ STARTUP = "startup"
 
 
 def parse_logs(payloads: DataFrame) -> DataFrame:
-    """Add ``log`` (parsed text fields) and ``accepted`` (body is a JSON object)."""
-    parsed = J.parse_body(F.col("body"))
-    return (payloads
-            .withColumn("log", parsed)
-            .withColumn("accepted", J.is_object(F.col("body"), F.col("log"))))
+    """Add ``log`` (parsed text fields) and ``accepted`` (body is one JSON object).
+
+    The parse is evaluated once per row, as a one-row lateral view, so that
+    filters on its result stay above it: they can be neither pushed below a
+    preceding repartition (which spreads the parsing over all cores) nor
+    duplicated into several parses of the same body.
+    """
+    body = F.col("body")
+    parsed = F.struct(J.parse_body(body).alias("log"), J.single_value(body).alias("single"))
+    return (payloads.select("*", F.inline(F.array(parsed)))
+            .withColumn("accepted", J.accepted(F.col("log"), F.col("single"))))
 
 
 def is_startup(log) -> object:
@@ -34,7 +40,7 @@ def is_startup(log) -> object:
 def read_raw_logs(payloads: DataFrame) -> DataFrame:
     """One row per payload with ``status`` ok/rejected and a reject ``reason``."""
     parsed = parse_logs(payloads)
-    reason = J.reject_reason(F.col("body"), F.col("log"))
+    reason = J.reject_reason(F.col("body"), F.col("accepted"))
     return (parsed
             .select("payload_id", "received_ms", "body", reason.alias("reason"))
             .withColumn("status", F.when(F.col("reason").isNull(), "ok").otherwise("rejected"))
@@ -50,13 +56,47 @@ def log_rejects(payloads: DataFrame) -> DataFrame:
     """
     parsed = parse_logs(payloads)
     reason = (F.when(F.col("accepted") & F.col("log.mid").isNull(), F.lit("missing_mid"))
-              .otherwise(J.reject_reason(F.col("body"), F.col("log"))))
+              .otherwise(J.reject_reason(F.col("body"), F.col("accepted"))))
     return (parsed
             .select("payload_id", "received_ms", reason.alias("reason"))
             .where(F.col("reason").isNotNull())
             .dropDuplicates(["payload_id"]))
 
 
+def startups_and_rejects(payloads: DataFrame, tz: str = "UTC") -> DataFrame:
+    """One parse, two results: decoded startups (``reason`` NULL) and rejects.
+
+    Rejects are payloads that are not JSON objects or lack ``mid``, with
+    ``received_ms`` and the reason; startup rows carry the startup fields.
+    """
+    parsed = parse_logs(payloads)
+    missing_mid = F.col("accepted") & F.col("log.mid").isNull()
+    reason = F.when(missing_mid, F.lit("missing_mid")).otherwise(J.reject_reason(F.col("body"), F.col("accepted")))
+    keep = reason.isNotNull() | is_startup(F.col("log"))
+    ts = F.col("received_ms")
+    return (parsed.where(keep)
+            .select("payload_id", "received_ms", reason.alias("reason"),
+                    *[F.col(f"log.{name}").alias(name) for name in STARTUP_FIELDS],
+                    log_date(ts, tz).alias("logDate"), log_hour(ts, tz).alias("logHour"), ts.alias("ts"))
+            .dropDuplicates(["payload_id"]))
+
+
+def stamp_and_reject(payloads: DataFrame, clock: str = "received_ms") -> DataFrame:
+    """One parse for ingest: stamped accepted logs and rejects with their reason.
+
+    Accepted rows have ``topic`` and ``value`` and a NULL ``reason``.
+    """
+    parsed = parse_logs(payloads)
+    reason = J.reject_reason(F.col("body"), F.col("accepted"))
+    ok = F.col("accepted")
+    return (parsed
+            .select("payload_id", F.col(clock).alias("ts"), reason.alias("reason"),
+                    F.when(ok, F.when(is_startup(F.col("log")), F.lit(STARTUP)).otherwise(F.lit("event")))
+                    .alias("topic"),
+                    F.when(ok, J.stamp(F.col("body"), F.col(clock))).alias("value"))
+            .dropDuplicates(["payload_id"]))
+
+
 def stamp_logs(payloads: DataFrame, clock: str = "received_ms", extra: tuple[str, ...] = ()) -> DataFrame:
     """Accepted payloads with ``value``: the body object with ``ts`` set to the clock.
 

@@ -37,14 +37,16 @@ def run_daily_active(spark: SparkSession, source: str, table: str, seen: str,
     to the seen set.  Payloads that are not JSON objects or lack ``mid`` go
     to ``rejects`` with a reason.  Returns the new rows.
     """
-    payloads = spark.read.schema(LOG_PAYLOADS).parquet(source)
-    startups = L.decode_startups(payloads, tz)
+    payloads = tables.read_feed(spark, source, LOG_PAYLOADS)
+    parsed = T.stage(L.startups_and_rejects(payloads, tz), "dau-parsed")
+    startups = parsed.where(F.col("reason").isNull()).drop("reason")
     seen_set = T.read_or_empty(spark, seen, SEEN_DEVICES)
     new_rows = T.stage(A.first_per_device_day(A.filter_unseen(startups, seen_set)), "dau-new")
-    T.upsert_partitioned(new_rows, table, KEY, "logDate", DAILY_ACTIVE)
+    T.upsert_partitioned(new_rows, table, KEY, "logDate", DAILY_ACTIVE, staged=True)
     T.add_missing(A.seen_pairs(new_rows), seen, SEEN_KEY, "log_date", SEEN_DEVICES)
     if rejects:
-        L.log_rejects(payloads).write.mode("append").parquet(rejects)
+        (parsed.where(F.col("reason").isNotNull()).select("payload_id", "received_ms", "reason")
+         .write.mode("append").parquet(rejects))
     return new_rows
 
 
@@ -175,7 +177,7 @@ def upsert_dau(spark: SparkSession, base: str) -> DataFrame:
     table = f"{root}/daily_active"
     load_daily_active(spark, tables.active_device_days(spark, base), table)
     new_rows = T.stage(A.first_per_device_day(_startups(spark, base)), "upsert-dau-new")
-    T.upsert_partitioned(new_rows, table, KEY, "logDate", DAILY_ACTIVE)
+    T.upsert_partitioned(new_rows, table, KEY, "logDate", DAILY_ACTIVE, staged=True)
     return read_daily_active(spark, table)
 
 
@@ -245,7 +247,7 @@ def backfill(spark: SparkSession, source: str, table: str, seen: str, from_date:
     without rows are cleared.  The seen set for the range is then rebuilt
     from the result.
     """
-    payloads = spark.read.schema(LOG_PAYLOADS).parquet(source)
+    payloads = tables.read_feed(spark, source, LOG_PAYLOADS)
     in_range = F.col("logDate").between(F.lit(from_date), F.lit(to_date))
     new_rows = T.stage(A.first_per_device_day(L.decode_startups(payloads, tz).where(in_range)), "backfill")
     T.replace_partitions(new_rows, table, ["logDate"], DAILY_ACTIVE)

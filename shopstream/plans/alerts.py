@@ -103,7 +103,7 @@ def run_coupon_alerts(spark: SparkSession, source: str, alerts: str, window_s: f
     Only the event stream is read: payloads whose ``type`` is not
     ``startup``.  Returns the alerts of this run.
     """
-    payloads = spark.read.schema(LOG_PAYLOADS).parquet(source)
+    payloads = tables.read_feed(spark, source, LOG_PAYLOADS)
     events = L.decode_events(payloads)
     found = W.flag_coupon_abuse(events, window_s, slide_s, min_accounts, claim, block)
     found = found.withColumn("alert_date", day_text(instant_millis(F.col("window_start"))))

@@ -154,7 +154,7 @@ def run_order_etl(spark: SparkSession, feed: str, table: str, rejects: str | Non
     rerun changes nothing), partitioned by ``create_date``; orders without id
     or creation time go to ``rejects``.  Returns the upserted rows.
     """
-    entries = spark.read.schema(CHANGE_ENTRIES).parquet(feed)
+    entries = tables.read_feed(spark, feed, CHANGE_ENTRIES)
     return upsert_order_rows(spark, entries, table, rejects, database)
 
 

@@ -35,13 +35,37 @@ def _ordered(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
+def _balanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Cluster rows by the partition columns before a partitioned write.
+
+    The rebalance hint lets adaptive execution size the write tasks and
+    split a partition value that holds too many rows, instead of writing
+    one small file per task and partition value.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
+def partition_values(df: DataFrame, column: str) -> list:
+    """Distinct values of a partition column (a short list: one per day)."""
+    return [r[0] for r in df.select(column).distinct().collect()]
+
+
+def in_partitions(df: DataFrame, column: str, values: list) -> DataFrame:
+    """Rows of the listed partitions; a literal list lets Parquet prune the others."""
+    known = [v for v in values if v is not None]
+    cond = F.col(column).isin(known) if known else F.lit(False)
+    if len(known) < len(values):
+        cond = cond | F.col(column).isNull()
+    return df.where(cond)
+
+
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str], schema: T.StructType) -> None:
     """Replace the whole table at ``path`` (a new table or a full rebuild)."""
-    _ordered(df, schema).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    _balanced(_ordered(df, schema), partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str], schema: T.StructType) -> None:
-    _ordered(df, schema).write.mode("append").partitionBy(*partition_by).parquet(path)
+    _balanced(_ordered(df, schema), partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
@@ -58,7 +82,7 @@ def stage(df: DataFrame, name: str) -> DataFrame:
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str], schema: T.StructType) -> None:
     """Overwrite only the partitions present in ``df`` (dynamic partition overwrite)."""
-    (_ordered(df, schema).write.mode("overwrite")
+    (_balanced(_ordered(df, schema), partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
@@ -88,41 +112,53 @@ def clear_partitions(spark: SparkSession, path: str, schema: T.StructType, colum
 
 
 def upsert_partitioned(new_rows: DataFrame, path: str, key: list[str], partition: str,
-                       schema: T.StructType, version: list[str] | None = None) -> DataFrame:
+                       schema: T.StructType, version: list[str] | None = None,
+                       staged: bool = False) -> DataFrame:
     """Upsert ``new_rows`` into the table at ``path`` by ``key``.
 
-    Rows may move between partitions: the partitions touched are those of the
-    new rows plus those that held earlier versions of their keys.  With
-    ``version`` columns the higher version wins (so replaying an older batch
-    changes nothing); without, the new row wins.  Returns the staged content
-    of the touched partitions.
+    When the key holds the partition column a row cannot change partition,
+    and only the partitions of the new rows are read.  Otherwise rows may
+    move: the partitions touched are those of the new rows plus those that
+    held earlier versions of their keys (found from the key and partition
+    columns alone).  With ``version`` columns the higher version wins, so
+    replaying an older batch changes nothing; without, the new row wins.
+    Returns the staged content of the touched partitions.
     """
     spark = new_rows.sparkSession
     existing = read_or_empty(spark, path, schema)
-    incoming = stage(_ordered(new_rows, schema), "upsert-new")
-    earlier = existing.join(incoming.select(*key).distinct(), on=key, how="left_semi")
-    touched = incoming.select(partition).union(earlier.select(partition)).distinct()
-    in_touched = existing.join(touched, on=partition, how="left_semi")
+    incoming = _ordered(new_rows, schema) if staged else stage(_ordered(new_rows, schema), "upsert-new")
+    touched = partition_values(incoming, partition)
+    if partition not in key:
+        earlier = existing.select(*key, partition).join(incoming.select(*key).distinct(), on=key, how="left_semi")
+        touched = sorted(set(touched) | set(partition_values(earlier, partition)), key=lambda v: (v is None, v))
+    in_touched = in_partitions(existing, partition, touched)
     if version:
         both = in_touched.withColumn("_new", F.lit(0)).unionByName(incoming.withColumn("_new", F.lit(1)))
         order = [F.col(c) for c in version] + [F.col("_new")]
-        best = both.groupBy(*key).agg(F.max(F.struct(*order, F.struct(*[F.col(f.name) for f in schema.fields]).alias("row"))).alias("b"))
+        row = F.struct(*[F.col(f.name) for f in schema.fields]).alias("row")
+        best = both.groupBy(*key).agg(F.max(F.struct(*order, row)).alias("b"))
         merged = best.select("b.row.*")
     else:
         merged = in_touched.join(incoming.select(*key), on=key, how="left_anti").unionByName(incoming)
     merged = stage(_ordered(merged, schema), "upsert-merged")
-    emptied = [r[0] for r in touched.join(merged.select(partition).distinct(), on=partition, how="left_anti").collect()]
+    left = set(partition_values(merged, partition))
+    emptied = [v for v in touched if v not in left and v is not None]
     replace_partitions(merged, path, [partition], schema)
-    clear_partitions(spark, path, schema, partition, [v for v in emptied if v is not None])
+    clear_partitions(spark, path, schema, partition, emptied)
     return merged
 
 
 def add_missing(new_rows: DataFrame, path: str, key: list[str], partition: str,
                 schema: T.StructType) -> DataFrame:
-    """Append the rows of ``new_rows`` whose key is not in the table yet (set insertion)."""
+    """Append the rows of ``new_rows`` whose key is not in the table yet (set insertion).
+
+    ``partition`` must be part of ``key``; only the partitions of the new
+    rows are read.
+    """
     spark = new_rows.sparkSession
-    existing = read_or_empty(spark, path, schema)
-    fresh = stage(_ordered(new_rows, schema).distinct()
-                  .join(existing.select(*key), on=key, how="left_anti"), "insert-new")
+    candidates = stage(_ordered(new_rows, schema).distinct(), "insert-candidates")
+    existing = in_partitions(read_or_empty(spark, path, schema), partition,
+                             partition_values(candidates, partition))
+    fresh = candidates.join(existing.select(*key), on=key, how="left_anti")
     append_table(fresh, path, [partition], schema)
     return fresh

@@ -23,14 +23,33 @@ def read_table(spark: SparkSession, base: str, name: str, schema=None) -> DataFr
     return reader.parquet(table_path(base, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a feed at least one partition per core before the heavy parsing.
+
+    A feed made of a few large, unsplittable files (one Parquet row group
+    each) would otherwise be parsed by a few tasks.  Large feeds already
+    have more splits than cores and are returned unchanged, without a
+    shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_feed(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A raw feed (landed logs or change log) at ``path``, spread over the cores."""
+    return spread(spark.read.schema(schema).parquet(path))
+
+
 def log_payloads(spark: SparkSession, base: str) -> DataFrame:
     """Landed log requests, one row per landed copy (copies share payload_id)."""
-    return read_table(spark, base, "log_payloads", schemas.LOG_PAYLOADS)
+    return read_feed(spark, table_path(base, "log_payloads"), schemas.LOG_PAYLOADS)
 
 
 def change_entries(spark: SparkSession, base: str) -> DataFrame:
     """Entries of the shop database's change log (copies share seq)."""
-    return read_table(spark, base, "change_entries", schemas.CHANGE_ENTRIES)
+    return read_feed(spark, table_path(base, "change_entries"), schemas.CHANGE_ENTRIES)
 
 
 def provinces(spark: SparkSession, base: str) -> DataFrame:

@@ -29,6 +29,7 @@ from shopstream.plans.sql import with_logs
 from shopstream.schemas import ALERT, DAILY_ACTIVE, DAILY_ACTIVE_COLUMNS, SEEN_DEVICES
 from shopstream.session import work_dir
 from shopstream.sinks import tables as T
+from shopstream.sources import tables
 from shopstream.streaming import runner
 
 KEY = ["mid", "logDate"]
@@ -113,6 +114,7 @@ def first_arrival_job(stream: DataFrame, table: str, seen: str) -> DataStreamWri
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = tables.spread(batch)
         startups = L.decode_startups(batch, extra=(A.batch_hour(F.col("landed_at")).alias("batch_hour"),))
         seen_set = T.read_or_empty(spark, seen, SEEN_DEVICES)
         rows = T.stage(A.first_arrival(startups, seen_set).select(*DAILY_ACTIVE_COLUMNS), "first-arrival")
@@ -228,6 +230,7 @@ def coupon_alerts_stream(spark: SparkSession, base: str) -> DataFrame:
 def order_etl_job(stream: DataFrame, table: str, rejects: str) -> DataStreamWriter:
     """Upsert each micro-batch's new orders by id, the higher (seq, pos) winning."""
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch = tables.spread(batch)
         plans_orders.upsert_order_rows(batch.sparkSession, batch, table)
         shop = batch.where(F.col("database") == C.SHOP)
         (O.order_rejects(O.order_inserts(shop)).withColumn("batch_id", F.lit(batch_id))
@@ -262,7 +265,7 @@ def ingest_job(stream: DataFrame, out: str) -> DataStreamWriter:
     replay, so a restart neither loses nor repeats payloads.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = tables.spread(batch).persist()
         stamped = T.stage(L.stamp_logs(batch).withColumn("log_date", day_text(F.col("ts"))), "ingest")
 
         def put(df: DataFrame, path: str, fmt: str = "parquet") -> None:
