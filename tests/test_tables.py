@@ -43,11 +43,13 @@ def test_upsert_is_idempotent_and_keeps_newer_versions(spark, table):
     assert read(spark, table) == once
 
 
-def test_partition_values_stay_text(spark):
+@pytest.mark.parametrize("column", ["hour", "day"])
+def test_partition_values_stay_text(spark, column):
     path = work_dir(spark, "test-text")
     schema = struct_of("id string, hour string, day string")
-    T.overwrite_table(spark.createDataFrame([("a", "09", "2024-01-01")], schema), path, ["day", "hour"], schema)
-    assert [tuple(r) for r in spark.read.schema(schema).parquet(path).collect()] == [("a", "09", "2024-01-01")]
+    T.overwrite_table(spark.createDataFrame([("a", "09", "2024-01-01")], schema), path, [column], schema)
+    back = spark.read.schema(schema).parquet(path).select("id", "hour", "day")
+    assert [tuple(r) for r in back.collect()] == [("a", "09", "2024-01-01")]
 
 
 def test_add_missing_is_set_insertion(spark):
