@@ -4,6 +4,8 @@ Every operator takes the raw ``log_payloads`` rows (possibly with landed
 copies) and returns one row per payload.  Copies are removed *after* the
 bodies are parsed and narrowed to the needed columns, so the shuffle that
 removes them carries a few short text columns instead of the raw bodies.
+Copies of a payload are identical, so every derived column is equal across
+copies and a plain ``distinct`` (a hash aggregate) removes them exactly.
 """
 
 from __future__ import annotations
@@ -126,7 +128,7 @@ def _decode(payloads: DataFrame, fields: list[str], startups: bool, tz: str,
     out = rows.select(
         "payload_id", *[F.col(f"log.{name}").alias(name) for name in fields],
         log_date(ts, tz).alias("logDate"), log_hour(ts, tz).alias("logHour"), ts.alias("ts"), *extra)
-    return out.dropDuplicates(["payload_id"]) if dedup else out
+    return out.distinct() if dedup else out
 
 
 def decode_startups(payloads: DataFrame, tz: str = "UTC", extra: tuple[str, ...] = (),
@@ -152,4 +154,4 @@ def decode_all(payloads: DataFrame, tz: str = "UTC", extra: tuple[str, ...] = ()
                     is_startup(F.col("log")).alias("is_startup"),
                     log_date(ts, tz).alias("logDate"), log_hour(ts, tz).alias("logHour"),
                     ts.alias("ts"), *extra)
-            .dropDuplicates(["payload_id"]))
+            .distinct())

@@ -375,7 +375,7 @@ def weekly_active_devices(spark: SparkSession, base: str) -> DataFrame:
     it, so the weekly count is one grouped distinct count, not a window over
     all rows.
     """
-    days = _device_days(spark, base).cache()
+    days = T.stage(_device_days(spark, base), "device-days")
     lo, hi = _day_bounds(days)
     if lo is None:
         return spark.createDataFrame([], "logDate string, dau bigint, wau bigint, stickiness double")
@@ -404,7 +404,7 @@ span AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DAT
 
 def device_retention(spark: SparkSession, base: str, max_day: int = 7) -> DataFrame:
     """Day-N retention of each day's new devices, N from 1 to ``max_day``."""
-    days = _device_days(spark, base).cache()
+    days = T.stage(_device_days(spark, base), "device-days")
     _, last = _day_bounds(days)
     if last is None:
         return spark.createDataFrame(
