@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Default time bucket of the scans, in milliseconds (one hour).
-BUCKET_MS = 3_600_000
+#: Default time bucket of the scans, in milliseconds (ten minutes): small
+#: enough that even a device sending a third of all logs splits into many
+#: modest tasks, large enough that per-bucket summaries stay few.
+BUCKET_MS = 600_000
 
 
 def _bucketed(df: DataFrame, bucket_ms: int) -> DataFrame:

@@ -36,11 +36,14 @@ KEY = ["mid", "logDate"]
 
 
 def _logs(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
-    return runner.landed_logs(spark, base, "log_payloads.parquet", max_files)
+    # The landed table is one unsplittable file: spread each micro-batch over the cores.
+    return runner.landed_logs(spark, base, "log_payloads.parquet", max_files,
+                              spark.sparkContext.defaultParallelism)
 
 
 def _changes(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
-    return runner.change_log(spark, base, "change_entries.parquet", max_files)
+    return runner.change_log(spark, base, "change_entries.parquet", max_files,
+                             spark.sparkContext.defaultParallelism)
 
 
 def _event_time(df: DataFrame, ms: str = "ts") -> DataFrame:

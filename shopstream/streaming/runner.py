@@ -15,22 +15,27 @@ from shopstream.schemas import CHANGE_ENTRIES, LOG_PAYLOADS
 
 
 def file_stream(spark: SparkSession, folder: str, schema, pattern: str = "*.parquet",
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files landing in ``folder`` as a stream, oldest file first."""
+                max_files_per_trigger: int | None = None, spread: int | None = None) -> DataFrame:
+    """Parquet files landing in ``folder`` as a stream, oldest file first.
+
+    ``spread`` repartitions each micro-batch over that many tasks before any
+    parsing; use it when a trigger picks up a few large, unsplittable files.
+    """
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    stream = reader.parquet(folder)
+    return stream.repartition(spread) if spread else stream
 
 
 def landed_logs(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    return file_stream(spark, folder, LOG_PAYLOADS, pattern, max_files_per_trigger)
+                max_files_per_trigger: int | None = None, spread: int | None = None) -> DataFrame:
+    return file_stream(spark, folder, LOG_PAYLOADS, pattern, max_files_per_trigger, spread)
 
 
 def change_log(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-               max_files_per_trigger: int | None = None) -> DataFrame:
-    return file_stream(spark, folder, CHANGE_ENTRIES, pattern, max_files_per_trigger)
+               max_files_per_trigger: int | None = None, spread: int | None = None) -> DataFrame:
+    return file_stream(spark, folder, CHANGE_ENTRIES, pattern, max_files_per_trigger, spread)
 
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: str | None = None,

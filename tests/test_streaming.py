@@ -168,3 +168,30 @@ def test_order_stream_replay_equals_batch(spark):
     want = O.order_table(tables.change_entries(spark, base))
     cols = got.columns
     assert _rows(got, cols) == _rows(want, cols)
+
+
+def test_hourly_active_stream_matches_batch_on_closed_hours(spark, landed_logs):
+    root = work_dir(spark, "hourly")
+    _replay(spark, landed_logs, "hourly", lambda s: jobs.hourly_active_job(s, f"{root}/out"))
+    got = {r.hour_start: r.devices for r in spark.read.parquet(f"{root}/out").collect()}
+    table, cuts = landed_logs
+    wm, top, late_hours = None, None, set()
+    for i in range(len(cuts) - 1):
+        part = table.slice(cuts[i], cuts[i + 1] - cuts[i])
+        ms = part["received_ms"].to_pylist()
+        if wm is not None:
+            late_hours |= {t - t % 3_600_000 for t in ms if t < wm}
+        top = max([top or 0] + ms)
+        wm = top - 2 * 3_600_000
+    logs = L.decode_all(tables.log_payloads(spark, data_dir(BASE)))
+    exact = (logs.groupBy((F.col("ts") - F.pmod("ts", F.lit(3_600_000))).alias("h"))
+             .agg(F.count_distinct("mid").alias("d")).collect())
+    import datetime as dt
+    checked = 0
+    for r in exact:
+        if r.h + 3_600_000 > top - 2 * 3_600_000 or r.h in late_hours:
+            continue
+        start = dt.datetime.fromtimestamp(r.h / 1000, dt.timezone.utc).replace(tzinfo=None)
+        assert got.get(start) == r.d, start
+        checked += 1
+    assert checked > 0
