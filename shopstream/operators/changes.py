@@ -24,19 +24,26 @@ def read_changes(entries: DataFrame, database: str = SHOP) -> DataFrame:
             .select("seq", "table_name", "entry_type", "event_type", "executed_ms", "after_rows"))
 
 
+def _row_data(database: str):
+    return ((F.col("database") == F.lit(database)) & (F.col("entry_type") == F.lit(ROWDATA))
+            & F.col("after_rows").isNotNull())
+
+
 def filter_row_changes(entries: DataFrame, database: str = SHOP) -> DataFrame:
     """Row-data entries with decodable rows; markers and NULL rows are dropped."""
-    return (entries.where((F.col("database") == F.lit(database))
-                          & (F.col("entry_type") == F.lit(ROWDATA))
-                          & F.col("after_rows").isNotNull())
-            .dropDuplicates(["seq"]))
+    return entries.where(_row_data(database)).dropDuplicates(["seq"])
 
 
 def filter_changes(entries: DataFrame, table: str, kinds: tuple[str, ...],
-                   database: str = SHOP) -> DataFrame:
-    """Row-data entries of one table and the given change kinds."""
-    return (filter_row_changes(entries, database)
-            .where((F.col("table_name") == F.lit(table)) & F.col("event_type").isin(*kinds)))
+                   database: str = SHOP, dedup: bool = True) -> DataFrame:
+    """Row-data entries of one table and the given change kinds.
+
+    All conditions are applied before copies are removed, so they reach the
+    Parquet scan as pushed filters.
+    """
+    rows = entries.where(_row_data(database) & (F.col("table_name") == F.lit(table))
+                         & F.col("event_type").isin(*kinds))
+    return rows.dropDuplicates(["seq"]) if dedup else rows
 
 
 def filter_new_orders(entries: DataFrame, database: str = SHOP) -> DataFrame:
@@ -52,9 +59,14 @@ def flatten_changes(entries: DataFrame) -> DataFrame:
 
 def changed_rows(entries: DataFrame, table: str, kinds: tuple[str, ...], fields: list[str],
                  database: str = SHOP) -> DataFrame:
-    """Flattened rows of one table with the named fields read from the pairs."""
-    flat = flatten_changes(filter_changes(entries, table, kinds, database))
-    return flat.select("seq", "pos", "event_type", "executed_ms", *pick_fields(F.col("pairs"), fields))
+    """Flattened rows of one table with the named fields read from the pairs.
+
+    Copies of an entry are removed after flattening, on the short extracted
+    columns (a hash aggregate), instead of on whole entries.
+    """
+    flat = flatten_changes(filter_changes(entries, table, kinds, database, dedup=False))
+    return (flat.select("seq", "pos", "event_type", "executed_ms", *pick_fields(F.col("pairs"), fields))
+            .distinct())
 
 
 def after_image_json(flat: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from shopstream.operators import windows as W
 from shopstream.plans.sql import with_logs
 from shopstream.schemas import ALERT, LOG_PAYLOADS
 from shopstream.session import work_dir
+from shopstream.sinks.tables import stage
 from shopstream.sources import tables
 
 
@@ -26,6 +27,12 @@ def _events(spark: SparkSession, base: str) -> DataFrame:
     return L.decode_events(tables.log_payloads(spark, base))
 
 
+def _staged_events(payloads: DataFrame) -> DataFrame:
+    """Decoded events written once: the alert rule reads them in several branches."""
+    cols = ["payload_id", "mid", "uid", "evid", "itemid", "ts"]
+    return stage(L.decode_events(payloads).where(F.col("evid").isNotNull()).select(*cols), "alert-events")
+
+
 def _window_sql(window_ms: int, slide_ms: int) -> str:
     return f"""
 win AS (
@@ -89,7 +96,7 @@ TUNED_WINDOW_S, TUNED_SLIDE_S, TUNED_MIN_ACCOUNTS = 60, 10, 4
 def flag_coupon_abuse(spark: SparkSession, base: str, window_s: float = TUNED_WINDOW_S,
                       slide_s: float = TUNED_SLIDE_S, min_accounts: int = TUNED_MIN_ACCOUNTS) -> DataFrame:
     """The coupon-abuse rule with a chosen window, slide and account threshold."""
-    return W.flag_coupon_abuse(_events(spark, base), window_s, slide_s, min_accounts)
+    return W.flag_coupon_abuse(_staged_events(tables.log_payloads(spark, base)), window_s, slide_s, min_accounts)
 
 
 FLAG_COUPON_ABUSE_SQL = _alert_sql(60_000, 10_000, 4)
@@ -104,8 +111,7 @@ def run_coupon_alerts(spark: SparkSession, source: str, alerts: str, window_s: f
     ``startup``.  Returns the alerts of this run.
     """
     payloads = tables.read_feed(spark, source, LOG_PAYLOADS)
-    events = L.decode_events(payloads)
-    found = W.flag_coupon_abuse(events, window_s, slide_s, min_accounts, claim, block)
+    found = W.flag_coupon_abuse(_staged_events(payloads), window_s, slide_s, min_accounts, claim, block)
     found = found.withColumn("alert_date", day_text(instant_millis(F.col("window_start"))))
     found.write.mode("append").partitionBy("alert_date").parquet(alerts)
     return found.drop("alert_date")
@@ -128,7 +134,8 @@ COUPON_ALERTS_SQL = _alert_sql(30_000, 5_000, 3)
 
 def alert_daily_summary(spark: SparkSession, base: str) -> DataFrame:
     """Alerts per UTC day of the window start: windows, devices and accounts."""
-    alerts = W.flag_coupon_abuse(_events(spark, base), 30, 5, 3)
+    alerts = stage(W.flag_coupon_abuse(_staged_events(tables.log_payloads(spark, base)), 30, 5, 3),
+                   "daily-alerts")
     day = day_text(instant_millis(F.col("window_start"))).alias("alert_date")
     per_day = alerts.groupBy(day).agg(F.count(F.lit(1)).alias("alert_windows"),
                                       F.count_distinct("mid").alias("devices"))
