@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.functions.time import hour_start
 from shopstream.schemas import DAILY_ACTIVE_COLUMNS, STARTUP_TIE_BREAK
 
 KEY = ["mid", "logDate"]
@@ -75,8 +76,12 @@ def filter_unseen_broadcast(startups: DataFrame, seen: DataFrame,
 
 
 def batch_hour(landed_at: Column) -> Column:
-    """The micro-batch a landed row belongs to: the UTC hour of ``landed_at``."""
-    return F.date_trunc("hour", landed_at)
+    """The micro-batch a landed row belongs to: the UTC hour of ``landed_at``.
+
+    Computed from epoch milliseconds, so it does not depend on the session
+    time zone (``date_trunc`` would truncate in that zone).
+    """
+    return hour_start(F.unix_millis(landed_at))
 
 
 def first_landed(unseen: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ two writes can only leave stored-but-unseen pairs, which
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,15 +39,19 @@ def run_daily_active(spark: SparkSession, source: str, table: str, seen: str,
     to ``rejects`` with a reason.  Returns the new rows.
     """
     payloads = tables.read_feed(spark, source, LOG_PAYLOADS)
-    parsed = T.stage(L.startups_and_rejects(payloads, tz), "dau-parsed")
-    startups = parsed.where(F.col("reason").isNull()).drop("reason")
-    seen_set = T.read_or_empty(spark, seen, SEEN_DEVICES)
-    new_rows = T.stage(A.first_per_device_day(A.filter_unseen(startups, seen_set)), "dau-new")
-    T.upsert_partitioned(new_rows, table, KEY, "logDate", DAILY_ACTIVE, staged=True)
-    T.add_missing(A.seen_pairs(new_rows), seen, SEEN_KEY, "log_date", SEEN_DEVICES)
-    if rejects:
-        (parsed.where(F.col("reason").isNotNull()).select("payload_id", "received_ms", "reason")
-         .write.mode("append").parquet(rejects))
+    parsed = L.startups_and_rejects(payloads, tz).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        startups = parsed.where(F.col("reason").isNull()).drop("reason")
+        seen_set = T.read_or_empty(spark, seen, SEEN_DEVICES)
+        new_rows = T.stage(A.first_per_device_day(A.filter_unseen(startups, seen_set)), "dau-new")
+        T.upsert_partitioned(new_rows, table, KEY, "logDate", DAILY_ACTIVE, staged=True)
+        # The new keys passed the seen filter above, so they are not in the set yet.
+        T.append_table(A.seen_pairs(new_rows), seen, ["log_date"], SEEN_DEVICES)
+        if rejects:
+            (parsed.where(F.col("reason").isNotNull()).select("payload_id", "received_ms", "reason")
+             .write.mode("append").parquet(rejects))
+    finally:
+        parsed.unpersist()
     return new_rows
 
 
@@ -285,7 +290,7 @@ def expire_seen(spark: SparkSession, seen: str, as_of: str, retention_days: int)
     """Clear seen-set partitions older than ``retention_days`` days before ``as_of``."""
     cutoff = F.date_sub(F.to_date(F.lit(as_of)), retention_days - 1)
     days = T.read_or_empty(spark, seen, SEEN_DEVICES).select("log_date").distinct()
-    expired = [r[0] for r in days.where(F.to_date("log_date") < cutoff).collect()]
+    expired = [r[0] for r in days.where(F.try_to_date("log_date") < cutoff).collect()]
     T.clear_partitions(spark, seen, SEEN_DEVICES, "log_date", expired)
     return expired
 

@@ -88,3 +88,15 @@ def test_reconcile(spark):
     table = spark.createDataFrame([("a", "d1"), ("c", "d1")], "mid string, logDate string")
     got = sorted(map(tuple, A.reconcile_seen(seen, table).collect()))
     assert got == [("d1", "b", "seen_not_stored"), ("d1", "c", "stored_not_seen")]
+
+
+def test_batch_hour_is_utc_whatever_the_session_zone(spark):
+    import datetime as dt
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 1, 5, 30, tzinfo=dt.timezone.utc),)], "landed_at timestamp")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        got = df.select(F.unix_millis(A.batch_hour(F.col("landed_at")))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == 1704085200000  # 2024-01-01 05:00 UTC
