@@ -1,4 +1,4 @@
-"""Shared SQL fragments (DuckDB dialect) used by the reference SQL checks.
+"""Shared SQL fragments (DuckDB dialect) used by the SQL checks of the queries.
 
 They restate the decoding rules in plain SQL: one row per payload or seq,
 JSON objects only, fields as text, UTC day and hour from epoch
