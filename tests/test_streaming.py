@@ -195,3 +195,30 @@ def test_hourly_active_stream_matches_batch_on_closed_hours(spark, landed_logs):
         assert got.get(start) == r.d, start
         checked += 1
     assert checked > 0
+
+
+def test_order_preview_prints_only_masked_rows(spark, capsys):
+    base = data_dir(BASE)
+    root = work_dir(spark, "preview")
+    stream = runner.change_log(spark, base, "change_entries.parquet")
+    runner.run_until_done(jobs.order_preview_job(stream, f"{root}/out", rows=5), f"{root}/cp")
+    printed = capsys.readouterr().out
+    assert "-- micro-batch 0" in printed
+    kept = spark.read.parquet(f"{root}/out")
+    assert 0 < kept.count() <= 5
+    phones = [r.consignee_tel for r in kept.collect() if r.consignee_tel is not None]
+    assert phones and all(p.startswith("*******") for p in phones)
+    assert all(p[7:] in printed for p in phones)
+
+
+def test_ingest_stream_matches_batch_ingest(spark, landed_logs):
+    import json
+    from shopstream.plans import logs as plans_logs
+    root = work_dir(spark, "ingest-stream")
+    query = _replay(spark, landed_logs, "ingest", lambda s: jobs.ingest_job(s, f"{root}/out"))
+    assert query.recentProgress
+    got = Counter((r.log_date, json.dumps(json.loads(r.value), sort_keys=True))
+                  for r in spark.read.parquet(f"{root}/out/archive").collect())
+    want = Counter((r.log_date, json.dumps(json.loads(r.value), sort_keys=True))
+                   for r in plans_logs.archive_logs(spark, data_dir(BASE)).collect())
+    assert got == want
