@@ -65,15 +65,17 @@ def events_per_startup(startups: DataFrame, events: DataFrame, bucket_ms: int =
     upto = (Window.partitionBy("mid", "bucket").orderBy("ts", "kind", "payload_id")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     rows = rows.withColumn("owner_here", F.max(F.when(F.col("kind") == 0, owner)).over(upto))
-    last = (rows.where(F.col("kind") == 0).groupBy("mid", "bucket")
-            .agg(F.max(owner).alias("last_owner")))
-    all_buckets = rows.select("mid", "bucket").distinct().join(last, on=["mid", "bucket"], how="left")
+    per_bucket = rows.groupBy("mid", "bucket").agg(F.max(F.when(F.col("kind") == 0, owner)).alias("last_owner"))
     before = Window.partitionBy("mid").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = all_buckets.withColumn("carried", F.last("last_owner", ignorenulls=True).over(before))
-    evs = (rows.where(F.col("kind") == 1)
-           .join(carried.select("mid", "bucket", "carried"), on=["mid", "bucket"])
-           .select(F.coalesce("owner_here", "carried")["s_id"].alias("payload_id"))
-           .where(F.col("payload_id").isNotNull())
-           .groupBy("payload_id").agg(F.count(F.lit(1)).alias("events")))
-    return (startups.select("payload_id", "mid", "ts").join(evs, on="payload_id", how="left")
-            .select("payload_id", "mid", "ts", F.coalesce("events", F.lit(0)).cast("long").alias("events")))
+    carried = per_bucket.withColumn("carried", F.last("last_owner", ignorenulls=True).over(before))
+    owned = (rows.where(F.col("kind") == 1)
+             .join(carried.select("mid", "bucket", "carried"), on=["mid", "bucket"])
+             .select(F.coalesce("owner_here", "carried")["s_id"].alias("payload_id"))
+             .where(F.col("payload_id").isNotNull()))
+    # Startups with their own row and a zero, events as ones on their owner.
+    counted = (startups.select("payload_id", "mid", "ts", F.lit(0).alias("n"))
+               .unionByName(owned.select("payload_id", F.lit(None).cast("string").alias("mid"),
+                                         F.lit(None).cast("long").alias("ts"), F.lit(1).alias("n"))))
+    return (counted.groupBy("payload_id")
+            .agg(F.max("mid").alias("mid"), F.max("ts").alias("ts"), F.sum("n").cast("long").alias("events"))
+            .select("payload_id", "mid", "ts", "events"))
