@@ -496,3 +496,52 @@ FROM (SELECT f.logDate AS day FROM first_startups f JOIN provinces p ON f.area =
       UNION SELECT o.create_date FROM orders o JOIN provinces p ON o.province_id = CAST(p.province_id AS VARCHAR)) d,
      provinces p
 """)
+
+
+#: Order status codes of the shop database.
+STATUS_NAMES = {"1001": "created", "1002": "paid", "1003": "cancelled", "1004": "shipped"}
+
+
+def order_funnel_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Per creation day, orders by their current status, with revenue of paid or shipped ones.
+
+    Orders are the order table's rows; the current status comes from the
+    latest insert or update of each order in the change log (an order never
+    updated keeps its inserted status).  Statuses outside the four known
+    codes count as ``other``.
+    """
+    entries = _entries(spark, base)
+    orders = O.order_table(entries).select("id", "create_date", "total_amount")
+    status = O.order_status_current(entries).select("id", "order_status")
+    rows = orders.join(status, on="id", how="left")
+    counts = [F.count(F.when(F.col("order_status") == code, True)).alias(name) for code, name in STATUS_NAMES.items()]
+    known = F.col("order_status").isin(*STATUS_NAMES)
+    settled = F.col("order_status").isin("1002", "1004")
+    return (rows.groupBy("create_date")
+            .agg(F.count(F.lit(1)).alias("orders"), *counts,
+                 F.count(F.when(~known | F.col("order_status").isNull(), True)).alias("other"),
+                 F.coalesce(F.sum(F.when(settled, F.col("total_amount"))), F.lit(0))
+                 .cast("decimal(28,2)").alias("settled_revenue")))
+
+
+ORDER_FUNNEL_DAILY_SQL = with_changes("""
+SELECT o.create_date, count(*) AS orders,
+       count(*) FILTER (WHERE s.order_status = '1001') AS created,
+       count(*) FILTER (WHERE s.order_status = '1002') AS paid,
+       count(*) FILTER (WHERE s.order_status = '1003') AS cancelled,
+       count(*) FILTER (WHERE s.order_status = '1004') AS shipped,
+       count(*) FILTER (WHERE s.order_status IS NULL OR s.order_status NOT IN ('1001', '1002', '1003', '1004')) AS other,
+       CAST(coalesce(sum(o.total_amount) FILTER (WHERE s.order_status IN ('1002', '1004')), 0) AS DECIMAL(28, 2))
+         AS settled_revenue
+FROM orders o LEFT JOIN (
+  SELECT id, order_status FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC, pos DESC) AS rn FROM (
+      SELECT seq, pos, list_extract(list_filter(r, lambda p: p.name = 'id'), -1).value AS id,
+             list_extract(list_filter(r, lambda p: p.name = 'order_status'), -1).value AS order_status
+      FROM (SELECT seq, generate_subscripts(after_rows, 1) AS pos, unnest(after_rows) AS r FROM entries
+            WHERE entry_type = 'ROWDATA' AND table_name = 'order_info'
+              AND event_type IN ('INSERT', 'UPDATE') AND after_rows IS NOT NULL))
+    WHERE id IS NOT NULL)
+  WHERE rn = 1) s ON s.id = o.id
+GROUP BY o.create_date
+""")
