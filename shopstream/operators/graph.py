@@ -38,14 +38,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         spread = (both.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("nl")), on="dst")
                   .groupBy(F.col("src").alias("node")).agg(F.min("nl").alias("nl")))
         step = (labels.join(spread, on="node", how="left")
-                .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
+                .select("node", F.col("label").alias("old"),
+                        F.least("label", F.coalesce("nl", "label")).alias("label")))
         jump = step.select(F.col("node").alias("label"), F.col("label").alias("ll"))
-        step = (step.join(jump, on="label", how="left")
-                .select("node", F.least("label", F.coalesce("ll", "label")).alias("label")))
-        step = _persist_round(step)
-        changed = (step.join(labels.withColumnRenamed("label", "old"), on="node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = step
+        step = _persist_round(step.join(jump, on="label", how="left")
+                              .select("node", "old", F.least("label", F.coalesce("ll", "label")).alias("label")))
+        changed = step.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = step.select("node", "label")
         if changed == 0:
             break
     return labels
