@@ -10,7 +10,7 @@ copies and a plain ``distinct`` (a hash aggregate) removes them exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions import json as J
@@ -34,7 +34,7 @@ def parse_logs(payloads: DataFrame) -> DataFrame:
             .withColumn("accepted", J.accepted(F.col("log"), F.col("single"))))
 
 
-def is_startup(log) -> object:
+def is_startup(log: Column) -> Column:
     """The routing rule: ``type`` exactly ``startup``; anything else is an event."""
     return F.coalesce(log["type"] == F.lit(STARTUP), F.lit(False))
 
@@ -46,7 +46,7 @@ def read_raw_logs(payloads: DataFrame) -> DataFrame:
     return (parsed
             .select("payload_id", "received_ms", "body", reason.alias("reason"))
             .withColumn("status", F.when(F.col("reason").isNull(), "ok").otherwise("rejected"))
-            .dropDuplicates(["payload_id"])
+            .distinct()
             .select("payload_id", "received_ms", "body", "status", "reason"))
 
 
@@ -62,7 +62,7 @@ def log_rejects(payloads: DataFrame) -> DataFrame:
     return (parsed
             .select("payload_id", "received_ms", reason.alias("reason"))
             .where(F.col("reason").isNotNull())
-            .dropDuplicates(["payload_id"]))
+            .distinct())
 
 
 def startups_and_rejects(payloads: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -80,7 +80,7 @@ def startups_and_rejects(payloads: DataFrame, tz: str = "UTC") -> DataFrame:
             .select("payload_id", "received_ms", reason.alias("reason"),
                     *[F.col(f"log.{name}").alias(name) for name in STARTUP_FIELDS],
                     log_date(ts, tz).alias("logDate"), log_hour(ts, tz).alias("logHour"), ts.alias("ts"))
-            .dropDuplicates(["payload_id"]))
+            .distinct())
 
 
 def stamp_and_reject(payloads: DataFrame, clock: str = "received_ms") -> DataFrame:
@@ -96,7 +96,7 @@ def stamp_and_reject(payloads: DataFrame, clock: str = "received_ms") -> DataFra
                     F.when(ok, F.when(is_startup(F.col("log")), F.lit(STARTUP)).otherwise(F.lit("event")))
                     .alias("topic"),
                     F.when(ok, J.stamp(F.col("body"), F.col(clock))).alias("value"))
-            .dropDuplicates(["payload_id"]))
+            .distinct())
 
 
 def stamp_logs(payloads: DataFrame, clock: str = "received_ms", extra: tuple[str, ...] = ()) -> DataFrame:
@@ -109,14 +109,14 @@ def stamp_logs(payloads: DataFrame, clock: str = "received_ms", extra: tuple[str
             .select("payload_id", F.col(clock).alias("ts"), *extra,
                     F.when(is_startup(F.col("log")), F.lit(STARTUP)).otherwise(F.lit("event")).alias("topic"),
                     J.stamp(F.col("body"), F.col(clock)).alias("value"))
-            .dropDuplicates(["payload_id"]))
+            .distinct())
 
 
 def route_logs(payloads: DataFrame) -> DataFrame:
     """``(payload_id, topic)`` for every accepted payload."""
     parsed = parse_logs(payloads).where(F.col("accepted"))
     topic = F.when(is_startup(F.col("log")), F.lit(STARTUP)).otherwise(F.lit("event"))
-    return parsed.select("payload_id", topic.alias("topic")).dropDuplicates(["payload_id"])
+    return parsed.select("payload_id", topic.alias("topic")).distinct()
 
 
 def _decode(payloads: DataFrame, fields: list[str], startups: bool, tz: str,
