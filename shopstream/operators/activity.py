@@ -84,23 +84,23 @@ def batch_hour(landed_at: Column) -> Column:
     return hour_start(F.unix_millis(landed_at))
 
 
-def first_landed(unseen: DataFrame) -> DataFrame:
-    """Per key, the earliest batch hour that holds a startup of the key."""
-    return unseen.groupBy(*KEY).agg(F.min("batch_hour").alias("first_hour"))
-
-
 def count_unseen(startups: DataFrame, seen: DataFrame) -> DataFrame:
     """Per batch hour, startups that pass the seen filter of that batch.
 
     A startup passes when its key is not in the seen set and no startup of
     the key landed in an earlier hour (earlier batches mark their keys
     seen).  Every hour holding a startup gets a row, zero included.
+
+    Only aggregations: startups are counted per (key, hour), each key keeps
+    the count of its earliest hour, and those counts are summed per hour, so
+    a device with a large share of all startups ships partial counts through
+    the shuffles, never its rows.
     """
     unseen = filter_unseen(startups, seen)
-    firsts = first_landed(unseen)
-    passed = (unseen.join(firsts, on=KEY)
-              .where(F.col("batch_hour") == F.col("first_hour"))
-              .groupBy("batch_hour").agg(F.count(F.lit(1)).alias("unseen_startups")))
+    per_hour = unseen.groupBy(*KEY, "batch_hour").agg(F.count(F.lit(1)).alias("n"))
+    per_key = per_hour.groupBy(*KEY).agg(F.min("batch_hour").alias("first_hour"),
+                                         F.min_by("n", "batch_hour").alias("n"))
+    passed = per_key.groupBy(F.col("first_hour").alias("batch_hour")).agg(F.sum("n").alias("unseen_startups"))
     hours = startups.select("batch_hour").distinct()
     return (hours.join(passed, on="batch_hour", how="left")
             .select("batch_hour", F.coalesce("unseen_startups", F.lit(0)).cast("long").alias("unseen_startups")))
