@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopstream.operators import conversion
 from shopstream.operators import graph as G
 from shopstream.operators import logs as L
 from shopstream.operators import sessions as S
@@ -122,34 +123,8 @@ CART_WINDOW_MS = 30 * 60_000
 
 
 def click_to_cart_conversion(spark: SparkSession, base: str, within_ms: int = CART_WINDOW_MS) -> DataFrame:
-    """Per day, share of (device, item) clicks followed by an add-to-cart within 30 minutes.
-
-    The join key includes the cart's day: a cart within the window falls on
-    the click's day or the next, so a hot device and item never pair every
-    click day with every cart day.
-    """
-    events = _events(spark, base).where(F.col("itemid").isNotNull())
-    pairs = (events.where(F.col("evid") == "clickItem")
-             .groupBy("mid", "itemid", "logDate").agg(F.min("ts").alias("first_click")))
-    carts = events.where(F.col("evid") == "addCart").select(
-        "mid", "itemid", F.col("logDate").alias("cart_day"), F.col("ts").alias("cart_ts"))
-    days_ahead = max(1, within_ms // 86_400_000 + 1)
-    candidates = pairs.withColumn(
-        "cart_day", F.explode(F.transform(F.sequence(F.lit(0), F.lit(days_ahead)),
-                                          lambda k: F.date_add(F.to_date("logDate"), k).cast("string"))))
-    hits = (candidates.alias("c").join(
-        carts.alias("k"),
-        on=[F.col("c.mid") == F.col("k.mid"), F.col("c.itemid") == F.col("k.itemid"),
-            F.col("c.cart_day") == F.col("k.cart_day"),
-            F.col("k.cart_ts").between(F.col("c.first_click"), F.col("c.first_click") + F.lit(within_ms))],
-        how="left_semi")
-        .select("mid", "itemid", "logDate").distinct()
-        .groupBy("logDate").agg(F.count(F.lit(1)).alias("converted")))
-    totals = pairs.groupBy("logDate").agg(F.count(F.lit(1)).alias("click_pairs"))
-    out = totals.join(hits, on="logDate", how="left")
-    conv = F.coalesce("converted", F.lit(0)).cast("long")
-    return out.select("logDate", "click_pairs", conv.alias("converted"),
-                      (conv / F.col("click_pairs")).alias("rate"))
+    """Per day, share of (device, item) clicks followed by an add-to-cart within 30 minutes."""
+    return conversion.click_to_cart(_events(spark, base), within_ms)
 
 
 CLICK_TO_CART_CONVERSION_SQL = with_logs("""

@@ -100,3 +100,4 @@ def test_batch_hour_is_utc_whatever_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == 1704085200000  # 2024-01-01 05:00 UTC
+
