@@ -57,12 +57,12 @@ def run_daily_active(spark: SparkSession, source: str, table: str, seen: str,
 
 def load_daily_active(spark: SparkSession, rows: DataFrame, table: str) -> None:
     """Create the daily-active table at ``table`` from existing rows."""
-    T.overwrite_table(rows, table, ["logDate"], DAILY_ACTIVE)
+    T.create_table(rows, table, ["logDate"], DAILY_ACTIVE)
 
 
 def load_seen(spark: SparkSession, pairs: DataFrame, seen: str) -> None:
     """Create the seen set at ``seen`` from existing pairs (as a set)."""
-    T.overwrite_table(pairs.select(*SEEN_KEY).distinct(), seen, ["log_date"], SEEN_DEVICES)
+    T.create_table(pairs.select(*SEEN_KEY).distinct(), seen, ["log_date"], SEEN_DEVICES)
 
 
 def read_daily_active(spark: SparkSession, table: str) -> DataFrame:

@@ -59,9 +59,9 @@ def in_partitions(df: DataFrame, column: str, values: list) -> DataFrame:
     return df.where(cond)
 
 
-def overwrite_table(df: DataFrame, path: str, partition_by: list[str], schema: T.StructType) -> None:
-    """Replace the whole table at ``path`` (a new table or a full rebuild)."""
-    _balanced(_ordered(df, schema), partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+def create_table(df: DataFrame, path: str, partition_by: list[str], schema: T.StructType) -> None:
+    """Create a new table at ``path``; fails rather than replace an existing one."""
+    _balanced(_ordered(df, schema), partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str], schema: T.StructType) -> None:

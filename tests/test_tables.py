@@ -21,7 +21,7 @@ def read(spark, path):
 @pytest.fixture
 def table(spark):
     path = work_dir(spark, "test-table")
-    T.overwrite_table(rows(spark, [("a", 1, 1, "2024-01-01"), ("b", 2, 1, "2024-01-01"), ("c", 3, 1, "2024-01-02")]),
+    T.create_table(rows(spark, [("a", 1, 1, "2024-01-01"), ("b", 2, 1, "2024-01-01"), ("c", 3, 1, "2024-01-02")]),
                       path, ["day"], SCHEMA)
     return path
 
@@ -47,7 +47,7 @@ def test_upsert_is_idempotent_and_keeps_newer_versions(spark, table):
 def test_partition_values_stay_text(spark, column):
     path = work_dir(spark, "test-text")
     schema = struct_of("id string, hour string, day string")
-    T.overwrite_table(spark.createDataFrame([("a", "09", "2024-01-01")], schema), path, [column], schema)
+    T.create_table(spark.createDataFrame([("a", "09", "2024-01-01")], schema), path, [column], schema)
     back = spark.read.schema(schema).parquet(path).select("id", "hour", "day")
     assert [tuple(r) for r in back.collect()] == [("a", "09", "2024-01-01")]
 
