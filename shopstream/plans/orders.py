@@ -346,14 +346,30 @@ def approx_order_amount_quantiles(spark: SparkSession, base: str, accuracy: int
                                              for i, name in enumerate(["p25", "p50", "p75", "p99"])])
 
 
+#: Hash buckets of the user table: an upsert rewrites only the buckets it touches.
+USER_BUCKETS = 64
+USER_STORE_BUCKETED = Ty.StructType(USER_STORE.fields + [Ty.StructField("bucket", Ty.StringType())])
+
+
+def upsert_users(rows: DataFrame, table: str, buckets: int = USER_BUCKETS) -> DataFrame:
+    """Upsert user rows by id into a table partitioned by a hash bucket of the id.
+
+    The bucket is a function of the id, so a user never changes partition
+    and only the touched buckets are read and rewritten; the higher
+    (seq, pos) version wins.
+    """
+    bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("string")
+    return T.upsert_partitioned(rows.withColumn("bucket", bucket), table, ["id", "bucket"], "bucket",
+                                USER_STORE_BUCKETED, version=["last_seq", "last_pos"])
+
+
 def user_table_from_changes(spark: SparkSession, base: str) -> DataFrame:
     """The current user table, maintained by upserting user changes by id."""
     table = f"{work_dir(spark, 'users')}/users"
-    rows = O.user_table(_entries(spark, base))
-    T.upsert_partitioned(rows.withColumn("last_pos", F.lit(0)).withColumn("bucket", F.lit("all")),
-                         table, ["id"], "bucket", Ty.StructType(USER_STORE.fields + [Ty.StructField("bucket", Ty.StringType())]),
-                         version=["last_seq", "last_pos"])
-    return spark.read.schema(USER_TABLE).parquet(table).select(*USER_FIELDS, "last_seq")
+    versions = O.user_versions(_entries(spark, base))
+    latest = C.latest_by(versions, "id", USER_FIELDS)
+    upsert_users(latest, table)
+    return spark.read.schema(USER_STORE_BUCKETED).parquet(table).select(*USER_FIELDS, "last_seq")
 
 
 USER_TABLE_FROM_CHANGES_SQL = with_changes("""
