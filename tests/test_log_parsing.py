@@ -27,6 +27,10 @@ ROWS = [
     (14, 99, "12", None, "not_object"),
     (15, 99, '{"type":"startup ","mid":"m15"}', "event", None),
     (16, 99, '{"mid":"m16","s":"quote \\" and } brace"}', "event", None),
+    (17, 99, '{"mid":"m17"}{"mid":"m18"}', None, "bad_json"),
+    (18, 99, '{"mid":"m19"} {"x":[1,{"y":2}]}', None, "bad_json"),
+    (19, 99, '{"mid":"m20","n":{"a":[1,2]}}', "event", None),
+    (20, 99, '[1] x', None, "bad_json"),
 ]
 
 
