@@ -561,3 +561,36 @@ FROM orders o LEFT JOIN (
   WHERE rn = 1) s ON s.id = o.id
 GROUP BY o.create_date
 """)
+
+
+def coupon_to_order_conversion(spark: SparkSession, base: str) -> DataFrame:
+    """Per day, accounts that claimed a coupon in the app and how many of them ordered that day.
+
+    Claims are decoded events with action exactly ``coupon`` and a non-NULL
+    account, on the UTC day of receipt; orders are the order table's rows
+    with a buyer, on their creation day (text).  Both sides are reduced to
+    distinct (account, day) pairs before they meet, so a busy account or
+    buyer adds one row per day.
+    """
+    events = L.decode_events(tables.log_payloads(spark, base))
+    claimers = (events.where((F.col("evid") == "coupon") & F.col("uid").isNotNull())
+                .select(F.col("uid").alias("user_id"), F.col("logDate").alias("day")).distinct())
+    buyers = (_orders(spark, base).where(F.col("user_id").isNotNull() & F.col("create_date").isNotNull())
+              .select("user_id", F.col("create_date").alias("day")).distinct()
+              .withColumn("ordered", F.lit(True)))
+    joined = claimers.join(buyers, on=["user_id", "day"], how="left")
+    per_day = joined.groupBy("day").agg(F.count(F.lit(1)).alias("claiming_accounts"),
+                                        F.count("ordered").alias("ordering_accounts"))
+    return per_day.select(F.col("day").alias("logDate"), "claiming_accounts", "ordering_accounts",
+                          (F.col("ordering_accounts") / F.col("claiming_accounts")).alias("rate"))
+
+
+COUPON_TO_ORDER_CONVERSION_SQL = with_both("""
+SELECT c.day AS logDate, count(*) AS claiming_accounts, count(b.user_id) AS ordering_accounts,
+       count(b.user_id) / count(*) AS rate
+FROM (SELECT DISTINCT uid AS user_id, logDate AS day FROM events WHERE evid = 'coupon' AND uid IS NOT NULL) c
+LEFT JOIN (SELECT DISTINCT user_id, create_date AS day FROM orders
+           WHERE user_id IS NOT NULL AND create_date IS NOT NULL) b
+  ON b.user_id = c.user_id AND b.day = c.day
+GROUP BY c.day
+""")
