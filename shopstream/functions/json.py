@@ -107,9 +107,17 @@ def reject_reason(body: Column, is_accepted: Column) -> Column:
 def stamp(body: Column, clock: Column) -> Column:
     """The body's object with key ``ts`` set to ``clock`` as a JSON number.
 
-    Parsed into ``map<string, variant>`` so that every other value keeps its
-    JSON type (numbers stay numbers, nested objects and arrays stay nested).
+    For an accepted body (exactly one JSON object).  A body whose text has
+    no ``"ts"`` at all cannot hold a ``ts`` key, so the key is appended
+    before the closing brace and every other byte stays as sent.  Other
+    bodies go through ``map<string, variant>``, which drops the client's
+    ``ts`` and keeps every other value's JSON type.
     """
+    trimmed = F.trim(body, F.lit(_JSON_SPACE))
+    inner = F.rtrim(F.substring(trimmed, F.lit(1), F.length(trimmed) - 1), F.lit(_JSON_SPACE))
+    sep = F.when(inner == F.lit("{"), F.lit("")).otherwise(F.lit(","))
+    appended = F.concat(inner, sep, F.lit('"ts":'), clock.cast("long").cast("string"), F.lit("}"))
     as_map = F.try_parse_json(body).try_cast("map<string,variant>")
     kept = F.map_filter(as_map, lambda k, v: k != F.lit("ts"))
-    return F.to_json(F.map_concat(kept, F.create_map(F.lit("ts"), clock.cast("long").cast("variant"))))
+    rebuilt = F.to_json(F.map_concat(kept, F.create_map(F.lit("ts"), clock.cast("long").cast("variant"))))
+    return F.when(F.instr(body, '"ts"') == 0, appended).otherwise(rebuilt)
