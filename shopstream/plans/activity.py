@@ -42,7 +42,9 @@ def run_daily_active(spark: SparkSession, source: str, table: str, seen: str,
     parsed = L.startups_and_rejects(payloads, tz).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         startups = parsed.where(F.col("reason").isNull()).drop("reason")
-        seen_set = T.read_or_empty(spark, seen, SEEN_DEVICES)
+        # Only the seen-set days that the startups fall on can match.
+        seen_set = T.read_partitions(spark, seen, SEEN_DEVICES, "log_date",
+                                     T.partition_values(startups, "logDate"))
         new_rows = T.stage(A.first_per_device_day(A.filter_unseen(startups, seen_set)), "dau-new")
         T.upsert_partitioned(new_rows, table, KEY, "logDate", DAILY_ACTIVE, staged=True)
         # The new keys passed the seen filter above, so they are not in the set yet.

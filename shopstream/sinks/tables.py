@@ -59,6 +59,12 @@ def in_partitions(df: DataFrame, column: str, values: list) -> DataFrame:
     return df.where(cond)
 
 
+def read_partitions(spark: SparkSession, path: str, schema: T.StructType, column: str,
+                    values: list) -> DataFrame:
+    """Only the listed partitions of the table at ``path`` (empty if there is no table)."""
+    return in_partitions(read_or_empty(spark, path, schema), column, values)
+
+
 def create_table(df: DataFrame, path: str, partition_by: list[str], schema: T.StructType) -> None:
     """Create a new table at ``path``; fails rather than replace an existing one."""
     _balanced(_ordered(df, schema), partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)

@@ -118,8 +118,11 @@ def first_arrival_job(stream: DataFrame, table: str, seen: str) -> DataStreamWri
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = tables.spread(batch)
-        startups = L.decode_startups(batch, extra=(A.batch_hour(F.col("landed_at")).alias("batch_hour"),))
-        seen_set = T.read_or_empty(spark, seen, SEEN_DEVICES)
+        startups = T.stage(L.decode_startups(batch, extra=(A.batch_hour(F.col("landed_at")).alias("batch_hour"),)),
+                           "first-arrival-startups")
+        # Only the seen-set days that this batch's startups fall on can match.
+        days = T.partition_values(startups, "logDate")
+        seen_set = T.read_partitions(spark, seen, SEEN_DEVICES, "log_date", days)
         rows = T.stage(A.first_arrival(startups, seen_set).select(*DAILY_ACTIVE_COLUMNS), "first-arrival")
         T.upsert_partitioned(rows, table, KEY, "logDate", DAILY_ACTIVE)
         T.add_missing(A.seen_pairs(rows), seen, ["log_date", "mid"], "log_date", SEEN_DEVICES)
