@@ -13,7 +13,9 @@ such as ``2026-03-02`` or ``09`` stay text.
 
 from __future__ import annotations
 
+import threading
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +76,33 @@ def append_table(df: DataFrame, path: str, partition_by: list[str], schema: T.St
     _balanced(_ordered(df, schema), partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
+_SCOPES = threading.local()
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession):
+    """Remove the folders that ``stage`` creates inside this block when it ends.
+
+    Used around each micro-batch of a long-running stream, whose staged
+    intermediates are not needed once the batch's writes are done.  Only
+    folders created by ``stage`` in the same block are removed.
+    """
+    stack = getattr(_SCOPES, "stack", None)
+    if stack is None:
+        stack = _SCOPES.stack = []
+    made: list[str] = []
+    stack.append(made)
+    try:
+        yield
+    finally:
+        stack.pop()
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in made:
+            target = jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(conf).delete(target, True)
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the checkpoint root and read it back.
 
@@ -82,6 +111,9 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = work_dir(spark, f"stage-{name}")
+    stack = getattr(_SCOPES, "stack", None)
+    if stack:
+        stack[-1].append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

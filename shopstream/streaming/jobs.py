@@ -95,7 +95,8 @@ def daily_active_earliest(stream: DataFrame, watermark: str = "4 days") -> DataF
 def daily_active_stream_job(stream: DataFrame, table: str, watermark: str = "4 days") -> DataStreamWriter:
     """Upsert each micro-batch's improved (mid, logDate) rows into the daily-active table."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        T.upsert_partitioned(batch, table, KEY, "logDate", DAILY_ACTIVE)
+        with T.scratch_scope(batch.sparkSession):
+            T.upsert_partitioned(batch, table, KEY, "logDate", DAILY_ACTIVE)
     return daily_active_earliest(stream, watermark).writeStream.outputMode("update").foreachBatch(upsert)
 
 
@@ -116,19 +117,23 @@ def first_arrival_job(stream: DataFrame, table: str, seen: str) -> DataStreamWri
     are upserted again and then marked.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = tables.spread(batch)
-        startups = T.stage(L.decode_startups(batch, extra=(A.batch_hour(F.col("landed_at")).alias("batch_hour"),)),
-                           "first-arrival-startups")
-        # Only the seen-set days that this batch's startups fall on can match.
-        days = T.partition_values(startups, "logDate")
-        seen_set = T.read_partitions(spark, seen, SEEN_DEVICES, "log_date", days)
-        rows = T.stage(A.first_arrival(startups, seen_set).select(*DAILY_ACTIVE_COLUMNS), "first-arrival")
-        T.upsert_partitioned(rows, table, KEY, "logDate", DAILY_ACTIVE)
-        T.add_missing(A.seen_pairs(rows), seen, ["log_date", "mid"], "log_date", SEEN_DEVICES)
+        with T.scratch_scope(batch.sparkSession):
+            _first_arrival_batch(tables.spread(batch), table, seen)
     return stream.writeStream.foreachBatch(process)
 
 
+def _first_arrival_batch(batch: DataFrame, table: str, seen: str) -> None:
+    spark = batch.sparkSession
+    startups = T.stage(L.decode_startups(batch, extra=(A.batch_hour(F.col("landed_at")).alias("batch_hour"),)),
+                       "first-arrival-startups")
+    # Only the seen-set days that this batch's startups fall on can match.
+    days = T.partition_values(startups, "logDate")
+    seen_set = T.read_partitions(spark, seen, SEEN_DEVICES, "log_date", days)
+    rows = T.stage(A.first_arrival(startups, seen_set).select(*DAILY_ACTIVE_COLUMNS), "first-arrival")
+    T.upsert_partitioned(rows, table, KEY, "logDate", DAILY_ACTIVE)
+    T.add_missing(A.seen_pairs(rows), seen, ["log_date", "mid"], "log_date", SEEN_DEVICES)
+
+
 def daily_active_first_arrival(spark: SparkSession, base: str) -> DataFrame:
     """Daily-active rows under the first-arriving-batch rule, starting from the stored seen set."""
     root = work_dir(spark, "first-arrival")
@@ -236,12 +241,13 @@ def coupon_alerts_stream(spark: SparkSession, base: str) -> DataFrame:
 def order_etl_job(stream: DataFrame, table: str, rejects: str) -> DataStreamWriter:
     """Upsert each micro-batch's new orders by id, the higher (seq, pos) winning."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = tables.spread(batch)
-        plans_orders.upsert_order_rows(batch.sparkSession, batch, table)
-        shop = batch.where(F.col("database") == C.SHOP)
-        (O.order_rejects(O.order_inserts(shop)).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(rejects))
+        with T.scratch_scope(batch.sparkSession):
+            batch = tables.spread(batch)
+            plans_orders.upsert_order_rows(batch.sparkSession, batch, table)
+            shop = batch.where(F.col("database") == C.SHOP)
+            (O.order_rejects(O.order_inserts(shop)).withColumn("batch_id", F.lit(batch_id))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(rejects))
     return stream.writeStream.foreachBatch(process)
 
 
@@ -271,20 +277,24 @@ def ingest_job(stream: DataFrame, out: str) -> DataStreamWriter:
     replay, so a restart neither loses nor repeats payloads.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = tables.spread(batch).persist()
-        stamped = T.stage(L.stamp_logs(batch).withColumn("log_date", day_text(F.col("ts"))), "ingest")
-
-        def put(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-            (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").format(fmt).save(path))
-        put(stamped.select("log_date", "value"), f"{out}/archive", "parquet")
-        put(stamped.select("topic", "value"), f"{out}/streams")
-        put(L.read_raw_logs(batch).where(F.col("status") == "rejected").select("payload_id", "reason"),
-            f"{out}/rejects")
-        batch.unpersist()
+        with T.scratch_scope(batch.sparkSession):
+            _ingest_batch(tables.spread(batch).persist(), batch_id, out)
     return stream.writeStream.foreachBatch(process)
 
 
+def _ingest_batch(batch: DataFrame, batch_id: int, out: str) -> None:
+    stamped = T.stage(L.stamp_logs(batch).withColumn("log_date", day_text(F.col("ts"))), "ingest")
+
+    def put(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+        (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").format(fmt).save(path))
+    put(stamped.select("log_date", "value"), f"{out}/archive", "parquet")
+    put(stamped.select("topic", "value"), f"{out}/streams")
+    put(L.read_raw_logs(batch).where(F.col("status") == "rejected").select("payload_id", "reason"),
+        f"{out}/rejects")
+    batch.unpersist()
+
+
 def run_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the ingest stream once over the landed logs; one progress row per micro-batch."""
     root = work_dir(spark, "run-stream")
@@ -306,13 +316,14 @@ def order_preview_job(stream: DataFrame, out: str, rows: int = 20) -> DataStream
     Only rows that already went through phone masking are ever shown.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        shop = batch.where(F.col("database") == C.SHOP)
-        first = O.order_versions(shop).orderBy("seq", "pos").limit(rows)
-        first = T.stage(first.withColumn("batch_id", F.lit(batch_id)), "preview")
-        print(f"-- micro-batch {batch_id}")
-        first.drop("batch_id").show(rows, truncate=False)
-        (first.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(out))
+        with T.scratch_scope(batch.sparkSession):
+            shop = batch.where(F.col("database") == C.SHOP)
+            first = O.order_versions(shop).orderBy("seq", "pos").limit(rows)
+            first = T.stage(first.withColumn("batch_id", F.lit(batch_id)), "preview")
+            print(f"-- micro-batch {batch_id}")
+            first.drop("batch_id").show(rows, truncate=False)
+            (first.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(out))
     return stream.writeStream.foreachBatch(process)
 
 

@@ -98,25 +98,29 @@ def _put(df: DataFrame, path: str, batch_id: int) -> None:
 
 def sale_detail_job(stream: DataFrame, root: str):
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.persist()
-        _put(batch.where(F.col("kind") == "user").select("id", "user_level", "gender", "seq", "pos"),
-             f"{root}/user_versions", batch_id)
-        _put(batch.where(F.col("kind") == "line").select("id", "seq", "pos"), f"{root}/line_versions", batch_id)
-        _put(batch.where(F.col("kind") == "order").select("id", "seq", "pos"), f"{root}/order_versions", batch_id)
-        sale = batch.where(F.col("kind") == "sale").select(*DETAIL, *ORDER)
-        known = T.read_or_empty(spark, f"{root}/user_versions", USER_STORE)
-        pair = ["detail_id", "line_seq", "line_pos", "order_seq", "order_pos"]
-        cand = (sale.select(*pair, "user_id").join(known.withColumnRenamed("id", "user_id"), on="user_id")
-                .where(F.col("seq") < F.greatest("line_seq", "order_seq")))
-        latest = Window.partitionBy(*pair).orderBy(F.col("seq").desc(), F.col("pos").desc())
-        buyer = (cand.withColumn("r", F.row_number().over(latest)).where("r = 1")
-                 .select(*pair, "user_level", F.col("gender").alias("user_gender")))
-        _put(sale.join(buyer, on=pair, how="left"), f"{root}/pairs", batch_id)
-        batch.unpersist()
+        with T.scratch_scope(batch.sparkSession):
+            _sale_batch(batch.persist(), batch_id, root)
     return joined_and_versions(stream).writeStream.foreachBatch(process)
 
 
+def _sale_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+    spark = batch.sparkSession
+    _put(batch.where(F.col("kind") == "user").select("id", "user_level", "gender", "seq", "pos"),
+         f"{root}/user_versions", batch_id)
+    _put(batch.where(F.col("kind") == "line").select("id", "seq", "pos"), f"{root}/line_versions", batch_id)
+    _put(batch.where(F.col("kind") == "order").select("id", "seq", "pos"), f"{root}/order_versions", batch_id)
+    sale = batch.where(F.col("kind") == "sale").select(*DETAIL, *ORDER)
+    known = T.read_or_empty(spark, f"{root}/user_versions", USER_STORE)
+    pair = ["detail_id", "line_seq", "line_pos", "order_seq", "order_pos"]
+    cand = (sale.select(*pair, "user_id").join(known.withColumnRenamed("id", "user_id"), on="user_id")
+            .where(F.col("seq") < F.greatest("line_seq", "order_seq")))
+    latest = Window.partitionBy(*pair).orderBy(F.col("seq").desc(), F.col("pos").desc())
+    buyer = (cand.withColumn("r", F.row_number().over(latest)).where("r = 1")
+             .select(*pair, "user_level", F.col("gender").alias("user_gender")))
+    _put(sale.join(buyer, on=pair, how="left"), f"{root}/pairs", batch_id)
+    batch.unpersist()
+
+
 def read_sale_detail(spark: SparkSession, root: str) -> DataFrame:
     """Pairs whose line and order versions are both the latest of their ids."""
     def newest(path: str, names: list[str]) -> DataFrame:

@@ -59,3 +59,15 @@ def test_add_missing_is_set_insertion(spark):
     T.add_missing(pairs, path, ["log_date", "mid"], "log_date", schema)
     T.add_missing(pairs, path, ["log_date", "mid"], "log_date", schema)
     assert sorted(map(tuple, spark.read.schema(schema).parquet(path).collect())) == [("a", "d1"), ("b", "d2")]
+
+
+def test_scratch_scope_removes_only_its_stages(spark):
+    import os
+    kept = T.stage(spark.range(3), "outside")
+    kept_path = kept.inputFiles()[0].split("/part-")[0].replace("file:", "")
+    with T.scratch_scope(spark):
+        inner = T.stage(spark.range(5), "inside")
+        inner_path = inner.inputFiles()[0].split("/part-")[0].replace("file:", "")
+        assert inner.count() == 5
+    assert not os.path.exists(inner_path)
+    assert os.path.exists(kept_path) and kept.count() == 3
