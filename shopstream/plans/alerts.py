@@ -19,7 +19,7 @@ from shopstream.operators import windows as W
 from shopstream.plans.sql import with_logs
 from shopstream.schemas import ALERT, LOG_PAYLOADS
 from shopstream.session import work_dir
-from shopstream.sinks.tables import stage
+from shopstream.sinks.tables import scratch_scope, stage
 from shopstream.sources import tables
 
 
@@ -125,7 +125,8 @@ def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
 def coupon_alerts(spark: SparkSession, base: str) -> DataFrame:
     """The alert table after one run of the alert job over all landed logs."""
     path = f"{work_dir(spark, 'alerts')}/alerts"
-    run_coupon_alerts(spark, tables.table_path(base, "log_payloads"), path)
+    with scratch_scope(spark):
+        run_coupon_alerts(spark, tables.table_path(base, "log_payloads"), path)
     return read_alerts(spark, path)
 
 
