@@ -270,16 +270,21 @@ def sale_detail_stream(spark: SparkSession, base: str) -> DataFrame:
 
 # --- ingest as a stream, and the generic runner ------------------------------------
 
-def ingest_job(stream: DataFrame, out: str) -> DataStreamWriter:
+def ingest_job(stream: DataFrame, out: str, copies_within: str = "1 day") -> DataStreamWriter:
     """Per micro-batch: stamp once, then archive, publish and reject.
 
-    Outputs of a batch go to that batch's own partition and replace it on a
-    replay, so a restart neither loses nor repeats payloads.
+    Copies of a payload are identical, landing time included, so a stream
+    de-duplication on (payload_id, landed_at) with a watermark on the landing
+    time drops copies that reach a later micro-batch, keeping its state for
+    ``copies_within`` only.  Outputs of a batch go to that batch's own
+    partition and replace it on a replay, so a restart neither loses nor
+    repeats payloads.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         with T.scratch_scope(batch.sparkSession):
             _ingest_batch(tables.spread(batch).persist(), batch_id, out)
-    return stream.writeStream.foreachBatch(process)
+    once = stream.withWatermark("landed_at", copies_within).dropDuplicates(["payload_id", "landed_at"])
+    return once.writeStream.foreachBatch(process)
 
 
 def _ingest_batch(batch: DataFrame, batch_id: int, out: str) -> None:

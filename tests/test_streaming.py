@@ -222,3 +222,20 @@ def test_ingest_stream_matches_batch_ingest(spark, landed_logs):
     want = Counter((r.log_date, json.dumps(json.loads(r.value), sort_keys=True))
                    for r in plans_logs.archive_logs(spark, data_dir(BASE)).collect())
     assert got == want
+
+
+def test_ingest_stream_archives_a_copy_in_a_later_batch_once(spark, landed_logs):
+    table, _ = landed_logs
+    first = table.slice(0, 50)
+    folder = work_dir(spark, "landing-copies")
+    os.makedirs(folder, exist_ok=True)
+    # The first 50 landed rows, and the same rows landing again in a later file.
+    _write_part(first, [0, 50], 0, folder, "a")
+    _write_part(first, [0, 50], 0, folder, "b")
+    os.utime(os.path.join(folder, "b-000.parquet"), (1_700_000_100, 1_700_000_100))
+    root = work_dir(spark, "ingest-copies")
+    runner.run_until_done(jobs.ingest_job(runner.landed_logs(spark, folder, max_files_per_trigger=1),
+                                          f"{root}/out"), f"{root}/cp")
+    accepted = set(L.route_logs(spark.createDataFrame(first.to_pandas())).select("payload_id")
+                   .toPandas()["payload_id"])
+    assert spark.read.parquet(f"{root}/out/archive").count() == len(accepted)
