@@ -1,84 +1,90 @@
 """Graph jobs as iterated DataFrame joins: connected components and PageRank.
 
-Each round is a join plus a grouped ``min`` or ``sum``; the state is
-checkpointed into the session's checkpoint folder every round, which cuts
-the lineage and lets a lost executor recompute only the current round.
+Every round works on a table written to the session's shared checkpoint folder,
+so a lost executor costs at most the current round.  A round's table is removed
+as soon as the next one stands.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.session import checkpoint_root
-
-
-def _persist_round(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+from shopstream.sinks.tables import remove_staged, stage
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
-    ``edges`` has string columns ``a`` and ``b`` (undirected).  Each round
-    takes the smallest label among a node and its neighbours, then jumps one
-    pointer (a node adopts its label's label), which shortens long chains
-    geometrically.  Stops when no label changes.  Returns ``node``,
-    ``label``.
+    ``edges`` has columns ``a`` and ``b`` of one orderable type (undirected).
+    Every round turns the edges towards small nodes: a node's neighbours are
+    linked to its smallest neighbour, first the larger ones, then all others.
+    Chains shrink geometrically, and a node's edges are only ever grouped, never
+    paired.  Ends when a round changes nothing.  Returns ``node`` and ``label``.
     """
-    both = (edges.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-            .union(edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-            .distinct())
-    both = _persist_round(both)
-    labels = _persist_round(
-        both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("m"))
-        .select("node", F.least("node", "m").alias("label")))
-    for _ in range(max_rounds):
-        spread = (both.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("nl")), on="dst")
-                  .groupBy(F.col("src").alias("node")).agg(F.min("nl").alias("nl")))
-        step = (labels.join(spread, on="node", how="left")
-                .select("node", F.col("label").alias("old"),
-                        F.least("label", F.coalesce("nl", "label")).alias("label")))
-        jump = step.select(F.col("node").alias("label"), F.col("label").alias("ll"))
-        step = _persist_round(step.join(jump, on="label", how="left")
-                              .select("node", "old", F.least("label", F.coalesce("ll", "label")).alias("label")))
-        changed = step.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = step.select("node", "label")
-        if changed == 0:
+    larger = stage(edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "edges")
+    nodes = stage(larger.select(F.col("u").alias("node")).union(larger.select(F.col("v").alias("node"))).distinct(),
+                  "nodes")
+    larger = _replace(larger, lambda e: e.where("u != v"))
+    before = None
+    while True:
+        # Large star: link strictly larger neighbours to the smallest of the node and its neighbours.
+        both = larger.union(larger.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select(F.col("u").alias("at"), F.least("u", "m").alias("m"))
+        linked = (both.join(least, F.col("u") == F.col("at")).where("v > u")
+                  .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        larger = _replace(larger, lambda _, linked=linked: linked)
+        # Small star: link smaller neighbours, and the node itself, to the smallest of them.
+        least = larger.groupBy(F.col("u").alias("at")).agg(F.min("v").alias("m"))
+        linked = (larger.join(least, F.col("u") == F.col("at"))
+                  .select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v")).where("u != v").distinct())
+        larger = _replace(larger, lambda _, linked=linked: linked)
+        now = larger.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
+        if now == before:
             break
-    return labels
+        before = now
+    return (nodes.join(larger.withColumnRenamed("u", "node"), "node", "left")
+            .select("node", F.coalesce("v", "node").alias("label")))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             max_rounds: int = 500) -> DataFrame:
+def _replace(old: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store the changed table, then remove the one it was made from."""
+    new = stage(change(old), "graph")
+    remove_staged(old)
+    return new
+
+
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, stored_every: int = 20) -> DataFrame:
     """Stationary PageRank of a weighted directed graph, dangling mass spread evenly.
 
-    ``edges`` has ``src``, ``dst`` and ``w``.  rank(v) = (1-d)/N + d * (sum
-    of rank(u) * w(u,v) / out(u) + dangling / N).  Power iteration until the
-    L1 change is below ``tol``.  Returns ``node``, ``rank``.
+    ``edges`` has ``src``, ``dst`` and ``w``.  The rank of a node is (1-d)/N plus d
+    times what flows in.  Mass of nodes without outgoing edges goes evenly to all
+    nodes, which only scales the solution: it is left out and the ranks are divided
+    by their sum.  Rounds are chained into one plan; after ``stored_every`` of them
+    the ranks are stored and the last change is compared with ``tol``.
+    Returns ``node``, ``rank``.
     """
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    nodes = _persist_round(nodes)
+    nodes = stage(nodes, "rank-nodes")
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(0.0))
     out = edges.groupBy("src").agg(F.sum("w").alias("out"))
-    share = _persist_round(edges.join(out, on="src")
-                           .select("src", "dst", (F.col("w") / F.col("out")).alias("p")))
-    ranks = _persist_round(nodes.withColumn("rank", F.lit(1.0 / n)))
-    for _ in range(max_rounds):
-        inflow = (share.join(ranks.select(F.col("node").alias("src"), "rank"), on="src")
-                  .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
-        flowing = inflow.agg(F.sum("inflow")).first()[0] or 0.0
-        dangling = max(0.0, 1.0 - flowing)
-        new = (nodes.join(inflow, on="node", how="left")
-               .select("node", ((1 - damping) / n + damping * (F.coalesce("inflow", F.lit(0.0)) + dangling / n))
-                       .alias("rank")))
-        new = _persist_round(new)
-        delta = (new.join(ranks.withColumnRenamed("rank", "old"), on="node")
-                 .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
-        ranks = new
-        if delta is not None and delta < tol:
-            break
-    return ranks
+    share = stage(edges.join(out, on="src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")), "rank-shares")
+    ranks = stage(nodes.withColumn("rank", F.lit(1.0 / n)), "ranks")
+    while True:
+        step = ranks
+        for _ in range(stored_every):
+            old = step
+            inflow = (share.join(old.select(F.col("node").alias("src"), "rank"), on="src")
+                      .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
+            step = (nodes.join(inflow, on="node", how="left")
+                    .select("node", ((1 - damping) / n + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank")))
+        last = stage(step.join(old.withColumnRenamed("rank", "old"), on="node"), "ranks")
+        delta, total = last.agg(F.sum(F.abs(F.col("rank") - F.col("old"))), F.sum("rank")).first()
+        remove_staged(ranks)
+        ranks = last
+        if delta < tol:
+            return last.select("node", (F.col("rank") / total).alias("rank"))

@@ -96,11 +96,18 @@ def scratch_scope(spark: SparkSession):
         yield
     finally:
         stack.pop()
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
         for path in made:
-            target = jvm.org.apache.hadoop.fs.Path(path)
-            target.getFileSystem(conf).delete(target, True)
+            _delete(spark, path)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def remove_staged(staged: DataFrame) -> None:
+    """Remove the folder of a frame that ``stage`` returned, once nothing reads it any more."""
+    _delete(staged.sparkSession, staged.staged_path)
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
@@ -115,7 +122,9 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     if stack:
         stack[-1].append(path)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    staged = spark.read.schema(df.schema).parquet(path)
+    staged.staged_path = path
+    return staged
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str], schema: T.StructType) -> None:
