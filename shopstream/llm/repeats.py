@@ -182,7 +182,8 @@ def repeated_spans(documents: DataFrame, length: int = 200) -> DataFrame:
     context = pa.schema([("key", pa.int64()), ("text_hash", pa.int64()), ("anchor", pa.int64()), ("start", pa.int64()),
                          ("starts", pa.int64()), ("back", pa.int64()), ("bytes", pa.binary())])
     runs = stage(documents.mapInArrow(split, run), "repeat-runs")
-    again = runs.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Stored first, so that a join on an anchor that many texts share can be split.
+    again = stage(runs.groupBy("anchor").count().where("count > 1").select("anchor"), "repeat-anchors")
     shared = stage(runs.join(again, "anchor"), "repeat-shared")
     remove_staged(runs)
     kinds = stage(shared.groupBy("anchor", "whole").agg(

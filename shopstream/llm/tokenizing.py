@@ -3,24 +3,30 @@
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-#: Words a worker remembers before it starts afresh; some 200 MB of memory.
+#: Words a worker remembers; some 200 MB of memory.
 CACHED_WORDS = 1_000_000
+#: Between a letter and a mark that no tokenizer joins to it.
+MARKS = re.compile(r"(?<=[^\W\d_])(?=[.,;:!?%&*$#|\n])")
 
 
 class WordCachingEncoder:
     """Encodes texts with a tokenizer that never joins two words into one token.
 
     A text is cut before every space that stands alone between two words, and
-    only words not met before are given to the tokenizer.  Texts where another
-    white space touches a space are encoded as a whole, since such a run may
-    form tokens of its own.  Names of special tokens in a text are plain text.
+    only words not met lately are given to the tokenizer, without the marks that
+    follow them.  Texts where another white space touches a space are encoded as a
+    whole, since such a run may form tokens of its own.  Names of special tokens in
+    a text are plain text.
     """
 
     def __init__(self, path: str, cached_words: int = CACHED_WORDS):
@@ -29,20 +35,44 @@ class WordCachingEncoder:
         self.tokenizer.encode_special_tokens = True
         self.cached_words = cached_words
         self.known: dict[str, bytes | None] = {}
+        self.older: dict[str, bytes | None] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        return [array("I", e.ids).tobytes() for e in found]
+
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of words that start with a space: as one text, cut again where each begins."""
+        for at in range(0, len(words), 300):
+            part = words[at:at + 300]
+            found = self.tokenizer.encode("".join(part), add_special_tokens=False)
+            ids, starts = array("I", found.ids).tobytes(), [start for start, _ in found.offsets]
+            ends = (4 * np.searchsorted(starts, [0, *accumulate(map(len, part))])).tolist()
+            yield from (ids[a:b] for a, b in zip(ends, ends[1:]))
+
+    def _learn(self, words: set[str]) -> None:
+        """Make ``known`` hold all the words; None marks those that can't stand alone."""
+        if len(self.known) > self.cached_words // 2:
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        new = [w for w in words if w not in known]
+        known.update((w, older[w]) for w in new if w in older)
+        new = [w for w in new if w not in known]
+        spaced = {w for w in new if w[1:].isalpha() and w[0] == " "}
+        new = [w for w in new if w not in spaced]
+        alone = {w: MARKS.split(w) for w in new if (bare := w.removeprefix(" ")) and bare == bare.strip()}
+        known.update((w, None) for w in new if w not in alone)
+        parts = {p for p in chain.from_iterable(alone.values()) if p not in known}
+        spaced = [*spaced.union(p for p in parts if p[0] == " ")]
+        known.update(zip(spaced, self._encode_words(spaced), strict=True))
+        others = [p for p in parts if p[0] != " "]
+        known.update(zip(others, self._encode(others), strict=True))
+        known.update((w, b"".join([known[p] for p in found])) for w, found in alone.items() if len(found) > 1)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         words = [t.replace(" ", "\0 ").split("\0") if "\0" not in t else [""] for t in texts]
-        if len(self.known) > self.cached_words:
-            self.known.clear()
-        new = list(set().union(*words) - self.known.keys())
-        alone = [w for w in new if w.strip() and w.removeprefix(" ").strip() == w.removeprefix(" ")]
-        self.known.update(dict.fromkeys(new))
-        self.known.update(zip(alone, self._encode(alone), strict=True))
+        self._learn(set().union(*words))
         out = []
         for text, parts in zip(texts, words, strict=True):
             ids = [self.known[w] for w in parts]
