@@ -29,7 +29,8 @@ _JSON_SPACE = " \t\n\r"
 
 def parse_body(body: Column, schema: T.StructType = LOG_BODY) -> Column:
     """Parse a body into a struct of text fields plus the corrupt-record column."""
-    return F.from_json(body, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    return F.from_json(body, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE",
+                                         "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 #: A JSON string literal, written with possessive quantifiers so long texts
@@ -111,7 +112,8 @@ def stamp(body: Column, clock: Column) -> Column:
     no ``"ts"`` at all cannot hold a ``ts`` key, so the key is appended
     before the closing brace and every other byte stays as sent.  Other
     bodies go through ``map<string, variant>``, which drops the client's
-    ``ts`` and keeps every other value's JSON type.
+    ``ts`` and keeps every other value's JSON type.  A body that repeats a key
+    has no such map; there the key is appended too, since the last value counts.
     """
     trimmed = F.trim(body, F.lit(_JSON_SPACE))
     inner = F.rtrim(F.substring(trimmed, F.lit(1), F.length(trimmed) - 1), F.lit(_JSON_SPACE))
@@ -120,4 +122,4 @@ def stamp(body: Column, clock: Column) -> Column:
     as_map = F.try_parse_json(body).try_cast("map<string,variant>")
     kept = F.map_filter(as_map, lambda k, v: k != F.lit("ts"))
     rebuilt = F.to_json(F.map_concat(kept, F.create_map(F.lit("ts"), clock.cast("long").cast("variant"))))
-    return F.when(F.instr(body, '"ts"') == 0, appended).otherwise(rebuilt)
+    return F.when(F.instr(body, '"ts"') == 0, appended).otherwise(F.coalesce(rebuilt, appended))

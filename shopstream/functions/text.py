@@ -10,9 +10,9 @@ from shopstream.schemas import AMOUNT
 #: Seven stars replace the first seven characters of a phone number.
 PHONE_MASK = "*******"
 #: A decimal number with a dot as separator and an optional sign.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 #: An integer with an optional sign.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def mask_phone(tel: Column) -> Column:

@@ -56,22 +56,14 @@ def filter_unseen(startups: DataFrame, seen: DataFrame) -> DataFrame:
     return startups.join(seen_keys(seen), on=["logDate", "mid"], how="left_anti")
 
 
-#: Largest seen set, in rows, that is shipped whole to every task.
-BROADCAST_SEEN_ROWS = 2_000_000
+def filter_unseen_broadcast(startups: DataFrame, seen: DataFrame) -> DataFrame:
+    """The seen-set filter with the seen set restricted to the startups' days.
 
-
-def filter_unseen_broadcast(startups: DataFrame, seen: DataFrame,
-                            max_rows: int = BROADCAST_SEEN_ROWS) -> DataFrame:
-    """The seen-set filter with the seen set restricted to the startups' days and broadcast.
-
-    The restricted set is counted first; it is broadcast only when it holds at
-    most ``max_rows`` pairs, otherwise the same anti join runs as a shuffle
-    join, so the result never depends on the size.
+    Adaptive execution measures the restricted set while the query runs and ships
+    it whole to every task if it is below the session's broadcast threshold.
     """
     days = startups.select("logDate").distinct()
     restricted = seen_keys(seen).join(days, on="logDate", how="left_semi").distinct()
-    if restricted.count() <= max_rows:
-        restricted = F.broadcast(restricted)
     return startups.join(restricted, on=["logDate", "mid"], how="left_anti")
 
 

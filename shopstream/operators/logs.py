@@ -83,7 +83,7 @@ def startups_and_rejects(payloads: DataFrame, tz: str = "UTC") -> DataFrame:
             .distinct())
 
 
-def stamp_and_reject(payloads: DataFrame, clock: str = "received_ms") -> DataFrame:
+def stamp_and_reject(payloads: DataFrame, clock: str = "received_ms", extra: tuple[str, ...] = ()) -> DataFrame:
     """One parse for ingest: stamped accepted logs and rejects with their reason.
 
     Accepted rows have ``topic`` and ``value`` and a NULL ``reason``.
@@ -92,11 +92,11 @@ def stamp_and_reject(payloads: DataFrame, clock: str = "received_ms") -> DataFra
     reason = J.reject_reason(F.col("body"), F.col("accepted"))
     ok = F.col("accepted")
     return (parsed
-            .select("payload_id", F.col(clock).alias("ts"), reason.alias("reason"),
+            .select("payload_id", F.col(clock).alias("ts"), *extra, reason.alias("reason"),
                     F.when(ok, F.when(is_startup(F.col("log")), F.lit(STARTUP)).otherwise(F.lit("event")))
                     .alias("topic"),
                     F.when(ok, J.stamp(F.col("body"), F.col(clock))).alias("value"))
-            .distinct())
+            .dropDuplicates(["payload_id"]))
 
 
 def stamp_logs(payloads: DataFrame, clock: str = "received_ms", extra: tuple[str, ...] = ()) -> DataFrame:
@@ -121,6 +121,7 @@ def route_logs(payloads: DataFrame) -> DataFrame:
 
 def _decode(payloads: DataFrame, fields: list[str], startups: bool, tz: str,
             extra: tuple[str, ...], dedup: bool) -> DataFrame:
+    """Decoded rows; copies agree in all columns, so the id alone tells them apart."""
     parsed = parse_logs(payloads)
     kind = is_startup(F.col("log"))
     rows = parsed.where(F.col("accepted") & (kind if startups else ~kind) & F.col("log.mid").isNotNull())
@@ -128,7 +129,7 @@ def _decode(payloads: DataFrame, fields: list[str], startups: bool, tz: str,
     out = rows.select(
         "payload_id", *[F.col(f"log.{name}").alias(name) for name in fields],
         log_date(ts, tz).alias("logDate"), log_hour(ts, tz).alias("logHour"), ts.alias("ts"), *extra)
-    return out.distinct() if dedup else out
+    return out.dropDuplicates(["payload_id"]) if dedup else out
 
 
 def decode_startups(payloads: DataFrame, tz: str = "UTC", extra: tuple[str, ...] = (),
@@ -154,4 +155,4 @@ def decode_all(payloads: DataFrame, tz: str = "UTC", extra: tuple[str, ...] = ()
                     is_startup(F.col("log")).alias("is_startup"),
                     log_date(ts, tz).alias("logDate"), log_hour(ts, tz).alias("logHour"),
                     ts.alias("ts"), *extra)
-            .distinct())
+            .dropDuplicates(["payload_id"]))

@@ -19,7 +19,7 @@ from shopstream.operators import windows as W
 from shopstream.plans.sql import with_logs
 from shopstream.schemas import ALERT, LOG_PAYLOADS
 from shopstream.session import work_dir
-from shopstream.sinks.tables import scratch_scope, stage
+from shopstream.sinks.tables import scratch_scope, stage, upsert_partitioned
 from shopstream.sources import tables
 
 
@@ -102,10 +102,15 @@ def flag_coupon_abuse(spark: SparkSession, base: str, window_s: float = TUNED_WI
 FLAG_COUPON_ABUSE_SQL = _alert_sql(60_000, 10_000, 4)
 
 
+ALERT_STORE = T.StructType(ALERT.fields + [T.StructField("alert_date", T.StringType())])
+
+
 def run_coupon_alerts(spark: SparkSession, source: str, alerts: str, window_s: float = 30,
                       slide_s: float = 5, min_accounts: int = 3, claim: str = W.CLAIM,
                       block: str = W.BLOCK) -> DataFrame:
-    """Alert job entry point: landed logs at ``source``, alerts appended at ``alerts``.
+    """Alert job entry point: landed logs at ``source``, alerts kept at ``alerts``.
+
+    Alerts are keyed by device and window, so a rerun adds none twice.
 
     Only the event stream is read: payloads whose ``type`` is not
     ``startup``.  Returns the alerts of this run.
@@ -113,13 +118,12 @@ def run_coupon_alerts(spark: SparkSession, source: str, alerts: str, window_s: f
     payloads = tables.read_feed(spark, source, LOG_PAYLOADS)
     found = W.flag_coupon_abuse(_staged_events(payloads), window_s, slide_s, min_accounts, claim, block)
     found = found.withColumn("alert_date", day_text(instant_millis(F.col("window_start"))))
-    found.write.mode("append").partitionBy("alert_date").parquet(alerts)
+    upsert_partitioned(found, alerts, ["mid", "window_start", "alert_date"], "alert_date", ALERT_STORE)
     return found.drop("alert_date")
 
 
 def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
-    schema = T.StructType(ALERT.fields + [T.StructField("alert_date", T.StringType())])
-    return spark.read.schema(schema).parquet(alerts).select(*ALERT.fieldNames())
+    return spark.read.schema(ALERT_STORE).parquet(alerts).select(*ALERT.fieldNames())
 
 
 def coupon_alerts(spark: SparkSession, base: str) -> DataFrame:

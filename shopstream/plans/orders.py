@@ -25,9 +25,11 @@ from shopstream.sources import tables
 
 from pyspark.sql import types as Ty
 
-#: The stored order table carries the version that wrote each row.
+#: The stored order table carries the version that wrote each row.  Its folders are
+#: named by a copy of the creation date that is never empty, whatever the date text.
 ORDER_STORE = Ty.StructType(ORDER_TABLE.fields + [Ty.StructField("last_seq", Ty.LongType()),
-                                                   Ty.StructField("last_pos", Ty.IntegerType())])
+                                                   Ty.StructField("last_pos", Ty.IntegerType()),
+                                                   Ty.StructField("day_folder", Ty.StringType())])
 USER_STORE = Ty.StructType(USER_TABLE.fields + [Ty.StructField("last_pos", Ty.IntegerType())])
 
 
@@ -151,7 +153,7 @@ def run_order_etl(spark: SparkSession, feed: str, table: str, rejects: str | Non
     """Order job entry point: change log at ``feed`` into the order table at ``table``.
 
     Reads only ``database``; upserts by id (the higher (seq, pos) wins, so a
-    rerun changes nothing), partitioned by ``create_date``; orders without id
+    rerun changes nothing), partitioned by creation day; orders without id
     or creation time go to ``rejects``.  Returns the upserted rows.
     """
     entries = tables.read_feed(spark, feed, CHANGE_ENTRIES)
@@ -162,7 +164,8 @@ def upsert_order_rows(spark: SparkSession, entries: DataFrame, table: str, rejec
                       database: str = C.SHOP) -> DataFrame:
     shop = entries.where(F.col("database") == F.lit(database))
     rows = O.order_table(shop, keep_version=True)
-    merged = T.upsert_partitioned(rows, table, ["id"], "create_date", ORDER_STORE,
+    rows = rows.withColumn("day_folder", F.concat(F.lit("day-"), "create_date"))
+    merged = T.upsert_partitioned(rows, table, ["id"], "day_folder", ORDER_STORE,
                                   version=["last_seq", "last_pos"])
     if rejects:
         O.order_rejects(O.order_inserts(shop)).write.mode("append").parquet(rejects)
@@ -305,7 +308,7 @@ def order_change_audit(spark: SparkSession, base: str) -> DataFrame:
             .dropDuplicates(["seq"]))
     return (rows.groupBy(hour_start(F.col("executed_ms")).alias("hour"), "table_name", "event_type")
             .agg(F.count(F.lit(1)).alias("entries"),
-                 F.sum(F.coalesce(F.size("after_rows"), F.lit(0)).cast("long")).alias("changed_rows")))
+                 F.sum(F.when(F.col("after_rows").isNull(), 0).otherwise(F.size("after_rows")).cast("long")).alias("changed_rows")))
 
 
 ORDER_CHANGE_AUDIT_SQL = with_changes("""

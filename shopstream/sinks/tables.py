@@ -29,7 +29,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     """The table at ``path``, or an empty frame of ``schema`` when none exists yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shopstream.functions.time import day_text
 from shopstream.operators import activity as A
 from shopstream.operators import logs as L
 from shopstream.operators import orders as O
@@ -30,7 +29,7 @@ from shopstream.schemas import ALERT, DAILY_ACTIVE, DAILY_ACTIVE_COLUMNS, SEEN_D
 from shopstream.session import work_dir
 from shopstream.sinks import tables as T
 from shopstream.sources import tables
-from shopstream.streaming import runner
+from shopstream.streaming import ingest, runner
 
 KEY = ["mid", "logDate"]
 
@@ -270,44 +269,20 @@ def sale_detail_stream(spark: SparkSession, base: str) -> DataFrame:
 
 # --- ingest as a stream, and the generic runner ------------------------------------
 
-def ingest_job(stream: DataFrame, out: str, copies_within: str = "1 day") -> DataStreamWriter:
-    """Per micro-batch: stamp once, then archive, publish and reject.
-
-    Copies of a payload are identical, landing time included, so a stream
-    de-duplication on (payload_id, landed_at) with a watermark on the landing
-    time drops copies that reach a later micro-batch, keeping its state for
-    ``copies_within`` only.  Outputs of a batch go to that batch's own
-    partition and replace it on a replay, so a restart neither loses nor
-    repeats payloads.
-    """
-    def process(batch: DataFrame, batch_id: int) -> None:
-        with T.scratch_scope(batch.sparkSession):
-            _ingest_batch(tables.spread(batch).persist(), batch_id, out)
-    once = stream.withWatermark("landed_at", copies_within).dropDuplicates(["payload_id", "landed_at"])
-    return once.writeStream.foreachBatch(process)
-
-
-def _ingest_batch(batch: DataFrame, batch_id: int, out: str) -> None:
-    stamped = T.stage(L.stamp_logs(batch).withColumn("log_date", day_text(F.col("ts"))), "ingest")
-
-    def put(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-        (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").format(fmt).save(path))
-    put(stamped.select("log_date", "value"), f"{out}/archive", "parquet")
-    put(stamped.select("topic", "value"), f"{out}/streams")
-    put(L.read_raw_logs(batch).where(F.col("status") == "rejected").select("payload_id", "reason"),
-        f"{out}/rejects")
-    batch.unpersist()
+def ingest_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every payload once, accepted or rejected, as the continuous ingest job wrote it."""
+    out = work_dir(spark, "ingest-stream")
+    ingest.run_ingest(spark, base, out, pattern="log_payloads.parquet", max_files_per_trigger=max_files_per_trigger,
+                      tasks=spark.sparkContext.defaultParallelism)
+    return ingest.read_results(spark, out)
 
 
 def run_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the ingest stream once over the landed logs; one progress row per micro-batch."""
-    root = work_dir(spark, "run-stream")
-    query = runner.run_until_done(ingest_job(_logs(spark, base, max_files_per_trigger), f"{root}/out"),
-                                  f"{root}/checkpoint", name=None)
-    progress = [(int(p["batchId"]), int(p["numInputRows"]), int(p.get("durationMs", {}).get("triggerExecution", 0)))
-                for p in query.recentProgress]
-    return spark.createDataFrame(progress, "batch_id bigint, input_rows bigint, duration_ms bigint")
+    """Run the ingest stream once over the landed logs; one row for every micro-batch."""
+    out = work_dir(spark, "run-stream")
+    ingest.run_ingest(spark, base, out, pattern="log_payloads.parquet", max_files_per_trigger=max_files_per_trigger,
+                      tasks=spark.sparkContext.defaultParallelism)
+    return ingest.read_batches(spark, out)
 
 
 def console_preview(stream: DataFrame, rows: int = 20) -> DataStreamWriter:

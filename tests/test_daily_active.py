@@ -73,8 +73,7 @@ def test_filter_unseen_and_broadcast_agree(startups, spark):
                                  "log_date string, mid string")
     plain = sorted(r.payload_id for r in A.filter_unseen(startups, seen).collect())
     shipped = sorted(r.payload_id for r in A.filter_unseen_broadcast(startups, seen).collect())
-    shuffled = sorted(r.payload_id for r in A.filter_unseen_broadcast(startups, seen, max_rows=0).collect())
-    assert plain == shipped == shuffled == [3, 5, 6, 7, 8, 9, 10, 11]
+    assert plain == shipped == [3, 5, 6, 7, 8, 9, 10, 11]
 
 
 def test_result_does_not_depend_on_partitioning(startups):

@@ -92,3 +92,15 @@ def test_local_time_ignores_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert (row.logDate, row.logHour) == ("2024-01-02", "00")
     assert (utc.logDate, utc.logHour) == ("2024-01-01", "16")
+
+
+def test_only_standard_json_is_accepted(spark):
+    bodies = ["{'mid':'m'}", '{"mid":"m","x":NaN}', '{"mid":"m","x":-Infinity}', '{"mid":"m","x":1}']
+    rows = spark.createDataFrame(list(enumerate(bodies)), "payload_id long, body string").withColumn("received_ms", F.lit(5))
+    got = {r.payload_id: r.reason for r in L.read_raw_logs(rows).collect()}
+    assert got == {0: "bad_json", 1: "bad_json", 2: "bad_json", 3: None}
+
+
+def test_a_repeated_key_still_gets_a_stamp(spark):
+    rows = spark.createDataFrame([(1, 99, '{"mid":"a","mid":"b","ts":1}')], "payload_id long, received_ms long, body string")
+    assert json.loads(L.stamp_logs(rows).first().value) == {"mid": "b", "ts": 99}

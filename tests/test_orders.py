@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from shopstream.functions.text import mask_phone, to_amount
 from shopstream.functions.time import order_date, order_hour
 from shopstream.operators import orders as O
+from shopstream.plans import orders as plans
+from shopstream.session import work_dir
 
 
 def test_mask_phone(spark):
@@ -28,7 +30,7 @@ def test_create_time_split(spark):
 
 def test_amount_parsing(spark):
     cases = [("12.50", Decimal("12.50")), ("", None), (None, None), ("12,50", None), ("-3", Decimal("-3.00")),
-             ("1.005", Decimal("1.01")), ("abc", None), ("1e3", None), (" 5", None)]
+             ("1.005", Decimal("1.01")), ("abc", None), ("1e3", None), (" 5", None), ("1.00\n", None)]
     df = spark.createDataFrame([(c,) for c, _ in cases], "a string")
     got = [r[0] for r in df.select(to_amount(F.col("a"))).collect()]
     assert got == [want for _, want in cases]
@@ -64,3 +66,19 @@ def test_order_table_keeps_latest_insert_only(spark):
     assert got["1"].consignee_tel == "*******0000"
     rejects = O.order_rejects(O.order_inserts(df)).collect()
     assert [(r.seq, r.reason) for r in rejects] == [(5, "missing_id")]
+
+
+def test_upsert_keeps_orders_whose_creation_time_starts_empty(spark):
+    schema = ("seq bigint, database string, table_name string, entry_type string, event_type string, "
+              "executed_ms bigint, after_rows array<array<struct<name:string,value:string>>>")
+    table = f"{work_dir(spark, 'orders')}/table"
+
+    def upsert(seq, orders):
+        rows = [[("id", i), ("create_time", t)] for i, t in orders]
+        entries = spark.createDataFrame([_entry(seq, "shop", "order_info", "ROWDATA", "INSERT", rows)], schema)
+        plans.upsert_order_rows(spark, entries, table)
+        return sorted((r.id, r.create_date) for r in plans.read_orders(spark, table).collect())
+
+    assert upsert(1, [("1", ""), ("2", " 09:00"), ("3", "")]) == [("1", ""), ("2", ""), ("3", "")]
+    assert upsert(2, [("3", "2024-01-01 09:00:00")]) == [("1", ""), ("2", ""), ("3", "2024-01-01")]
+    assert upsert(3, [("4", "")]) == [("1", ""), ("2", ""), ("3", "2024-01-01"), ("4", "")]

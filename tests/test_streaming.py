@@ -6,9 +6,11 @@ The first run sees only the first files; the second run resumes from the
 checkpoint after the rest have landed.
 """
 
+import json
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -19,11 +21,13 @@ from shopstream.operators import logs as L
 from shopstream.operators import orders as O
 from shopstream.operators import windows as W
 from shopstream.plans import activity as plans_activity
+from shopstream.plans import logs as plans_logs
 from shopstream.schemas import DAILY_ACTIVE, DAILY_ACTIVE_COLUMNS, SEEN_DEVICES
 from shopstream.session import work_dir
 from shopstream.sinks import tables as T
+from shopstream.sinks.logs import read_archive
 from shopstream.sources import tables
-from shopstream.streaming import jobs, runner
+from shopstream.streaming import ingest, jobs, runner
 from tests.compare import data_dir
 
 BASE = "sf0.001"
@@ -212,30 +216,28 @@ def test_order_preview_prints_only_masked_rows(spark, capsys):
 
 
 def test_ingest_stream_matches_batch_ingest(spark, landed_logs):
-    import json
-    from shopstream.plans import logs as plans_logs
     root = work_dir(spark, "ingest-stream")
-    query = _replay(spark, landed_logs, "ingest", lambda s: jobs.ingest_job(s, f"{root}/out"))
-    assert query.recentProgress
-    got = Counter((r.log_date, json.dumps(json.loads(r.value), sort_keys=True))
-                  for r in spark.read.parquet(f"{root}/out/archive").collect())
-    want = Counter((r.log_date, json.dumps(json.loads(r.value), sort_keys=True))
-                   for r in plans_logs.archive_logs(spark, data_dir(BASE)).collect())
-    assert got == want
+    _replay(spark, landed_logs, "ingest", lambda s: ingest.ingest_job(s, f"{root}/out"))
+    lines = lambda rows: Counter((r.log_date, json.dumps(json.loads(r.value), sort_keys=True)) for r in rows.collect())
+    got = lines(read_archive(spark, f"{root}/out/archive"))
+    assert got == lines(plans_logs.archive_logs(spark, data_dir(BASE)))
+    assert ingest.read_batches(spark, f"{root}/out").count() == len(landed_logs[1]) - 1
 
 
-def test_ingest_stream_archives_a_copy_in_a_later_batch_once(spark, landed_logs):
+def test_ingest_takes_every_payload_once_however_late(spark, landed_logs):
     table, _ = landed_logs
-    first = table.slice(0, 50)
-    folder = work_dir(spark, "landing-copies")
+    folder, out = work_dir(spark, "landing-late"), work_dir(spark, "ingest-late")
     os.makedirs(folder, exist_ok=True)
-    # The first 50 landed rows, and the same rows landing again in a later file.
-    _write_part(first, [0, 50], 0, folder, "a")
-    _write_part(first, [0, 50], 0, folder, "b")
-    os.utime(os.path.join(folder, "b-000.parquet"), (1_700_000_100, 1_700_000_100))
-    root = work_dir(spark, "ingest-copies")
-    runner.run_until_done(jobs.ingest_job(runner.landed_logs(spark, folder, max_files_per_trigger=1),
-                                          f"{root}/out"), f"{root}/cp")
-    accepted = set(L.route_logs(spark.createDataFrame(first.to_pandas())).select("payload_id")
-                   .toPandas()["payload_id"])
-    assert spark.read.parquet(f"{root}/out/archive").count() == len(accepted)
+    n = table.num_rows
+    # The newest rows land first, then the oldest, then copies of both in one file.
+    parts = [table.slice(n - 40, 40), table.slice(0, 40), pa.concat_tables([table.slice(0, 40), table.slice(n - 40, 40)])]
+    want = set(parts[2]["payload_id"].to_pylist())
+    for i, part in enumerate(parts):
+        _write_part(part, [0, part.num_rows], 0, folder, f"late{i}")
+        ingest.run_ingest(spark, folder, out)
+    ingest.run_ingest(spark, folder, out)
+    results = ingest.read_results(spark, out).collect()
+    assert sorted(r.payload_id for r in results) == sorted(want)
+    accepted = Counter(r.value for r in results if r.reason is None)
+    assert Counter(r.value for r in read_archive(spark, f"{out}/archive").collect()) == accepted
+    assert Counter(r.value for r in spark.read.text(f"{out}/streams").collect()) == accepted
