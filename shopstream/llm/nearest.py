@@ -84,7 +84,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10, key: str = "
     rotation = turned.T if len(turned) == width else np.eye(width)
     first = max(1, width // 4)
 
-    by_length = lambda rows: rows.repartitionByRange(F.desc("norm")).sortWithinPartitions(F.desc("norm"), "id")
+    by_length = lambda rows: rows.repartitionByRange(F.desc("norm"), "id").sortWithinPartitions(F.desc("norm"), "id")
     blocks, asked = _blocks(by_length(every), width, BLOCK), _blocks(by_length(queries), width, QUERIES)
 
     def unpack(ids: bytes, rows: bytes) -> tuple[np.ndarray, ...]:

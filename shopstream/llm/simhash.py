@@ -62,7 +62,7 @@ def _keys(masks: list[int]) -> Column:
 
 
 def _spanning_links(fps: np.ndarray, radius: int) -> list[tuple[int, int]]:
-    """Links within the radius that join all fingerprints which such links connect."""
+    """Links within the radius that join all fingerprints (unsigned) which such links connect."""
     links, rest = [], fps
     while len(rest):
         front, rest = [rest[0]], rest[1:]
@@ -88,8 +88,8 @@ def near_links(fingerprints: DataFrame, radius: int = 3) -> DataFrame:
 
     def link(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [x for fps in frame["fps"] for x in _spanning_links(np.asarray(fps, np.int64), radius)]
-            yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+            found = [x for fps in frame["fps"] for x in _spanning_links(np.asarray(fps, np.int64).view(np.uint64), radius)]
+            yield pd.DataFrame(np.array(found, np.uint64).reshape(-1, 2).view(np.int64), columns=["a", "b"])
 
     def linked(buckets: DataFrame, *keys: str) -> DataFrame:
         return buckets.groupBy(*keys).agg(F.collect_list("fp").alias("fps")).select("fps").mapInPandas(

@@ -47,6 +47,27 @@ def test_groups_match_all_pairs(spark, monkeypatch, large):
     assert got == {k: (prints[k], roots[k]) for k in prints}
 
 
+@pytest.mark.parametrize("large", [2000, 4])
+def test_links_join_prints_that_differ_in_any_bit(spark, monkeypatch, large):
+    monkeypatch.setattr(simhash, "LARGE_BUCKET", large)
+    rng = random.Random(7)
+    prints = set()
+    for first in (0, *(rng.getrandbits(64) for _ in range(6))):
+        prints |= {first, first ^ 1 << 63, first ^ 1 << 63 ^ 1 << 5, first ^ 1 << 63 ^ 0b11110, first ^ 2 ** 64 - 1}
+        prints |= {first ^ sum(1 << b for b in rng.sample(range(64), n)) for n in (1, 2, 3, 4, 5, 6)}
+    for other in (5, 40):  # nothing else joins these two
+        alone = rng.getrandbits(64)
+        prints |= {alone, alone ^ 1 << 63 ^ 1 << other}
+    signed = [(p - 2 ** 64 if p >= 2 ** 63 else p,) for p in prints]
+    links = [(r.a % 2 ** 64, r.b % 2 ** 64) for r in simhash.near_links(spark.createDataFrame(signed, "fp long")).collect()]
+    assert all((a ^ b).bit_count() <= 3 for a, b in links)
+    root = {p: p for p in prints}
+    for _ in prints:
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    assert root == smallest_reachable({p: p for p in prints})
+
+
 def test_masks_cover_every_difference():
     masks, rng = simhash.covering_masks(list(range(64)), 3), random.Random(2)
     assert len(masks) == 15
