@@ -79,3 +79,23 @@ def events_per_startup(startups: DataFrame, events: DataFrame, bucket_ms: int =
     return (counted.groupBy("payload_id")
             .agg(F.max("mid").alias("mid"), F.max("ts").alias("ts"), F.sum("n").cast("long").alias("events"))
             .select("payload_id", "mid", "ts", "events"))
+
+
+def latest_startup_before(moments: DataFrame, startups: DataFrame, bucket_ms: int = BUCKET_MS) -> DataFrame:
+    """For each moment of an account, its latest startup at or before it, however long before.
+
+    ``moments`` has ``id``, ``uid`` and ``ts``, none of them NULL.  Of several startups with
+    the same ``ts`` the one with the largest ``payload_id`` counts.  Returns ``id`` and
+    ``startup`` (``ts``, ``payload_id``, ``ch``; NULL where there is none).
+    """
+    startup = F.struct("ts", "payload_id", "ch")
+    marks = (startups.where(F.col("uid").isNotNull()).select("uid", "ts", startup.alias("startup"))
+             .unionByName(moments.select("uid", "ts", "id"), allowMissingColumns=True))
+    rows = _bucketed(marks, bucket_ms)
+    # The frame ends with all rows of the same ts.
+    rows = rows.withColumn("here", F.max("startup").over(Window.partitionBy("uid", "bucket").orderBy("ts")))
+    before = Window.partitionBy("uid").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (rows.groupBy("uid", "bucket").agg(F.max("startup").alias("last"))
+               .select("uid", "bucket", F.max("last").over(before).alias("carried")))
+    return (rows.where(F.col("id").isNotNull()).join(carried, ["uid", "bucket"])
+            .select("id", F.coalesce("here", "carried").alias("startup")))

@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopstream.functions.time import log_date
 from shopstream.operators import conversion
 from shopstream.operators import graph as G
 from shopstream.operators import logs as L
 from shopstream.operators import sessions as S
-from shopstream.plans.sql import with_logs
+from shopstream.plans.sql import day_sql, with_logs
+from shopstream.sinks import tables as T
 from shopstream.sources import tables
 
 
@@ -105,17 +107,29 @@ logs AS (SELECT payload_id, mid, ts, true AS is_startup FROM startups
 
 def session_depth(spark: SparkSession, base: str) -> DataFrame:
     """Events each startup leads to before the device's next startup."""
-    payloads = tables.log_payloads(spark, base)
-    return S.events_per_startup(L.decode_startups(payloads), L.decode_events(payloads))
+    logs = T.stage(_all_logs(spark, base).select("payload_id", "mid", "ts", "is_startup"), "log-marks")
+    return S.events_per_startup(logs.where("is_startup"), logs.where("NOT is_startup"))
 
 
-SESSION_DEPTH_SQL = with_logs("""
+_DEPTH_SQL = """
 SELECT s.payload_id, s.mid, s.ts, count(e.payload_id) AS events
 FROM (SELECT payload_id, mid, ts,
              lead(ts) OVER (PARTITION BY mid ORDER BY ts, payload_id) AS next_ts
       FROM startups) s
 LEFT JOIN events e ON e.mid = s.mid AND e.ts >= s.ts AND (s.next_ts IS NULL OR e.ts < s.next_ts)
 GROUP BY ALL
+"""
+SESSION_DEPTH_SQL = with_logs(_DEPTH_SQL)
+
+
+def session_depth_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC day of the startup, how many startups led to how many events."""
+    return (session_depth(spark, base).groupBy(log_date(F.col("ts")).alias("log_date"), "events")
+            .agg(F.count(F.lit(1)).alias("startups")))
+
+
+SESSION_DEPTH_BY_DAY_SQL = with_logs(f"""
+SELECT {day_sql('ts')} AS log_date, events, count(*) AS startups FROM ({_DEPTH_SQL}) GROUP BY ALL
 """)
 
 #: How long after a first click an add-to-cart still counts, in milliseconds.

@@ -30,6 +30,8 @@ from pyspark.sql import types as Ty
 ORDER_STORE = Ty.StructType(ORDER_TABLE.fields + [Ty.StructField("last_seq", Ty.LongType()),
                                                    Ty.StructField("last_pos", Ty.IntegerType()),
                                                    Ty.StructField("day_folder", Ty.StringType())])
+ORDER_REJECTS = Ty.StructType([Ty.StructField("seq", Ty.LongType()), Ty.StructField("pos", Ty.IntegerType()),
+                               Ty.StructField("id", Ty.StringType()), Ty.StructField("reason", Ty.StringType())])
 USER_STORE = Ty.StructType(USER_TABLE.fields + [Ty.StructField("last_pos", Ty.IntegerType())])
 
 
@@ -168,10 +170,21 @@ def upsert_order_rows(spark: SparkSession, entries: DataFrame, table: str, rejec
     merged = T.upsert_partitioned(rows, table, ["id"], "day_folder", ORDER_STORE,
                                   version=["last_seq", "last_pos"])
     if rejects:
-        O.order_rejects(O.order_inserts(shop)).write.mode("append").parquet(rejects)
+        add_order_rejects(O.order_rejects(O.order_inserts(shop)), rejects)
     return merged
 
 
+def add_order_rejects(rejects: DataFrame, table: str) -> None:
+    """Append the rejects that are not in the table yet, told apart by (seq, pos).
+
+    Of the table only the seq range of the new rejects is read.
+    """
+    new = T.stage(rejects, "order-rejects")
+    first, last = new.agg(F.min("seq"), F.max("seq")).first()
+    known = T.read_or_empty(rejects.sparkSession, table, ORDER_REJECTS).where(F.col("seq").between(first, last))
+    T.append_table(new.join(known, ["seq", "pos"], "left_anti"), table, [], ORDER_REJECTS)
+
+
 def read_orders(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(ORDER_STORE).parquet(table).select(*ORDER_TABLE_COLUMNS)
 
@@ -186,6 +199,22 @@ def order_etl(spark: SparkSession, base: str) -> DataFrame:
 
 ORDER_ETL_SQL = with_changes("SELECT * FROM orders")
 
+
+
+def order_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """The reject table of the order job: every new order that it could not store, with the reason."""
+    root = work_dir(spark, "order-rejects")
+    with T.scratch_scope(spark):
+        run_order_etl(spark, tables.table_path(base, "change_entries"), f"{root}/orders", f"{root}/rejects")
+    return spark.read.schema(ORDER_REJECTS).parquet(f"{root}/rejects")
+
+
+ORDER_REJECTS_SQL = with_changes("""
+SELECT seq, CAST(pos AS INTEGER) AS pos, id,
+       CASE WHEN id IS NULL THEN 'missing_id' ELSE 'missing_create_time' END AS reason
+FROM order_elems WHERE id IS NULL OR create_time IS NULL
+""")
+
 #: Number of seq ranges the change log is split into for the batched upsert.
 UPSERT_BATCHES = 4
 
@@ -407,7 +436,8 @@ def sale_detail(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*O.SALE_DETAIL_COLUMNS)
 
 
-_LINES_USERS = """
+#: Order lines, current users and their join, for the SQL of sale reports.
+LINES_USERS = """
 lines AS (
   SELECT id AS detail_id, order_id, sku_id, sku_name,
          CASE WHEN regexp_full_match(sku_num, '[+-]?[0-9]+') THEN TRY_CAST(sku_num AS INTEGER) END AS sku_num,
@@ -440,7 +470,7 @@ sale AS (
   FROM lines l JOIN orders o ON o.id = l.order_id LEFT JOIN users u ON u.id = o.user_id
 )"""
 
-SALE_DETAIL_SQL = with_changes("SELECT * FROM sale", extra=_LINES_USERS)
+SALE_DETAIL_SQL = with_changes("SELECT * FROM sale", extra=LINES_USERS)
 
 
 def sku_sales_daily(spark: SparkSession, base: str) -> DataFrame:
@@ -460,7 +490,7 @@ SELECT create_date, sku_id, count(*) AS lines, CAST(coalesce(sum(sku_num), 0) AS
        CAST(coalesce(sum(order_price * sku_num), 0) AS DECIMAL(38, 2)) AS sales,
        count(DISTINCT order_id) AS orders
 FROM sale GROUP BY ALL
-""", extra=_LINES_USERS)
+""", extra=LINES_USERS)
 
 
 def buyer_app_activity(spark: SparkSession, base: str) -> DataFrame:
