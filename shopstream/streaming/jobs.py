@@ -238,15 +238,10 @@ def coupon_alerts_stream(spark: SparkSession, base: str) -> DataFrame:
 # --- orders -----------------------------------------------------------------------------
 
 def order_etl_job(stream: DataFrame, table: str, rejects: str) -> DataStreamWriter:
-    """Upsert each micro-batch's new orders by id, the higher (seq, pos) winning."""
+    """Upsert each micro-batch's new orders by id, the higher (seq, pos) winning; add its new rejects."""
     def process(batch: DataFrame, batch_id: int) -> None:
         with T.scratch_scope(batch.sparkSession):
-            batch = tables.spread(batch)
-            plans_orders.upsert_order_rows(batch.sparkSession, batch, table)
-            shop = batch.where(F.col("database") == C.SHOP)
-            (O.order_rejects(O.order_inserts(shop)).withColumn("batch_id", F.lit(batch_id))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(rejects))
+            plans_orders.upsert_order_rows(batch.sparkSession, tables.spread(batch), table, rejects)
     return stream.writeStream.foreachBatch(process)
 
 
