@@ -113,12 +113,14 @@ def stamp(body: Column, clock: Column) -> Column:
     before the closing brace and every other byte stays as sent.  Other
     bodies go through ``map<string, variant>``, which drops the client's
     ``ts`` and keeps every other value's JSON type.  A body that repeats a key
-    has no such map; there the key is appended too, since the last value counts.
+    has no such map; there the key is appended too, since the last value counts.  Line breaks between
+    values become spaces, so that the result is one line.
     """
     trimmed = F.trim(body, F.lit(_JSON_SPACE))
     inner = F.rtrim(F.substring(trimmed, F.lit(1), F.length(trimmed) - 1), F.lit(_JSON_SPACE))
     sep = F.when(inner == F.lit("{"), F.lit("")).otherwise(F.lit(","))
     appended = F.concat(inner, sep, F.lit('"ts":'), clock.cast("long").cast("string"), F.lit("}"))
+    appended = F.translate(appended, "\r\n", "  ")
     as_map = F.try_parse_json(body).try_cast("map<string,variant>")
     kept = F.map_filter(as_map, lambda k, v: k != F.lit("ts"))
     rebuilt = F.to_json(F.map_concat(kept, F.create_map(F.lit("ts"), clock.cast("long").cast("variant"))))

@@ -82,13 +82,13 @@ ROUTES = [
 ]
 
 
-def route_changes(entries: DataFrame, database: str = SHOP) -> DataFrame:
+def route_changes(entries: DataFrame, database: str = SHOP, extra: tuple[str, ...] = ()) -> DataFrame:
     """Order inserts to ``order``, user inserts and updates to ``user``; the rest dropped."""
     spark = entries.sparkSession
     rules = F.broadcast(spark.createDataFrame(ROUTES, "table_name string, event_type string, topic string"))
     kept = filter_row_changes(entries, database).join(rules, on=["table_name", "event_type"])
-    return (kept.select("seq", "topic", F.posexplode("after_rows").alias("pos", "pairs"))
-            .select("seq", "pos", "topic", pairs_json(F.col("pairs")).alias("json")))
+    return (kept.select("seq", "topic", *extra, F.posexplode("after_rows").alias("pos", "pairs"))
+            .select("seq", "pos", "topic", pairs_json(F.col("pairs")).alias("json"), *extra))
 
 
 def latest_by(rows: DataFrame, key: str, columns: list[str], count_versions: bool = False) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopstream.functions import json as J
 from shopstream.functions.time import log_date, log_hour
@@ -20,7 +21,7 @@ from shopstream.schemas import EVENT_FIELDS, STARTUP_FIELDS
 STARTUP = "startup"
 
 
-def parse_logs(payloads: DataFrame) -> DataFrame:
+def parse_logs(payloads: DataFrame, schema: T.StructType = J.LOG_BODY) -> DataFrame:
     """Add ``log`` (parsed text fields) and ``accepted`` (body is one JSON object).
 
     The parse is evaluated once per row, as a one-row lateral view, so that
@@ -29,7 +30,7 @@ def parse_logs(payloads: DataFrame) -> DataFrame:
     duplicated into several parses of the same body.
     """
     body = F.col("body")
-    parsed = F.struct(J.parse_body(body).alias("log"), J.single_value(body).alias("single"))
+    parsed = F.struct(J.parse_body(body, schema).alias("log"), J.single_value(body).alias("single"))
     return (payloads.select("*", F.inline(F.array(parsed)))
             .withColumn("accepted", J.accepted(F.col("log"), F.col("single"))))
 

@@ -10,11 +10,14 @@ two writes can only leave stored-but-unseen pairs, which
 
 from __future__ import annotations
 
+import calendar
+import time
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.functions.time import day_text, instant_millis
+from shopstream.functions.time import DAY_MS, day_text, instant_millis
 from shopstream.operators import activity as A
 from shopstream.operators import logs as L
 from shopstream.plans.sql import with_logs
@@ -258,7 +261,10 @@ def backfill(spark: SparkSession, source: str, table: str, seen: str, from_date:
     without rows are cleared.  The seen set for the range is then rebuilt
     from the result.
     """
-    payloads = tables.read_feed(spark, source, LOG_PAYLOADS)
+    # A zone's day starts less than a day away from the UTC day of the same name.
+    first, last = (calendar.timegm(time.strptime(d, "%Y-%m-%d")) * 1000 for d in (from_date, to_date))
+    payloads = tables.read_feed(spark, source, LOG_PAYLOADS).where(
+        F.col("received_ms").between(first - DAY_MS, last + 2 * DAY_MS))
     in_range = F.col("logDate").between(F.lit(from_date), F.lit(to_date))
     new_rows = T.stage(A.first_per_device_day(L.decode_startups(payloads, tz).where(in_range)), "backfill")
     T.replace_partitions(new_rows, table, ["logDate"], DAILY_ACTIVE)

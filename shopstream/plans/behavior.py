@@ -138,7 +138,9 @@ CART_WINDOW_MS = 30 * 60_000
 
 def click_to_cart_conversion(spark: SparkSession, base: str, within_ms: int = CART_WINDOW_MS) -> DataFrame:
     """Per day, share of (device, item) clicks followed by an add-to-cart within 30 minutes."""
-    return conversion.click_to_cart(_events(spark, base), within_ms)
+    steps = _events(spark, base).where(F.col("evid").isin("clickItem", "addCart") & F.col("itemid").isNotNull())
+    steps = T.stage(steps.select("mid", "itemid", "evid", "ts", "logDate"), "cart-steps")
+    return conversion.click_to_cart(steps, within_ms)
 
 
 CLICK_TO_CART_CONVERSION_SQL = with_logs("""

@@ -334,10 +334,12 @@ def order_change_audit(spark: SparkSession, base: str) -> DataFrame:
     """Change-log entries and changed rows per UTC hour, table and kind of change."""
     from shopstream.functions.time import hour_start
     rows = (_entries(spark, base).where((F.col("database") == C.SHOP) & (F.col("entry_type") == C.ROWDATA))
+            .select("seq", "executed_ms", "table_name", "event_type",
+                    F.when(F.col("after_rows").isNull(), 0).otherwise(F.size("after_rows")).cast("long").alias("rows"))
             .dropDuplicates(["seq"]))
     return (rows.groupBy(hour_start(F.col("executed_ms")).alias("hour"), "table_name", "event_type")
             .agg(F.count(F.lit(1)).alias("entries"),
-                 F.sum(F.when(F.col("after_rows").isNull(), 0).otherwise(F.size("after_rows")).cast("long")).alias("changed_rows")))
+                 F.sum("rows").alias("changed_rows")))
 
 
 ORDER_CHANGE_AUDIT_SQL = with_changes("""

@@ -107,6 +107,12 @@ def _delete(spark: SparkSession, path: str) -> None:
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make the folder at ``path`` unless it exists."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(target)
+
+
 def remove_staged(staged: DataFrame) -> None:
     """Remove the folder of a frame that ``stage`` returned, once nothing reads it any more."""
     _delete(staged.sparkSession, staged.staged_path)

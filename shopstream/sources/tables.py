@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopstream import schemas
 
+#: Session setting for feeds of a few large files that Spark can't split.  Without it
+#: no feed is shuffled before it is parsed.
+INPUT_TASKS = "spark.shopstream.inputTasks"
+
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
@@ -23,23 +27,16 @@ def read_table(spark: SparkSession, base: str, name: str, schema=None) -> DataFr
     return reader.parquet(table_path(base, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a feed at least one partition per core before the heavy parsing.
-
-    A feed made of a few large, unsplittable files (one Parquet row group
-    each) would otherwise be parsed by a few tasks.  Large feeds already
-    have more splits than cores and are returned unchanged, without a
-    shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def input_tasks(spark: SparkSession) -> int | None:
+    """Tasks to spread each raw feed over before parsing, if the session sets ``INPUT_TASKS``."""
+    tasks = spark.conf.get(INPUT_TASKS, None)
+    return int(tasks) if tasks else None
 
 
 def read_feed(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A raw feed (landed logs or change log) at ``path``, spread over the cores."""
-    return spread(spark.read.schema(schema).parquet(path))
+    """A raw feed (landed logs or change log) at ``path``, parsed where it is read."""
+    feed, tasks = spark.read.schema(schema).parquet(path), input_tasks(spark)
+    return feed.repartition(tasks) if tasks else feed
 
 
 def log_payloads(spark: SparkSession, base: str) -> DataFrame:

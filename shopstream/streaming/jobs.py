@@ -35,14 +35,11 @@ KEY = ["mid", "logDate"]
 
 
 def _logs(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
-    # The landed table is one unsplittable file: spread each micro-batch over the cores.
-    return runner.landed_logs(spark, base, "log_payloads.parquet", max_files,
-                              spark.sparkContext.defaultParallelism)
+    return runner.landed_logs(spark, base, "log_payloads.parquet", max_files, tables.input_tasks(spark))
 
 
 def _changes(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
-    return runner.change_log(spark, base, "change_entries.parquet", max_files,
-                             spark.sparkContext.defaultParallelism)
+    return runner.change_log(spark, base, "change_entries.parquet", max_files, tables.input_tasks(spark))
 
 
 def _event_time(df: DataFrame, ms: str = "ts") -> DataFrame:
@@ -56,13 +53,6 @@ def topic_records(stream: DataFrame) -> DataFrame:
     return stream.select("payload_id", "landed_at", F.col("body").alias("value"))
 
 
-def kafka_records(spark: SparkSession, servers: str, topic: str) -> DataFrame:
-    """Records of a message topic, from the earliest offset when no checkpoint exists."""
-    return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-            .option("subscribe", topic).option("startingOffsets", "earliest").load()
-            .select(F.col("value").cast("string").alias("value"), "timestamp", "partition", "offset"))
-
-
 def read_topic_job(stream: DataFrame, out: str) -> DataStreamWriter:
     return topic_records(stream).writeStream.format("parquet").option("path", out).outputMode("append")
 
@@ -117,7 +107,7 @@ def first_arrival_job(stream: DataFrame, table: str, seen: str) -> DataStreamWri
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         with T.scratch_scope(batch.sparkSession):
-            _first_arrival_batch(tables.spread(batch), table, seen)
+            _first_arrival_batch(batch, table, seen)
     return stream.writeStream.foreachBatch(process)
 
 
@@ -241,7 +231,7 @@ def order_etl_job(stream: DataFrame, table: str, rejects: str) -> DataStreamWrit
     """Upsert each micro-batch's new orders by id, the higher (seq, pos) winning; add its new rejects."""
     def process(batch: DataFrame, batch_id: int) -> None:
         with T.scratch_scope(batch.sparkSession):
-            plans_orders.upsert_order_rows(batch.sparkSession, tables.spread(batch), table, rejects)
+            plans_orders.upsert_order_rows(batch.sparkSession, batch, table, rejects)
     return stream.writeStream.foreachBatch(process)
 
 
@@ -268,7 +258,7 @@ def ingest_stream(spark: SparkSession, base: str, max_files_per_trigger: int | N
     """Every payload once, accepted or rejected, as the continuous ingest job wrote it."""
     out = work_dir(spark, "ingest-stream")
     ingest.run_ingest(spark, base, out, pattern="log_payloads.parquet", max_files_per_trigger=max_files_per_trigger,
-                      tasks=spark.sparkContext.defaultParallelism)
+                      tasks=tables.input_tasks(spark))
     return ingest.read_results(spark, out)
 
 
@@ -276,7 +266,7 @@ def run_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None
     """Run the ingest stream once over the landed logs; one row for every micro-batch."""
     out = work_dir(spark, "run-stream")
     ingest.run_ingest(spark, base, out, pattern="log_payloads.parquet", max_files_per_trigger=max_files_per_trigger,
-                      tasks=spark.sparkContext.defaultParallelism)
+                      tasks=tables.input_tasks(spark))
     return ingest.read_batches(spark, out)
 
 
