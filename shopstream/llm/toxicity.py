@@ -1,15 +1,18 @@
 """Score toxicity by the nearest labelled examples under exact TF-IDF cosine.
 
-Terms are words and word beginnings whose presence depends on the label.  Examples
-are indexed by term in blocks, each with the largest weight a term has in it.  A
-text's terms give an upper bound for every block; blocks are searched from the
-highest bound down, until none can hold a nearer example.
+Terms are all words and word beginnings of the examples.  Each weighs by its inverse
+document frequency and by how far its presence depends on the label, so that texts are
+near for what tells toxic from clean ones rather than for their subject or language.
+Cosines with all examples are first summed in single precision, common terms by a
+matrix product and rare ones by lists; whatever may be among the nearest is then
+compared again in double precision.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -17,121 +20,163 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.llm.words import letter_words, sampled
-from shopstream.sinks.tables import stage
 
-#: Letters of a word's beginning, examples in a block, and neighbours that vote.
-BEGINNING, BLOCK, NEIGHBOURS = 4, 64, 15
-#: Chi-square from which a term is taken to depend on the label.
-DEPENDS = 30.0
+#: Letters of a word's beginning, neighbours that vote, and texts compared together.
+BEGINNING, NEIGHBOURS, TEXTS = 4, 15, 128
+#: Share of the examples from which a term counts as common, and more than single precision can err.
+COMMON, MARGIN = 0.05, 1e-4
 
 
-def terms(text: str | None) -> Counter:
+def terms(text: str | None) -> dict[str, int]:
     """Times that each word, and each beginning of longer words (marked ``-``), occurs."""
-    words = Counter(letter_words(text))
-    found = Counter(words)
-    for word, times in words.items():
+    found = dict(Counter(letter_words(text)))
+    for word, times in list(found.items()):
         if len(word) > BEGINNING:
-            found[word[:BEGINNING] + "-"] += times
+            beginning = word[:BEGINNING] + "-"
+            found[beginning] = found.get(beginning, 0) + times
     return found
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size, one range after another."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 class NearestExamples:
-    """Block-max inverted index over the TF-IDF vectors of labelled examples."""
-
-    def __init__(self, examples: list[tuple[int, int, dict[str, int]]], idf: dict[str, float], base: float):
-        """``examples``: (key, label, term counts); ``base``: score where no example is near."""
-        self.idf, self.base = idf, base
-        vectors = [(k, y, self.vector(t)) for k, y, t in examples]
-        # Alike examples lie together, so that few blocks have high bounds for a text.
-        vectors = sorted((v for v in vectors if v[2]), key=lambda v: (max(v[2], key=lambda t: (v[2][t], t)), v[0]))
-        self.keys = np.array([v[0] for v in vectors], np.int64)
-        self.labels = np.array([v[1] for v in vectors], float)
-        blocks = -(-len(vectors) // BLOCK)
-        self.weights: dict[str, dict[int, np.ndarray]] = {}
-        self.highest: dict[str, np.ndarray] = {}
-        for at, (_, _, vector) in enumerate(vectors):
-            for term, weight in vector.items():
-                block = self.weights.setdefault(term, {}).setdefault(at // BLOCK, np.zeros(BLOCK))
-                block[at % BLOCK] = weight
-                top = self.highest.setdefault(term, np.zeros(blocks))
-                top[at // BLOCK] = max(top[at // BLOCK], weight)
+    """Weighted TF-IDF vectors of labelled examples over all of their terms."""
+
+    def __init__(self, examples: list[tuple[int, int, list[str], list[int]]]):
+        """``examples``: (key, label, distinct terms, times of each)."""
+        self.keys = np.array([e[0] for e in examples], np.int64)
+        self.labels = np.array([e[1] for e in examples], float)
+        total, toxic = len(examples), float(self.labels.sum())
+        #: Score where no example is near.
+        self.base = toxic / total if total else 0.0
+        self.sizes = np.array([len(e[2]) for e in examples], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.places: dict[str, int] = {}
+        self.columns = np.array([self.places.setdefault(t, len(self.places)) for e in examples for t in e[2]], np.int32)
+        rows = np.repeat(np.arange(total), self.sizes)
+        held = np.bincount(self.columns, minlength=len(self.places))
+        bad = np.bincount(self.columns, self.labels[rows], len(self.places))
+        # Correlation of the table (term present or not) by (toxic or not).
+        gap = np.abs(bad * (total - toxic) - (held - bad) * toxic)
+        spread = np.sqrt(held * (total - held) * toxic * (total - toxic))
+        depends = np.divide(gap, spread, out=np.zeros(len(gap)), where=spread > 0)
+        self.weights = (np.log((1 + total) / (1 + held)) + 1) * depends
+        times = np.array([n for e in examples for n in e[3]], float)
+        raw = (1 + np.log(times)) * self.weights[self.columns]
+        lengths = np.sqrt(np.bincount(rows, raw * raw, total))
+        self.values = (raw / np.where(lengths > 0, lengths, 1)[rows]).astype(np.float32)
+
+    @cached_property
+    def _by_term(self) -> tuple[np.ndarray, ...]:
+        """Row of each common term (-1: rare), their matrix, and all terms' examples and weights in lists."""
+        held = np.bincount(self.columns, minlength=len(self.places))
+        common = np.flatnonzero(held > COMMON * len(self.keys))
+        row = np.full(len(held), -1)
+        row[common] = np.arange(len(common))
+        owners = np.repeat(np.arange(len(self.keys), dtype=np.int32), self.sizes)
+        matrix = np.zeros((len(common), len(self.keys)), np.float32)
+        often = row[self.columns] >= 0
+        matrix[row[self.columns[often]], owners[often]] = self.values[often]
+        order = np.argsort(self.columns, kind="stable")
+        return row, matrix, np.cumsum(held) - held, held, owners[order], self.values[order]
+
+    @cached_property
+    def _query(self) -> np.ndarray:
+        return np.zeros(len(self.places))
+
+    def _weighted(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+        """Columns and weights of a text's unit vector over the examples' terms."""
+        columns = np.array([self.places.get(t, -1) for t in counts], np.int64)
+        times = np.array(list(counts.values()), float)[columns >= 0]
+        columns = columns[columns >= 0]
+        raw = (1 + np.log(times)) * self.weights[columns]
+        held = raw > 0
+        return columns[held], raw[held] / np.sqrt((raw * raw).sum() or 1.0)
 
     def vector(self, counts: dict[str, int]) -> dict[str, float]:
-        """Unit TF-IDF vector over the index's terms."""
-        raw = {t: (1 + np.log(counts[t])) * self.idf[t] for t in counts.keys() & self.idf.keys()}
-        length = np.sqrt(sum(w * w for w in raw.values()))
-        return {t: w / length for t, w in sorted(raw.items())}
+        """Unit vector of a text over the examples' terms."""
+        weights = dict(zip(*(x.tolist() for x in self._weighted(counts))))
+        return {t: weights[self.places[t]] for t in sorted(counts) if self.places.get(t) in weights}
 
     def nearest(self, counts: dict[str, int]) -> list[tuple[float, int]]:
         """(cosine, place) of the nearest examples, ties to the smaller place."""
-        query = {t: w for t, w in self.vector(counts).items() if t in self.highest}
-        if not query:
+        return self.all_nearest([counts])[0]
+
+    def all_nearest(self, texts: list[dict[str, int]]) -> list[list[tuple[float, int]]]:
+        """What ``nearest`` gives for each of some texts."""
+        row, matrix, *_ = self._by_term
+        queries = [self._weighted(counts) for counts in texts]
+        often = np.zeros((len(texts), len(matrix)), np.float32)
+        for line, (columns, weights) in zip(often, queries):
+            common = row[columns] >= 0
+            line[row[columns[common]]] = weights[common]
+        return [self._best(near, columns, weights) if len(columns) else []
+                for near, (columns, weights) in zip(often @ matrix, queries)]
+
+    def _best(self, near: np.ndarray, columns: np.ndarray, weights: np.ndarray) -> list[tuple[float, int]]:
+        """The nearest examples, given the part of all cosines that common terms make up."""
+        row, _, starts, held, owners, values = self._by_term
+        rare = row[columns] < 0
+        begin, sizes = starts[columns[rare]], held[columns[rare]]
+        lists = [slice(a, b) for a, b in zip(begin.tolist(), (begin + sizes).tolist())]
+        if lists:
+            parts = np.concatenate([values[x] for x in lists]) * np.repeat(weights[rare], sizes)
+            near = near + np.bincount(np.concatenate([owners[x] for x in lists]), parts, len(near))
+        last = np.partition(near, -NEIGHBOURS)[-NEIGHBOURS] if len(near) > NEIGHBOURS else 0.0
+        places = np.flatnonzero((near > 0) & (near >= last - MARGIN))
+        if not len(places):
             return []
-        bounds = sum(w * self.highest[t] for t, w in query.items())
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == NEIGHBOURS and bounds[block] < -best[-1][0] - 1e-12:
-                break
-            near = np.zeros(BLOCK)
-            for term, weight in query.items():
-                if block in self.weights[term]:
-                    near += weight * self.weights[term][block]
-            best += [(-near[i], int(block) * BLOCK + int(i)) for i in np.flatnonzero(near)]
-            best = sorted(best)[:NEIGHBOURS]
-        return [(-near, at) for near, at in best]
-
-    def score(self, text: str | None) -> tuple[float, list[int]]:
-        """Votes of the nearest examples weighted by cosine, and their keys."""
-        near = self.nearest(terms(text))
-        weights, places = np.array([w for w, _ in near]), [at for _, at in near]
-        votes = float(weights @ self.labels[places]) if near else 0.0
-        return (votes + 0.1 * self.base) / (float(weights.sum()) + 0.1), [int(self.keys[at]) for at in places]
+        self._query[columns] = weights
+        sizes = self.sizes[places]
+        at = _ranges(self.starts[places], sizes)
+        exact = np.add.reduceat(self.values[at] * self._query[self.columns[at]], np.cumsum(sizes) - sizes)
+        self._query[columns] = 0
+        order = np.argsort(-exact, kind="stable")[:NEIGHBOURS]
+        return list(zip(exact[order].tolist(), places[order].tolist()))
+
+    def scores(self, texts: list[str | None]) -> Iterator[tuple[float, list[int]]]:
+        """Votes of each text's nearest examples weighted by cosine, and their keys."""
+        for first in range(0, len(texts), TEXTS):
+            for near in self.all_nearest([terms(t) for t in texts[first:first + TEXTS]]):
+                weights, places = np.array([w for w, _ in near]), [at for _, at in near]
+                votes = float(weights @ self.labels[places]) if near else 0.0
+                yield (votes + 0.1 * self.base) / (float(weights.sum()) + 0.1), self.keys[places].tolist() if near else []
 
 
 def learn_examples(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
-                   label: str = "toxic", most: int = 10_000, vocabulary: int = 2_000) -> NearestExamples:
-    """Index at most about ``most`` labelled documents over at most ``vocabulary`` terms."""
+                   label: str = "toxic", most: int = 10_000) -> NearestExamples:
+    """Index at most about ``most`` labelled documents over all of their terms."""
     def split(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rows = [(k, y, t, n) for k, y, c in zip(frame["key"], frame["label"], frame["text"])
-                    for t, n in terms(c).items()]
-            yield pd.DataFrame(rows, columns=["key", "label", "term", "times"])
+            found = [terms(t) for t in frame["text"]]
+            yield pd.DataFrame({"key": frame["key"], "label": frame["label"], "terms": [" ".join(f) for f in found],
+                                "times": [list(f.values()) for f in found]})
 
-    known = stage(sampled(labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()), F.col(key), most)
-                  .select(F.col(key).cast("long").alias("key"), F.col(label).cast("int").alias("label"))
-                  .dropDuplicates(["key"]), "labelled")
+    known = (sampled(labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()), F.col(key), most)
+             .select(F.col(key).cast("long").alias("key"), F.col(label).cast("int").alias("label"))
+             .groupBy("key").agg(F.max("label").alias("label")))
     rows = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).join(F.broadcast(known), "key")
-    found = stage(rows.mapInPandas(split, "key long, label int, term string, times long"), "labelled-terms")
-    total, toxic = known.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    clean = total - toxic
-    if not toxic or not clean:
-        return NearestExamples([], {}, toxic / total if total else 0.0)
-    held = found.groupBy("term").agg(F.count("*").alias("n"), F.sum("label").alias("bad"))
-    # Chi-square of the table (term present or not) by (toxic or not).
-    gap = F.col("bad") * float(clean) - (F.col("n") - F.col("bad")) * float(toxic)
-    spread = F.col("n") * (float(total) - F.col("n")) * float(toxic) * float(clean)
-    chosen = (held.withColumn("depends", F.coalesce(F.try_divide(total * gap * gap, spread), F.lit(0.0)))
-              .where(F.col("depends") > DEPENDS).orderBy(F.desc("depends"), "term").limit(vocabulary))
-    idf = {r["term"]: float(np.log((1 + total) / (1 + r["n"])) + 1) for r in chosen.collect()}
-    vectors: dict[int, tuple[int, dict[str, int]]] = {}
-    for r in found.where(F.col("term").isin(list(idf))).collect() if idf else []:
-        vectors.setdefault(r["key"], (r["label"], {}))[1][r["term"]] = r["times"]
-    unmarked, unmarked_toxic = total - len(vectors), toxic - sum(y for y, _ in vectors.values())
-    return NearestExamples([(k, *v) for k, v in sorted(vectors.items())], idf, unmarked_toxic / max(1, unmarked))
+    found = rows.mapInPandas(split, "key long, label int, terms string, times array<int>").toArrow()
+    columns = [found.column(name) for name in ("key", "label", "terms", "times")]
+    examples = sorted(zip(*(c.to_pylist() for c in columns)), key=lambda e: (e[0], e[2], e[3]))
+    return NearestExamples([(k, y, t.split(), n) for k, y, t, n in examples])
 
 
 def score_toxicity(documents: DataFrame, index: NearestExamples, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``score`` (0 to 1) and ``evidence`` (keys of the nearest examples) of every text.
 
     A text that shares no term with an example, such as a null or empty one, gets the
-    share of toxic examples among those without such terms.  Rows that share a key are
+    share of toxic examples.  Rows that share a key are
     all scored, and other columns are ignored.
     """
     shared = documents.sparkSession.sparkContext.broadcast(index)
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [shared.value.score(t) for t in frame["text"]]
+            found = list(shared.value.scores(frame["text"].tolist()))
             yield pd.DataFrame({"key": frame["key"].astype("Int64"), "score": [f[0] for f in found],
                                 "evidence": [f[1] for f in found]})
 

@@ -87,6 +87,19 @@ def test_toxic_texts_are_near_toxic_examples(spark, labelled):
     assert score_toxicity(odd, learn_examples(labelled.limit(0), labelled.limit(0))).count() == len(ODD)
 
 
+def test_rare_toxic_words_are_known(spark):
+    # Invented insults: each stands in three examples only, too few for a sure sign alone.
+    rng = random.Random(5)
+    insults = ["".join(rng.choice("ghjkqvwz") for _ in range(9)) for _ in range(20)]
+    rows = [(i, prose("en", 40, rng) + f" {insults[i % 20]}" * 3 * (i < 80), int(i < 80)) for i in range(400)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    known = texts.where("doc_id >= 20")
+    index = learn_examples(known, known)
+    assert len(index.keys) == 380
+    found = {r.key: r for r in score_toxicity(texts.where("doc_id < 20"), index).collect()}
+    assert all({i + 20, i + 40, i + 60} <= set(found[i].evidence[:3]) and found[i].score >= 0.5 for i in range(20))
+
+
 def test_credentials_are_found_and_masked(spark):
     # All keys here are made up for the test.
     rng = random.Random(6)
