@@ -4,7 +4,8 @@ Every document has a 60-bit hash.  Its source takes all documents a whole number
 of times, and once more those whose hash lies below a threshold.  The threshold
 is found from sums of sizes by source and hash bucket: the bucket where the
 budget runs out is split again by the next bits, until at most one document is
-in doubt.  Only rows in such boundary buckets are read again.
+in doubt.  Only rows in such boundary buckets are read again.  What is left of the
+budget goes to documents with the next higher hashes, as far as they fit.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from shopstream.sinks.tables import stage
 
 #: Bits of the hash in all, and those that one histogram looks at.
 HASH_BITS, BITS = 60, 12
+#: About how many documents above the threshold are tried for what is left of a budget.
+TRIED = 1_000
 
 
 def source_targets(sizes: DataFrame, weights: DataFrame, most: int = 3) -> DataFrame:
@@ -49,8 +52,8 @@ def hash_thresholds(documents: DataFrame, budgets: DataFrame) -> DataFrame:
     """The bound per source below which the documents' sizes come closest under its budget.
 
     ``documents`` has ``source``, ``hash`` and ``size``; ``budgets`` has ``source``
-    and ``budget``.  Returns ``source`` and ``bound``.  Documents with equal hashes
-    are taken together or not at all.
+    and ``budget``.  Returns ``source``, ``bound`` and the ``budget`` that is left.
+    Documents with equal hashes are taken together or not at all.
     """
     known = budgets.select("source", "budget", F.lit(1 << HASH_BITS).alias("bound"), F.lit(0).alias("doubtful"))
     rows = documents
@@ -74,7 +77,33 @@ def hash_thresholds(documents: DataFrame, budgets: DataFrame) -> DataFrame:
         rows = (rows.join(doubt, F.col("source").eqNullSafe(F.col("_source"))
                           & (F.shiftright("hash", shift) == F.shiftright("bound", shift)))
                 .select("source", "hash", "size"))
-    return known.select("source", "bound")
+    return known.select("source", "bound", "budget")
+
+
+def fill_budgets(documents: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Hashes from each source's bound on that use up what is left of its budget.
+
+    Takes the ``documents`` and the result of ``hash_thresholds``.  In the order of their
+    hashes, all that still fit are taken; at last the smallest of the others, if the sum
+    then comes nearer to the budget.  Returns ``source`` and ``more``, an array of hashes.
+    """
+    counts = documents.groupBy(F.col("source").alias("_source")).agg(F.approx_count_distinct("hash").alias("n"))
+    reach = (bounds.join(counts, F.col("source").eqNullSafe(F.col("_source"))).where("budget > 0")
+             .select("_source", "bound", "budget", (F.col("bound") + float(TRIED << HASH_BITS) / F.col("n")).alias("end")))
+    tried = (documents.join(F.broadcast(reach), F.col("source").eqNullSafe(F.col("_source"))
+                            & (F.col("hash") >= F.col("bound")) & (F.col("hash") < F.col("end")))
+             .groupBy("source", "hash").agg(F.sum("size").alias("size"), F.first("budget").cast("double").alias("budget"))
+             .groupBy("source").agg(F.first("budget").alias("budget"),
+                                    F.sort_array(F.collect_list(F.struct("hash", "size"))).alias("next")))
+    fitting = F.aggregate("next", F.struct(F.col("budget").alias("left"), F.array().cast("array<bigint>").alias("taken")),
+                          lambda s, x: F.when(x["size"] <= s["left"], F.struct(
+                              (s["left"] - x["size"]).alias("left"), F.array_append(s["taken"], x["hash"]).alias("taken")))
+                          .otherwise(s))
+    others = F.filter("next", lambda x: ~F.array_contains("fit.taken", x["hash"]))
+    least = F.array_min(F.transform(others, lambda x: F.struct(x["size"].alias("size"), x["hash"].alias("hash"))))
+    return (tried.withColumn("fit", fitting).withColumn("least", least)
+            .select("source", F.when(F.col("least.size") < 2 * F.col("fit.left"), F.array_append("fit.taken", F.col("least.hash")))
+                    .otherwise(F.col("fit.taken")).alias("more")))
 
 
 def mix(documents: DataFrame, size: Column, weights: DataFrame, key: str = "doc_id", source: str = "source",
@@ -96,10 +125,13 @@ def mix(documents: DataFrame, size: Column, weights: DataFrame, key: str = "doc_
                     "mix-targets")
     bounds = hash_thresholds(sizes, targets.select(
         "source", (F.col("target") - F.col("whole") * F.col("source_size")).alias("budget")))
-    plan = (targets.join(bounds.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-            .select(F.struct("source", "source_size", "target", "whole", "bound").alias("_plan")))
+    more = stage(fill_budgets(sizes, bounds), "mix-more").withColumnRenamed("source", "_more_source")
+    plan = (targets.join(bounds.select(F.col("source").alias("_source"), "bound"), F.col("source").eqNullSafe(F.col("_source")))
+            .join(more, F.col("source").eqNullSafe(F.col("_more_source")), "left")
+            .select(F.struct("source", "source_size", "target", "whole", "bound", "more").alias("_plan")))
     joined = rows.join(plan, F.col("_mixed_source").eqNullSafe(F.col("_plan.source")))
-    copies = F.col("_plan.whole") + F.when(F.col("_hash") < F.col("_plan.bound"), 1).otherwise(0)
+    once_more = (F.col("_hash") < F.col("_plan.bound")) | F.array_contains("_plan.more", F.col("_hash"))
+    copies = F.col("_plan.whole") + F.when(once_more, 1).otherwise(0)
     return with_results(joined, size=F.col("_size"), source_size=F.col("_plan.source_size"),
                         target=F.col("_plan.target"), copies=F.least(copies, F.lit(most)).cast("int")
                         ).drop("_size", "_mixed_source", "_hash", "_plan")

@@ -42,6 +42,19 @@ def test_sources_meet_their_targets(spark):
     assert sorted((r.doc_id, r.copies) for r in again) == sorted((r.doc_id, r.copies) for r in got)
 
 
+def test_long_documents_leave_no_gap(spark):
+    rows = [(i, s, 5000 if i % 10 == 0 else 20 + i % 50) for i, s in enumerate(["a", "b", "c", "d"] * 250)]
+    docs = spark.createDataFrame([*rows, (5000, "e", 900)], "doc_id long, source string, words long")
+    got = mix(docs, F.col("words"), cycled_weights(docs, [5, 2, 1])).collect()
+    for source in "abcd":
+        mine = [r for r in got if r.source == source]
+        assert abs(sum(r.size * r.copies for r in mine) - mine[0].target) <= 40
+    alone = spark.createDataFrame([(1, "a", 900), (2, "b", 1000)], "doc_id long, source string, words long")
+    weights = spark.createDataFrame([("a", 2), ("b", 3)], "source string, weight long")
+    # Of 1,900 words "a" is due 760: its only document comes nearer than none.
+    assert {r.doc_id: r.copies for r in mix(alone, F.col("words"), weights).collect()} == {1: 1, 2: 1}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, source string, words long")
     assert mix(docs, F.col("words"), cycled_weights(docs, [1])).count() == 0
