@@ -25,14 +25,16 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: that with the smallest doc_id."""
-    kept = simhash_groups(docs).where(F.col("key").eqNullSafe(F.col("component"))).groupBy("key").count()
-    kept = stage(kept, "kept-documents")
-    rows = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("key")))
-    once, repeated = rows.where("count = 1").select(*docs.columns), kept.where("count > 1")
-    if repeated.isEmpty():
+    """One document of each group of near copies: that with the smallest doc_id, null last."""
+    alike = simhash_groups(docs).groupBy("group", "key", "text_hash").count()
+    first = F.min(F.struct(F.col("key").isNull().alias("unnamed"), "key", "text_hash", "count"))
+    kept = stage(alike.groupBy("group").agg(first.alias("first")).select("first.key", "first.text_hash", "first.count"),
+                 "kept-documents")
+    rows = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("key")) & (F.xxhash64("text") == F.col("text_hash")))
+    once = rows.where("count = 1").select(*docs.columns)
+    if kept.where("count > 1").isEmpty():
         return once
-    return once.union(rows.where("count > 1").select(*docs.columns).dropDuplicates(["doc_id"]))
+    return once.union(rows.where("count > 1").dropDuplicates(["key", "text_hash"]).select(*docs.columns))
 
 
 def credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -117,21 +117,25 @@ def simhash_groups(documents: DataFrame, shingle: int = 3, radius: int = 3, key:
                    text: str = "text") -> DataFrame:
     """Each document's fingerprint and the smallest key reachable over near fingerprints.
 
-    Returns ``key``, ``fp`` (signed 64 bits) and ``component``.  Texts that are null,
+    Returns ``key``, ``text_hash`` (tells rows with one key apart), ``fp`` (signed 64
+    bits), ``component`` and ``group``, which also tells groups apart that share their
+    smallest key or have none.  Texts that are null,
     empty or blank share fingerprint 0 and are linked like any other.  Rows with a
     repeated key are all kept.  Equal fingerprints are linked once, not in pairs.
     """
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             fps = [fingerprint(t, shingle) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(np.array(fps, np.uint64).view(np.int64))],
-                                             ["key", "fp"])
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("text_hash"),
+                                              pa.array(np.array(fps, np.uint64).view(np.int64))], ["key", "text_hash", "fp"])
 
-    marked = stage(documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-                   .mapInArrow(prints, "key long, fp long"), "fingerprints")
+    marked = stage(documents.select(F.col(key).cast("long").alias("key"), F.xxhash64(text).alias("text_hash"),
+                                    F.col(text).alias("text"))
+                   .mapInArrow(prints, "key long, text_hash long, fp long"), "fingerprints")
     distinct = stage(marked.groupBy("fp").agg(F.min("key").alias("least")), "distinct-fingerprints")
     labels = connected_components(near_links(distinct.select("fp"), radius))
     grouped = distinct.join(labels.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
         "label", F.coalesce("label", "fp"))
     least = grouped.groupBy("label").agg(F.min("least").alias("component"))
-    return marked.join(grouped.join(least, "label").select("fp", "component"), "fp").select("key", "fp", "component")
+    found = grouped.join(least, "label").select("fp", "component", F.col("label").alias("group"))
+    return marked.join(found, "fp").select("key", "text_hash", "fp", "component", "group")

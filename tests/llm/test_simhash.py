@@ -5,6 +5,7 @@ import random
 import pytest
 from xxhash import xxh64_intdigest
 
+import corpus_pipeline
 from shopstream.llm import simhash
 
 
@@ -76,5 +77,14 @@ def test_masks_cover_every_difference():
         assert any(not mask & changed for mask in masks)
 
 
+def test_each_group_keeps_one_document(spark):
+    texts = ["one two three four", "five six seven eight nine", "red green blue", "a b c d e f g", "last words of all"]
+    ids = [7, 7, None, None, 3]
+    rows = [*zip(ids, texts), (7, texts[0]), (None, texts[3]), (9, texts[2])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.near_duplicates(spark, docs, "").collect()
+    assert sorted((r.text, r.doc_id or 0) for r in got) == sorted(zip(texts, [7, 7, 9, 0, 3]))
+
+
 def test_empty_table(spark):
     assert simhash.simhash_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
