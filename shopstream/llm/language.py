@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstream.llm.words import letter_words, sampled
+from shopstream.llm.words import letter_words, sampled_evenly
 
 #: Longest group of letters, and texts whose words are looked up together.
 LONGEST_GROUP, TEXTS = 5, 2_000
@@ -90,7 +90,10 @@ class LanguageModel:
 
 def learn_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
                     documents: int = 20_000, words: int = 20_000) -> LanguageModel:
-    """Count words in at most about ``documents`` labelled texts; keep ``words`` a language."""
+    """Count words in at most about ``documents`` labelled texts; keep ``words`` a language.
+
+    Common languages are sampled down to one size, so that rare ones are read whole.
+    """
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             found: Counter = Counter()
@@ -98,7 +101,7 @@ def learn_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text"
                 found.update((language, w) for w in letter_words(content))
             yield pd.DataFrame([(*k, n) for k, n in found.items()], columns=["lang", "word", "n"])
 
-    rows = sampled(labelled.where(F.col(lang).isNotNull()), F.col(key), documents)
+    rows = sampled_evenly(labelled.where(F.col(lang).isNotNull()), F.col(key), lang, documents)
     counts = (rows.select(F.col(lang).alias("lang"), F.col(text).alias("text"))
               .mapInPandas(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")

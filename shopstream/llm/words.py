@@ -20,3 +20,16 @@ def sampled(rows: DataFrame, key: Column, most: int) -> DataFrame:
     total = rows.count()
     share = min(1.0, most / max(total, 1))
     return rows if share == 1.0 else rows.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 30)) < int(share * (1 << 30)))
+
+
+def sampled_evenly(rows: DataFrame, key: Column, group: str, most: int) -> DataFrame:
+    """About ``most`` of the rows, chosen by a hash of their key: small groups whole, the others alike in size."""
+    sizes = sorted((r["count"], r[group]) for r in rows.groupBy(group).count().collect())
+    shares, left = {}, most
+    for i, (size, name) in enumerate(sizes):
+        taken = min(size, max(1, left // (len(sizes) - i)))
+        shares[name], left = taken / size, left - taken
+    if all(share == 1.0 for share in shares.values()):
+        return rows
+    limits = F.create_map(*[F.lit(x) for name, share in shares.items() for x in (name, int(share * (1 << 30)))])
+    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 30)) < limits[F.col(group)])

@@ -63,6 +63,16 @@ def test_languages_of_unseen_texts(spark):
     assert {r.lang_pred for r in predict_languages(rows, nothing).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_from_a_sample(spark):
+    rng = random.Random(3)
+    rows = [(i, prose("es" if i % 100 == 0 else "en", 30, rng), "es" if i % 100 == 0 else "en") for i in range(2000)]
+    model = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), documents=60)
+    new = spark.createDataFrame([(i, prose("es", 30, rng)) for i in range(10)], "doc_id long, text string")
+    assert {r.lang_pred for r in predict_languages(new, model).collect()} == {"es"}
+    everything = {w for _, t, lang in rows if lang == "es" for w in t.lower().split()}
+    assert everything <= set(model.words)
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     # Invented insults stand for toxic words.
