@@ -1,7 +1,8 @@
 """Find credentials in whole texts: a wide pattern, then a random forest against false alarms.
 
 The pattern takes every long run of the characters keys are made of, which also hits
-long words, paths and numbers.  The forest judges each candidate by its length, the
+long words, paths and numbers, and whatever is assigned to a name of a credential or
+stands as the password in an address.  The forest judges each candidate by its length, the
 changes between kinds of characters, how much of it common word parts cover, whether
 it stands in a path or address, and the words around it.
 """
@@ -19,18 +20,23 @@ from pyspark.sql import functions as F
 from shopstream.llm.rows import with_results
 from shopstream.sinks.tables import stage
 
-CANDIDATE = r"[A-Za-z0-9+/_-]{16,}"
 #: Characters kept from before and after a candidate.
 CONTEXT = 40
 #: Names that announce a credential.
 NAMES = r"(?i)(passw|secret|token|api.?key|access.?key|auth|credential|private)"
+#: A value after such a name and ``=`` or ``:``, in quotes or up to white space; the first lookbehind is the cheap one.
+ASSIGNED = (r"(?<=[\s=:\"'])(?<=[=:]\s{0,3}[\"']?)(?<=" + NAMES.replace("(?i)(", "(?i:") + r"\w{0,20}[\"']?\s{0,3}[=:]\s{0,3}[\"']?)"
+            r"(?:(?<=\")[^\"\n]+(?=\")|(?<=')[^'\n]+(?=')|[^\s\"']*[^\s\"'.,;:)\]}])")
+#: The password of ``user:password@host``.
+IN_ADDRESS = r"(?<=[\w.%+-]:)(?<!mailto:)[^\s/@]+(?=@\w)"
+CANDIDATE = f"{ASSIGNED}|{IN_ADDRESS}|[A-Za-z0-9+/_-]{{16,}}"
 #: Credentials that their form gives away: prefixes of cloud, code host, chat and payment keys, and signed tokens.
 KNOWN_FORMS = r"^(AKIA[0-9A-Z]{16}$|gh[pousr]_[A-Za-z0-9]{30,}|xox[abprs]-|sk_live_|AIza[A-Za-z0-9_-]{30,}|eyJ[A-Za-z0-9_-]{10,})"
 #: Parts of common words in English, French, German and Spanish.
 WORD_PARTS = ("ing|tion|ent|the|and|her|ment|que|eur|les|our|ein|sch|ung|lich|keit|der|gen|ver|cion|ado|los|ara|con|est|"
               "ter|com|pro|per|ion|ate|ted|ers|all|ver|str|res|ant|end|ich")
 FEATURES = ["size", "changes", "letter_changes", "digit_share", "upper_share", "word_share", "in_path", "named",
-            "assigned", "quoted"]
+            "assigned", "quoted", "marks", "in_address", "known_form"]
 
 
 def _share(of: Column, pattern: str) -> Column:
@@ -72,7 +78,9 @@ def with_features(candidates: DataFrame) -> DataFrame:
         "word_share": _share(F.lower(value), WORD_PARTS),
         "in_path": value.rlike("/.*/") | before.rlike(r"(://[^ ]*|[/\\.@])$"),
         "named": F.concat(before, F.lit(" "), "after").rlike(NAMES),
-        "assigned": before.rlike(r"[=:]\s*[\"']?$"), "quoted": before.rlike("[\"']$")}
+        "assigned": before.rlike(NAMES + r"\w*[\"']?\s*[=:]\s*[\"']?$"), "quoted": before.rlike("[\"']$"),
+        "marks": _share(value, "[^A-Za-z0-9 ]"), "in_address": before.rlike(":$") & F.col("after").rlike("^@"),
+        "known_form": value.rlike(KNOWN_FORMS)}
     return candidates.withColumns({name: c.cast("double") for name, c in number.items()})
 
 

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from shopstream.llm.credentials import mask_credentials, scan_credentials
+from shopstream.llm.credentials import find_candidates, mask_credentials, scan_credentials
 from shopstream.llm.language import learn_languages, predict_languages
 from shopstream.llm.quality import COMMON_WORDS, judge_quality, measure_quality
 from shopstream.llm.toxicity import learn_examples, score_toxicity, terms
@@ -123,3 +123,11 @@ def test_credentials_are_found_and_masked(spark):
     assert all(r.start == texts[r.key % 40].index(r.value) for r in got)
     masked = {r.doc_id: r.text for r in mask_credentials(rows, found).collect()}
     assert masked[0] == texts[0].replace(secrets[0], "[credential]") and masked[41] is None and len(masked) == 41 + len(ODD)
+
+
+def test_candidates_of_any_length_and_marks(spark):
+    # All credentials here are made up for the test.
+    texts = ['password = "S3cr3t!pw".', "postgres://maria:Tr0ub4dor&3@db.example.com/shop", "mailto:maria@example.com"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(r.key, r.start, r.value) for r in find_candidates(rows).collect()}
+    assert got == {(0, 12, "S3cr3t!pw"), (1, 17, "Tr0ub4dor&3")}
