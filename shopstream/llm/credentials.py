@@ -9,6 +9,7 @@ it stands in a path or address, and the words around it.
 
 from __future__ import annotations
 
+import random
 from functools import reduce
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -84,17 +85,37 @@ def with_features(candidates: DataFrame) -> DataFrame:
     return candidates.withColumns({name: c.cast("double") for name, c in number.items()})
 
 
-def label_by_form(candidates: DataFrame) -> DataFrame:
-    """Findings whose ``label`` is beyond doubt, to learn from where no reviewed ones exist.
+def made_up_findings(each: int = 150) -> list[tuple[str, str, str, float]]:
+    """Invented findings to learn from where no reviewed ones exist: value, before, after, label.
 
-    1: a known form, or a hexadecimal value assigned to a name of a credential.
-    0: letters alone in lower case or a single capital, digits alone, and parts of paths.
+    Credentials are random keys and passwords, assigned to a name, in an address or of a
+    known form.  The others are words, numbers, paths and names of things, in running
+    text or after the same names.
     """
-    value = F.col("value")
-    secret = value.rlike(KNOWN_FORMS) | (value.rlike("^[0-9a-f]{16,}$") & value.rlike("[a-f]") & value.rlike("[0-9]")
-                                         & F.col("before").rlike(NAMES + r"[\w ]*[=:]\s*[\"']?$"))
-    plain = value.rlike("^[A-Za-z]?[a-z]+$") | value.rlike("^[0-9]+$") | value.rlike("^/?([a-z]+/)+[a-z]*$")
-    return candidates.withColumn("label", F.when(secret, 1.0).when(plain, 0.0)).where("label IS NOT NULL")
+    rng = random.Random(42)
+    run = lambda signs, low, high: "".join(rng.choice(signs) for _ in range(rng.randint(low, high)))
+    lower, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    letters = lower + lower.upper()
+    word = lambda: "".join(rng.choice(WORD_PARTS.split("|")) for _ in range(rng.randint(1, 4)))
+    prose = lambda: " ".join(word() for _ in range(6))
+    found = []
+    for _ in range(each):
+        name = rng.choice(["password", "passwd", "secret", "secret_key", "token", "api_key", "access_key", "auth_token"])
+        quote = rng.choice(["", "", "'", '"'])
+        given = f"{prose()} {name}{rng.choice([' = ', '=', ': ', ':'])}{quote}"
+        password = run(letters, 2, 8) + run(digits, 1, 4) + run("!$%#&*?.-_", 0, 2) + run(letters + digits, 1, 5)
+        for value in (run("0123456789abcdef", 16, 64), run(letters + digits + "+/", 20, 64), password):
+            found.append((value, given, f"{quote} {prose()}", 1.0))
+        found.append((rng.choice([password, word() + run(digits, 0, 3)]), f"{prose()} {word()}://{word()}:", f"@{word()}.com/{word()}", 1.0))
+        found.append((rng.choice(["AKIA" + run(lower.upper() + digits, 16, 16), "ghp_" + run(letters + digits, 36, 36),
+                                  "sk_live_" + run(letters + digits, 24, 24)]), prose() + " ", " " + prose(), 1.0))
+        long = "".join(word() for _ in range(4))
+        for value in (long, long.capitalize(), long.upper(), run(digits, 16, 24), "/".join(["", word(), word(), word(), word()]),
+                      "-".join(word() for _ in range(4)), "_".join(word() for _ in range(4)), "-" * rng.randint(16, 60)):
+            found.append((value, prose() + " ", " " + prose(), 0.0))
+        for value in (word(), word().capitalize(), run(digits, 1, 3)):
+            found.append((value, f"{prose()} {name}: ", " " + prose(), 0.0))
+    return [(v, b[-CONTEXT:], a[:CONTEXT], y) for v, b, a, y in found]
 
 
 def scan_credentials(documents: DataFrame, findings: DataFrame | None = None, key: str = "doc_id", text: str = "text",
@@ -102,17 +123,21 @@ def scan_credentials(documents: DataFrame, findings: DataFrame | None = None, ke
     """Credentials in every whole text, with the forest's ``score`` (over 0.5).
 
     ``findings`` are reviewed ones: ``value``, ``before``, ``after`` and ``label`` (0 or 1);
-    without them the forest learns from candidates that ``label_by_form`` is sure about.
-    It is fitted on at most about ``most`` of each label.  If only one label is known,
-    only the sure findings count.  Returns ``key``, ``text_hash``, ``start``, ``value`` and
+    without them, or if they have one label only, the forest also learns from
+    ``made_up_findings``, so that a verdict never depends on other documents.
+    It is fitted on at most about ``most`` of each label.  Returns ``key``, ``text_hash``, ``start``, ``value`` and
     ``score``; repeated rows have their findings each, texts without any have no row.
     """
     candidates = stage(with_features(find_candidates(documents, key, text)), "credential-candidates")
-    known = label_by_form(candidates) if findings is None else with_features(findings)
-    counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    invented = with_features(documents.sparkSession.createDataFrame(
+        made_up_findings(), "value string, before string, after string, label double")).select("value", "before", "label", *FEATURES)
+    count = lambda rows: {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    known = invented if findings is None else with_features(findings).select(
+        "value", "before", F.col("label").cast("double").alias("label"), *FEATURES)
+    counts = count(known)
     if len(counts) < 2:
-        return label_by_form(candidates).where("label = 1").select("key", "text_hash", "start", "value",
-                                                                   F.col("label").alias("score"))
+        known = known.union(invented)
+        counts = count(known)
     chance = reduce(lambda rest, x: F.when(F.col("label") == x[0], min(1.0, most / x[1])).otherwise(rest),
                     counts.items(), F.lit(1.0))
     sample = stage(known.where(F.pmod(F.xxhash64("value", "before"), F.lit(1 << 20)) < chance * (1 << 20))

@@ -131,3 +131,14 @@ def test_candidates_of_any_length_and_marks(spark):
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {(r.key, r.start, r.value) for r in find_candidates(rows).collect()}
     assert got == {(0, 12, "S3cr3t!pw"), (1, 17, "Tr0ub4dor&3")}
+
+
+def test_short_passwords_are_found_whatever_else_the_table_holds(spark):
+    # All credentials here are made up for the test.
+    texts = ['Then set password = "S3cr3t!pw" and go on', "Read from postgres://maria:Tr0ub4dor&3@db.example.com/shop today",
+             "secret_key: q7Rk2mZx9LpVt4WbYh8NcJ5sDf3GaE6uQ1iOoP0T", "The secret: it was hidden in the garden", "mailto:maria@example.com"]
+    for chosen in (range(5), [2]):
+        rows = spark.createDataFrame([(i, texts[i]) for i in chosen], "doc_id long, text string")
+        got = {(r.key, r.value) for r in scan_credentials(rows).collect()}
+        want = {(0, "S3cr3t!pw"), (1, "Tr0ub4dor&3"), (2, texts[2].split()[1])}
+        assert got == {x for x in want if x[0] in chosen}
