@@ -7,11 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstream.llm.alignment import align_documents, alignment_scores
 from shopstream.llm.credentials import scan_credentials
 from shopstream.llm.language import learn_languages, predict_languages
 from shopstream.llm.mixing import cycled_weights, mix
 from shopstream.llm.nearest import top_products
 from shopstream.llm.packing import pack, token_pieces
+from shopstream.llm.passages import remove_known_passages
+from shopstream.llm.phrases import mine_phrases
 from shopstream.llm.quality import judge_quality, measure_quality
 from shopstream.llm.repeats import remove_repeats
 from shopstream.llm.simhash import simhash_groups
@@ -109,3 +112,23 @@ def document_credentials(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = scan_credentials(read_table(spark, sf_dir, "documents"))
     return found.select(F.col("key").alias("doc_id"), "start", F.length("value").alias("length"), "score",
                         F.sha2("value", 256).alias("value_sha256"))
+
+
+def language_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's phrases of two to five words that stand together more often than chance."""
+    return mine_phrases(read_table(spark, sf_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of every document line up between a byte-level and a piece tokenizer."""
+    aligned = align_documents(read_table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                              tokenizer_file("piece_bpe_32k.model"))
+    return alignment_scores(aligned).select(F.col("key").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best",
+                                            "count_sum", "groups_sha256")
+
+
+def without_known_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that an earlier one holds."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return remove_known_passages(read_table(spark, sf_dir, "documents")).select(
+        F.col("key").alias("doc_id"), "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
