@@ -7,9 +7,10 @@ follows from them: what flows out of its node along longer edges, and the edges
 there because their piece does.  Where all the flow of a node goes on into one neighbour
 the path isn't branched, and only its longest phrase is kept.
 
-Most edges can't matter, as their words rarely meet.  Words and pairs of words are first
-counted in a table of hash buckets whose size is bounded.  A phrase that is frequent
-enough has no pair in a bucket below the threshold, so edges are cut there without loss.
+Most edges can't matter, as their words rarely meet.  Words, pairs and triples of words
+are first counted in a table of hash buckets whose size is bounded.  A phrase that is
+frequent enough has none of them in a bucket below the threshold, so edges are cut there
+without loss.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from xxhash import xxh64_intdigest
 
 from shopstream.sinks.tables import stage
 
+#: Parts of a language that are ranked on their own first.
+PARTS = 64
 #: Buckets counted together, and the least and most buckets, as powers of two.
 SLICE, FEWEST, MOST = 1 << 16, 16, 27
 #: Ends a piece; no byte of a text in UTF-8 has this value.
@@ -39,7 +42,7 @@ def piece_words(text: str | None) -> list[bytes]:
 
 
 class _Words:
-    """Words of some texts one after another, with buckets of each word and of it with the next."""
+    """Words of some texts one after another, with buckets of one, two and three words from each."""
 
     def __init__(self, texts: list[str | None], languages: list[str], buckets: int):
         split = [piece_words(t) + [END] for t in texts]
@@ -48,10 +51,12 @@ class _Words:
         seeds = np.array([xxh64_intdigest(name.encode()) for name in languages], np.uint64)
         hashes = (hashes ^ np.repeat(seeds, [*map(len, split)])) * _TURN
         self.inside = np.fromiter((w != END for w in self.words), bool, len(self.words))
-        self.joined = self.inside[:-1] & self.inside[1:]
         pairs = (hashes[:-1] ^ hashes[1:] >> np.uint64(7)) * _TURN
-        last = np.uint64(buckets - 1)
-        self.single, self.double = (hashes >> np.uint64(20) & last).astype(np.int64), (pairs >> np.uint64(20) & last).astype(np.int64)
+        triples = (pairs[:-1] ^ hashes[2:] >> np.uint64(9)) * _TURN
+        joined = self.inside[:-1] & self.inside[1:]
+        #: For each number of words, where so many stand in one piece.
+        self.held = [self.inside, joined, joined[:-1] & joined[1:]]
+        self.buckets = [(h >> np.uint64(20) & np.uint64(buckets - 1)).astype(np.int64) for h in (hashes, pairs, triples)]
 
 
 def _parts(batch: pa.RecordBatch, size: int = 2_000_000) -> Iterator[tuple[list, list]]:
@@ -69,26 +74,28 @@ def _parts(batch: pa.RecordBatch, size: int = 2_000_000) -> Iterator[tuple[list,
 
 
 def frequent_buckets(documents: DataFrame, least: int, buckets: int) -> np.ndarray:
-    """For every bucket, whether words or pairs in it occur ``least`` times or more."""
+    """For every bucket, whether what it counts occurs ``least`` times or more."""
     kind = np.min_scalar_type(2 * least)
+    size = min(SLICE, buckets) * kind.itemsize
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(buckets, kind)
         for batch in batches:
             for texts, languages in _parts(batch):
                 w = _Words(texts, languages, buckets)
-                found, times = np.unique(np.concatenate([w.single[w.inside], w.double[w.joined]]), return_counts=True)
+                found, times = np.unique(np.concatenate([b[held] for b, held in zip(w.buckets, w.held)]),
+                                         return_counts=True)
                 counts[found] = np.minimum(counts[found] + times, least)
         slices = counts.reshape(-1, min(SLICE, buckets))
         some = np.flatnonzero(slices.any(1))
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array([slices[i].tobytes() for i in some], pa.binary())],
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array([pa.compress(slices[i].tobytes(), "zstd", asbytes=True) for i in some], pa.binary())],
                                          ["slice", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for at, counts in zip(batch.column("slice").to_pylist(), batch.column("counts")):
-                new = np.frombuffer(counts.as_buffer(), kind)
+                new = np.frombuffer(pa.decompress(counts.as_buffer(), size, "zstd"), kind)
                 total[at] = np.minimum(total.get(at, 0) + new, least).astype(kind)
         bits = [np.packbits(t == least).tobytes() for t in total.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int64()), pa.array(bits, pa.binary())], ["slice", "bits"])
@@ -116,11 +123,12 @@ def gram_edges(documents: DataFrame, least: int, longest: int) -> DataFrame:
     def edges(texts: list[str | None], languages: list[str]) -> pa.RecordBatch:
         w = _Words(texts, languages, buckets)
         often = lambda at: shared.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1 == 1
-        start = np.flatnonzero(w.inside & often(w.single))
-        goes_on = np.append(w.joined & often(w.double), np.zeros(longest, bool))
-        reach, alive = np.zeros(len(start), np.int64), np.ones(len(start), bool)
-        for step in range(longest - 1):
-            alive &= goes_on[start + step]
+        single, double, triple = (np.append(held & often(b), np.zeros(longest, bool)) for b, held in zip(w.buckets, w.held))
+        start = np.flatnonzero(single)
+        alive = double[start]
+        reach = alive.astype(np.int64)
+        for step in range(longest - 2):
+            alive = alive & triple[start + step]
             reach += alive
         line = b" ".join(w.words)
         ends = np.cumsum(np.fromiter(map(len, w.words), np.int64, len(w.words)) + 1)
@@ -179,8 +187,12 @@ def ranked_phrases(counts: DataFrame, totals: DataFrame, best: int) -> DataFrame
     score = F.call_function("div", wide("a") * wide("total") * F.lit(1000).cast("decimal(4,0)"), wide("l") * wide("r"))
     lowest = F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut")
     ranked = scored.groupBy("lang", "phrase", "a", "total").agg(lowest)
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    return (ranked.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= best)
+    first = lambda *within: F.row_number().over(Window.partitionBy("lang", *within).orderBy(
+        F.desc("cut.score"), F.desc("a"), "phrase")).cast("long")
+    # The best of each part first, so that no task ranks all phrases of a large language.
+    some = (ranked.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(PARTS))).withColumn("rank", first("part"))
+            .where(F.col("rank") <= best))
+    return (some.withColumn("rank", first()).where(F.col("rank") <= best)
             .select("lang", "rank", "phrase", "a", "cut.l", "cut.r", F.col("total").alias("n"), "cut.score"))
 
 
