@@ -107,6 +107,11 @@ def _delete(spark: SparkSession, path: str) -> None:
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made in the same run."""
+    _delete(spark, path)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make the folder at ``path`` unless it exists."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -29,7 +29,7 @@ from shopstream.schemas import ALERT, DAILY_ACTIVE, DAILY_ACTIVE_COLUMNS, SEEN_D
 from shopstream.session import work_dir
 from shopstream.sinks import tables as T
 from shopstream.sources import tables
-from shopstream.streaming import ingest, runner
+from shopstream.streaming import compaction, ingest, runner
 
 KEY = ["mid", "logDate"]
 
@@ -270,6 +270,22 @@ def run_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None
     return ingest.read_batches(spark, out)
 
 
+def land_in_order(payloads: DataFrame, folder: str, files: int) -> None:
+    """Write landed logs to ``folder`` as so many files in landing order, to be replayed in micro-batches."""
+    payloads.repartitionByRange(files, "landed_at").write.parquet(folder)
+
+
+def compact_archive(spark: SparkSession, base: str, files: int = 24) -> DataFrame:
+    """Lines and files per day of an archive ingested in many micro-batches, after compaction."""
+    landing, out = work_dir(spark, "compact-landing"), work_dir(spark, "compact-archive")
+    land_in_order(tables.log_payloads(spark, base), landing, files)
+    ingest.run_ingest(spark, landing, out, max_files_per_trigger=1)
+    compaction.compact(spark, out)
+    lines = compaction.read_lines(spark, out).groupBy("log_date").agg(F.count("*").alias("lines"))
+    held = compaction.archive_files(spark, f"{out}/archive").groupBy("log_date").agg(F.count("*").alias("files"))
+    return lines.join(held, "log_date")
+
+
 def console_preview(stream: DataFrame, rows: int = 20) -> DataStreamWriter:
     """Print the first ``rows`` rows of each micro-batch of any stream to the console."""
     return stream.writeStream.format("console").option("numRows", str(rows)).option("truncate", "false")
