@@ -19,9 +19,15 @@ from shopstream.sinks.tables import stage
 from shopstream.sources.tables import read_table
 
 
+def _whole(docs: DataFrame, *names: str) -> DataFrame:
+    """Each document as one value ``row``, beside the named columns: no column can clash with an operator's."""
+    return docs.select(F.struct("*").alias("row"), *names)
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    return judge_quality(stage(measure_quality(docs), "measured")).where("kept").select(*docs.columns)
+    measured = stage(measure_quality(_whole(docs, "text", "lang")).drop("text", "lang"), "measured")
+    return judge_quality(measured).where("kept").select("row.*")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,11 +36,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     first = F.min(F.struct(F.col("key").isNull().alias("unnamed"), "key", "text_hash", "count"))
     kept = stage(alike.groupBy("group").agg(first.alias("first")).select("first.key", "first.text_hash", "first.count"),
                  "kept-documents")
-    rows = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("key")) & (F.xxhash64("text") == F.col("text_hash")))
-    once = rows.where("count = 1").select(*docs.columns)
+    rows = _whole(docs).join(kept, F.col("row.doc_id").eqNullSafe(F.col("key"))
+                             & (F.xxhash64("row.text") == F.col("text_hash")))
+    once = rows.where("count = 1").select("row.*")
     if kept.where("count > 1").isEmpty():
         return once
-    return once.union(rows.where("count > 1").dropDuplicates(["key", "text_hash"]).select(*docs.columns))
+    return once.union(rows.where("count > 1").dropDuplicates(["key", "text_hash"]).select("row.*"))
 
 
 def credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +53,8 @@ def credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def source_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mixture of sources takes them, up to three times."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
-    mixed = mix(docs, size, cycled_weights(docs, [5, 2, 1]))
-    return (mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(*docs.columns))
+    mixed = mix(_whole(docs, "doc_id", "source", "text"), size, cycled_weights(docs, [5, 2, 1]))
+    return mixed.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -150,10 +150,12 @@ def scan_credentials(documents: DataFrame, findings: DataFrame | None = None, ke
 
 def mask_credentials(documents: DataFrame, found: DataFrame, key: str = "doc_id", text: str = "text",
                      mask: str = "[credential]") -> DataFrame:
-    """``documents`` with every found value replaced in its text; other rows stay as they are."""
+    """``documents`` with every finding replaced at its place in the text; other rows stay as they are."""
     values = found.groupBy(F.col("key").alias("_key"), F.col("text_hash").alias("_hash")).agg(
-        F.sort_array(F.collect_set(F.struct(F.length("value").alias("size"), "value")), asc=False).alias("_values"))
-    masked = F.aggregate("_values", F.col(text), lambda t, v: F.replace(t, v["value"], F.lit(mask)))
+        F.sort_array(F.collect_set(F.struct("start", F.length("value").alias("size"))), asc=False).alias("_values"))
+    # From the last one to the first, so that places before it stay right.
+    masked = F.aggregate("_values", F.col(text), lambda t, v: F.concat(
+        F.left(t, v["start"]), F.lit(mask), F.substring(t, v["start"] + v["size"] + 1, F.length(t))))
     joined = documents.join(values, F.col(key).eqNullSafe(F.col("_key")) & (F.xxhash64(text) == F.col("_hash")), "left")
     return joined.select(*[F.when(F.col("_values").isNull(), F.col(text)).otherwise(masked).alias(c) if c == text
                            else F.col(f"`{c}`") for c in documents.columns])

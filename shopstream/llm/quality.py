@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.llm.rows import with_results
+from shopstream.sinks.tables import stage
 
 #: Characters between words.
 SPACE = r"[\x20\x09-\x0D]"
@@ -104,9 +105,11 @@ def judge_quality(measured: DataFrame) -> DataFrame:
     failed = (m["n_words"] < 50) | (100 * m["n_repeat_words"] > 50 * m["n_words"])
     sums = lambda name, n: F.array(*[F.sum(F.get(m[name], F.lit(i))).cast("double") for i in range(n)])
     common = max(map(len, COMMON_WORDS.values()))
-    references = measured.where(~failed).groupBy(m["lang"].alias("_of")).agg(
+    # Stored first: with its size known, it is sent to all tasks and the rows stay where they are.
+    references = stage(measured.where(~failed).groupBy(m["lang"].alias("_of")).agg(
         sums("classes", len(CLASSES) + 1).alias("_class_sums"),
-        sums("common", common).alias("_word_sums"), F.sum(m["n_words"]).cast("double").alias("_all_words"))
+        sums("common", common).alias("_word_sums"), F.sum(m["n_words"]).cast("double").alias("_all_words")),
+        "quality-references")
     joined = measured.join(references, m["lang"].eqNullSafe(F.col("_of")), "left")
     with_rest = lambda counts, total: F.concat(counts, F.array(total - F.aggregate(counts, F.lit(0.0), lambda s, x: s + x)))
     words = F.transform(m["common"], lambda x: x.cast("double"))

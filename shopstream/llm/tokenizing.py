@@ -25,14 +25,16 @@ class WordCachingEncoder:
     A text is cut before every space that stands alone between two words, and
     only words not met lately are given to the tokenizer, without the marks that
     follow them.  Texts where another white space touches a space are encoded as a
-    whole, since such a run may form tokens of its own.  Names of special tokens in
-    a text are plain text.
+    whole, since such a run may form tokens of its own, and so are texts that may
+    hold the name of a special token, which becomes that token.
     """
 
     def __init__(self, path: str, cached_words: int = CACHED_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        names = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        #: What all names of special tokens begin with, up to the first letter.
+        self.special = re.match(r"\W*", os.path.commonprefix(names))[0] if names else "\0"
         self.cached_words = cached_words
         self.known: dict[str, bytes | None] = {}
         self.older: dict[str, bytes | None] = {}
@@ -71,7 +73,7 @@ class WordCachingEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        words = [t.replace(" ", "\0 ").split("\0") if "\0" not in t else [""] for t in texts]
+        words = [t.replace(" ", "\0 ").split("\0") if "\0" not in t and self.special not in t else [""] for t in texts]
         self._learn(set().union(*words))
         out = []
         for text, parts in zip(texts, words, strict=True):

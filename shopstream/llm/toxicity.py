@@ -16,10 +16,13 @@ from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.llm.words import letter_words, sampled
+from shopstream.sinks.tables import stage
 
 #: Letters of a word's beginning, neighbours that vote, and texts compared together.
 BEGINNING, NEIGHBOURS, TEXTS = 4, 15, 128
@@ -45,17 +48,21 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 class NearestExamples:
     """Weighted TF-IDF vectors of labelled examples over all of their terms."""
 
-    def __init__(self, examples: list[tuple[int, int, list[str], list[int]]]):
-        """``examples``: (key, label, distinct terms, times of each)."""
-        self.keys = np.array([e[0] for e in examples], np.int64)
-        self.labels = np.array([e[1] for e in examples], float)
+    def __init__(self, examples: pa.Table):
+        """``examples``: ``key``, ``label``, ``terms`` (distinct, joined by spaces) and ``times`` of each."""
+        examples = examples.sort_by([(name, "ascending") for name in ("key", "terms")]).combine_chunks()
+        self.keys = examples["key"].to_numpy()
+        self.labels = examples["label"].to_numpy().astype(float)
         total, toxic = len(examples), float(self.labels.sum())
         #: Score where no example is near.
         self.base = toxic / total if total else 0.0
-        self.sizes = np.array([len(e[2]) for e in examples], np.int64)
+        self.sizes = pc.list_value_length(examples["times"]).to_numpy().astype(np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
-        self.places: dict[str, int] = {}
-        self.columns = np.array([self.places.setdefault(t, len(self.places)) for e in examples for t in e[2]], np.int32)
+        # Terms are numbered in Arrow, so that only distinct ones become Python texts.
+        split = pc.list_flatten(pc.split_pattern(examples["terms"].filter(pa.array(self.sizes > 0)), " "))
+        numbered = pa.chunked_array(split, pa.string()).combine_chunks().dictionary_encode()
+        self.places = {t: i for i, t in enumerate(numbered.dictionary.to_pylist())}
+        self.columns = numbered.indices.to_numpy()
         rows = np.repeat(np.arange(total), self.sizes)
         held = np.bincount(self.columns, minlength=len(self.places))
         bad = np.bincount(self.columns, self.labels[rows], len(self.places))
@@ -64,7 +71,7 @@ class NearestExamples:
         spread = np.sqrt(held * (total - held) * toxic * (total - toxic))
         depends = np.divide(gap, spread, out=np.zeros(len(gap)), where=spread > 0)
         self.weights = (np.log((1 + total) / (1 + held)) + 1) * depends
-        times = np.array([n for e in examples for n in e[3]], float)
+        times = pc.list_flatten(examples["times"]).to_numpy().astype(float)
         raw = (1 + np.log(times)) * self.weights[self.columns]
         lengths = np.sqrt(np.bincount(rows, raw * raw, total))
         self.values = (raw / np.where(lengths > 0, lengths, 1)[rows]).astype(np.float32)
@@ -159,10 +166,7 @@ def learn_examples(documents: DataFrame, labels: DataFrame, key: str = "doc_id",
              .select(F.col(key).cast("long").alias("key"), F.col(label).cast("int").alias("label"))
              .groupBy("key").agg(F.max("label").alias("label")))
     rows = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).join(F.broadcast(known), "key")
-    found = rows.mapInPandas(split, "key long, label int, terms string, times array<int>").toArrow()
-    columns = [found.column(name) for name in ("key", "label", "terms", "times")]
-    examples = sorted(zip(*(c.to_pylist() for c in columns)), key=lambda e: (e[0], e[2], e[3]))
-    return NearestExamples([(k, y, t.split(), n) for k, y, t, n in examples])
+    return NearestExamples(rows.mapInPandas(split, "key long, label int, terms string, times array<int>").toArrow())
 
 
 def score_toxicity(documents: DataFrame, index: NearestExamples, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -180,5 +184,7 @@ def score_toxicity(documents: DataFrame, index: NearestExamples, key: str = "doc
             yield pd.DataFrame({"key": frame["key"].astype("Int64"), "score": [f[0] for f in found],
                                 "evidence": [f[1] for f in found]})
 
-    return (documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-            .mapInPandas(score, "key long, score double, evidence array<long>"))
+    scored = stage(documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+                   .mapInPandas(score, "key long, score double, evidence array<long>"), "toxicity-scores")
+    shared.destroy()
+    return scored

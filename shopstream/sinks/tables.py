@@ -148,8 +148,8 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str], schema
 
 
 def clear_partitions(spark: SparkSession, path: str, schema: T.StructType, column: str,
-                     values: list[str]) -> None:
-    """Empty the ``column`` partitions with the given values.
+                     values: list[str], inner: list[str] | None = None) -> None:
+    """Empty the ``column`` partitions with the given values, ``inner`` partitions included.
 
     A static partition overwrite with no rows, issued through a temporary,
     unmanaged catalog entry over ``path``; dropping the entry keeps the data.
@@ -158,14 +158,16 @@ def clear_partitions(spark: SparkSession, path: str, schema: T.StructType, colum
         return
     name = f"shopstream_tmp_{uuid.uuid4().hex[:12]}"
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    data_cols = [f for f in schema.fields if f.name != column]
+    inner = inner or []
+    data_cols = sorted((f for f in schema.fields if f.name != column), key=lambda f: f.name in inner)
+    more = "".join(f", `{name}`" for name in inner)
     select = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (`{column}`) LOCATION '{path}'")
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (`{column}`{more}) LOCATION '{path}'")
     try:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         for value in values:
             literal = value.replace("'", "\\'")
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{column}` = '{literal}') "
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{column}` = '{literal}'{more}) "
                       f"SELECT {select} WHERE false")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")

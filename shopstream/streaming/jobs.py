@@ -26,7 +26,9 @@ from shopstream.plans import activity as plans_activity
 from shopstream.plans import orders as plans_orders
 from shopstream.plans.sql import with_logs
 from shopstream.schemas import ALERT, DAILY_ACTIVE, DAILY_ACTIVE_COLUMNS, SEEN_DEVICES
+from shopstream.functions.time import DAY_MS
 from shopstream.session import work_dir
+from shopstream.sinks import firsts
 from shopstream.sinks import tables as T
 from shopstream.sources import tables
 from shopstream.streaming import compaction, ingest, runner
@@ -81,19 +83,21 @@ def daily_active_earliest(stream: DataFrame, watermark: str = "4 days") -> DataF
     return agg.select("mid", *[F.col(f"best.{c}").alias(c) for c in carried]).select(*DAILY_ACTIVE_COLUMNS)
 
 
-def daily_active_stream_job(stream: DataFrame, table: str, watermark: str = "4 days") -> DataStreamWriter:
-    """Upsert each micro-batch's improved (mid, logDate) rows into the daily-active table."""
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        with T.scratch_scope(batch.sparkSession):
-            T.upsert_partitioned(batch, table, KEY, "logDate", DAILY_ACTIVE)
-    return daily_active_earliest(stream, watermark).writeStream.outputMode("update").foreachBatch(upsert)
+def daily_active_stream_job(stream: DataFrame, table: str, watermark_days: int = 4) -> DataStreamWriter:
+    """Add each micro-batch's improved (mid, logDate) rows to the daily-active table.
+
+    Days behind the watermark are folded.  ``firsts.read_firsts`` reads the table.
+    """
+    def add(batch: DataFrame, batch_id: int) -> None:
+        firsts.add_firsts(batch, table, batch_id, watermark_days * DAY_MS)
+    return (daily_active_earliest(stream, f"{watermark_days} days").writeStream.outputMode("update").foreachBatch(add))
 
 
 def daily_active_stream(spark: SparkSession, base: str) -> DataFrame:
     """Earliest startup per device and day, kept by a watermarked streaming job."""
     root = work_dir(spark, "dau-stream")
     runner.run_until_done(daily_active_stream_job(_logs(spark, base), f"{root}/table"), f"{root}/checkpoint")
-    return T.read_or_empty(spark, f"{root}/table", DAILY_ACTIVE).select(*DAILY_ACTIVE_COLUMNS)
+    return firsts.read_firsts(spark, f"{root}/table")
 
 
 # --- daily active, first arrival ------------------------------------------------------

@@ -24,6 +24,7 @@ from shopstream.plans.sql import day_sql, hour_sql, with_logs
 from shopstream.schemas import (DAILY_ACTIVE, DAILY_ACTIVE_COLUMNS, ORDER_FIELDS, ORDER_TABLE, ORDER_TABLE_COLUMNS,
                                 STARTUP_FIELDS, struct_of)
 from shopstream.session import work_dir
+from shopstream.sinks import firsts
 from shopstream.sinks import tables as T
 from shopstream.sources.tables import input_tasks
 from shopstream.streaming import ingest, runner
@@ -52,9 +53,9 @@ def read_messages(spark: SparkSession, source: str, fmt: str = "text", options:
     reader = spark.readStream.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    longer = F.regexp_replace("_metadata.file_path", r"(\d+)", "0000000000$1")
+    longer = F.regexp_replace("_metadata.file_path", r"(\d+)", "0" * 20 + "$1")
     return reader.text(source).select(
-        "value", F.regexp_replace(longer, r"\d*(\d{10})", "$1").alias("place_file"),
+        "value", F.regexp_replace(longer, r"\d*(\d{20})", "$1").alias("place_file"),
         F.col("_metadata.file_block_start").alias("place_start"), F.lit(None).cast("long").alias("place_row"))
 
 
@@ -76,29 +77,28 @@ def _put(rows: DataFrame, path: str, batch_id: int) -> None:
 
 # --- daily active devices ---------------------------------------------------------------
 
-def daily_active_job(messages: DataFrame, table: str, rejects: str, tz: str = "UTC") -> DataStreamWriter:
+def daily_active_job(messages: DataFrame, table: str, rejects: str, tz: str = "UTC", keep_days: int = 4) -> DataStreamWriter:
     """Keep each device's earliest startup per day of ``tz``, however late a message comes.
 
+    Days are folded after ``keep_days``, and again if a message comes later still;
+    ``firsts.read_firsts`` reads the table.
     Messages that are not JSON objects or lack a device or a time go to ``rejects``.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         with T.scratch_scope(batch.sparkSession):
-            _daily_active_batch(batch, batch_id, table, rejects, tz)
+            _daily_active_batch(batch, batch_id, table, rejects, tz, keep_days)
     return messages.writeStream.foreachBatch(process)
 
 
-def _daily_active_batch(batch: DataFrame, batch_id: int, table: str, rejects: str, tz: str) -> None:
-    spark = batch.sparkSession
+def _daily_active_batch(batch: DataFrame, batch_id: int, table: str, rejects: str, tz: str, keep_days: int) -> None:
     rows = _parsed(batch, [*STARTUP_FIELDS, "ts"]).withColumn("ts", F.col("ts").try_cast("long"))
     reason = (F.when(F.col("reason").isNotNull(), F.col("reason")).when(F.col("mid").isNull(), "missing_mid")
               .when(~F.coalesce(F.col("ts").between(0, LAST_MS), F.lit(False)), "missing_ts"))
     rows = T.stage(rows.withColumn("reason", reason).withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body"))),
                    "topic-startups")
     _put(rows.where(F.col("reason").isNotNull()).select(*PLACE.names, "body", "reason"), rejects, batch_id)
-    new = T.stage(A.first_per_device_day(add_log_time(rows.where(F.col("reason").isNull()), tz)), "topic-firsts")
-    known = T.read_partitions(spark, table, DAILY_ACTIVE, "logDate", T.partition_values(new, "logDate"))
-    merged = A.first_per_device_day(known.select(*DAILY_ACTIVE_COLUMNS).unionByName(new))
-    T.replace_partitions(T.stage(merged, "topic-merged"), table, ["logDate"], DAILY_ACTIVE)
+    firsts.add_firsts(A.first_per_device_day(add_log_time(rows.where(F.col("reason").isNull()), tz)), table, batch_id,
+                      keep_days * DAY_MS)
 
 
 #: Zone of the local calendar in the query below.
@@ -111,7 +111,7 @@ def daily_active_from_topic(spark: SparkSession, base: str, tz: str = LOCAL_TZ)
     ingest.run_ingest(spark, base, f"{root}/ingest", pattern="log_payloads.parquet", tasks=input_tasks(spark))
     messages = read_messages(spark, f"{root}/ingest/streams/topic={L.STARTUP}")
     runner.run_until_done(daily_active_job(messages, f"{root}/table", f"{root}/rejects", tz), f"{root}/checkpoint")
-    return T.read_or_empty(spark, f"{root}/table", DAILY_ACTIVE).select(*DAILY_ACTIVE_COLUMNS)
+    return firsts.read_firsts(spark, f"{root}/table")
 
 
 DAILY_ACTIVE_FROM_TOPIC_SQL = with_logs(f"""

@@ -18,7 +18,7 @@ def odd_texts(n: int = 400) -> list[str]:
     """Made-up texts of words, marks and white space in every order."""
     rng = random.Random(5)
     bits = ["the", "The", "Straße", "été", "n't", "don't", "'s", "12", "3.5", ".", ",", "!!", "%%%", "|", "_", "\n", " ",
-            "  ", "\t", "\r\n", "\0", " ", " ", "　", "\x1c", "<|endoftext|>", "é", "́", "日本語", "🙂", "ΟΔΟΣ"]
+            "  ", "\t", "\r\n", "\0", " ", " ", "　", "\x1c", "<|endoftext|>", "<|EndOfText|>", "é", "́", "日本語", "🙂", "ΟΔΟΣ"]
     return ["", " ", "a", *("".join(rng.choice(bits) + rng.choice(["", " "]) for _ in range(rng.randrange(30)))
                             for _ in range(n))]
 
@@ -28,7 +28,6 @@ def odd_texts(n: int = 400) -> list[str]:
 def test_cached_words_change_nothing(name, cached):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     texts, encoder = odd_texts(), WordCachingEncoder(path, cached)
     for at in range(0, len(texts), 40):
         got = encoder.encode(texts[at:at + 40])
@@ -38,7 +37,6 @@ def test_cached_words_change_nothing(name, cached):
 
 def expected_ids(name, texts):
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    plain.encode_special_tokens = True
     return [[*plain.encode(t or "", add_special_tokens=False).ids, 0] for t in texts]
 
 

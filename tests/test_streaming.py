@@ -24,6 +24,7 @@ from shopstream.plans import activity as plans_activity
 from shopstream.plans import logs as plans_logs
 from shopstream.schemas import DAILY_ACTIVE, DAILY_ACTIVE_COLUMNS, SEEN_DEVICES
 from shopstream.session import work_dir
+from shopstream.sinks import firsts
 from shopstream.sinks import tables as T
 from shopstream.sinks.logs import read_archive
 from shopstream.sources import tables
@@ -109,7 +110,7 @@ def test_first_arrival_replay_equals_batch_rule(spark, landed_logs):
 def test_earliest_replay_equals_batch(spark, landed_logs):
     root = work_dir(spark, "earliest")
     _replay(spark, landed_logs, "earliest", lambda s: jobs.daily_active_stream_job(s, f"{root}/table"))
-    got = T.read_or_empty(spark, f"{root}/table", DAILY_ACTIVE)
+    got = firsts.read_firsts(spark, f"{root}/table")
     want = A.first_per_device_day(L.decode_startups(tables.log_payloads(spark, data_dir(BASE))))
     assert _rows(got, DAILY_ACTIVE_COLUMNS) == _rows(want, DAILY_ACTIVE_COLUMNS)
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from shopstream.functions import json as J
 from shopstream.operators import orders as O
-from shopstream.schemas import DAILY_ACTIVE, ORDER_TABLE_COLUMNS
+from shopstream.schemas import ORDER_TABLE_COLUMNS
 from shopstream.session import work_dir
-from shopstream.sinks import tables as T
+from shopstream.sinks import firsts
 from shopstream.sources import tables
 from shopstream.streaming import runner, topics
 from tests.compare import data_dir
@@ -48,7 +48,7 @@ def test_daily_active_ignores_order_repeats_and_restarts(spark):
     _send(f"{root}/in", "part-2.txt", [_startup("m1", early), _startup("m2", late, "a"), _startup("m1", late)])
     _send(f"{root}/in", "part-3.txt", [_startup("m1", early - 7_200_000), '{"mid": "m3", "type": "startup"}'])
     run()
-    rows = T.read_or_empty(spark, f"{root}/table", DAILY_ACTIVE).collect()
+    rows = firsts.read_firsts(spark, f"{root}/table").collect()
     assert sorted((r.mid, r.uid, r.logDate, r.logHour, r.ts) for r in rows) == [
         ("m1", "u", "2026-03-07", "23", early - 7_200_000), ("m1", "u", "2026-03-08", "01", early),
         ("m2", "a", "2026-03-08", "03", late)]
@@ -68,9 +68,9 @@ def test_last_published_order_wins(spark):
         messages = topics.read_messages(spark, f"{root}/in", max_files_per_trigger=1)
         runner.run_until_done(topics.orders_job(messages, f"{root}/orders", f"{root}/rejects"), f"{root}/checkpoint")
 
-    _send(f"{root}/in", "part-9.txt", [order("1", "a"), order("1", "b"), order("2", "a"), order(None, "x")])
+    _send(f"{root}/in", "part-1699999999999.txt", [order("1", "a"), order("1", "b"), order("2", "a"), order(None, "x")])
     run()
-    _send(f"{root}/in", "part-10.txt", [order("2", "c", create_time="2026-03-03 00:00:00"), '{"id": "3"}'])
+    _send(f"{root}/in", "part-1700000000000.txt", [order("2", "c", create_time="2026-03-03 00:00:00"), '{"id": "3"}'])
     run()
     rows = spark.read.schema(topics.ORDER_STORE).parquet(f"{root}/orders").collect()
     assert sorted((r.id, r.order_status, r.create_date, r.consignee_tel) for r in rows) == [
