@@ -168,7 +168,7 @@ def upsert_order_rows(spark: SparkSession, entries: DataFrame, table: str, rejec
     rows = O.order_table(shop, keep_version=True)
     rows = rows.withColumn("day_folder", F.concat(F.lit("day-"), "create_date"))
     merged = T.upsert_partitioned(rows, table, ["id"], "day_folder", ORDER_STORE,
-                                  version=["last_seq", "last_pos"])
+                                  version=["last_seq", "last_pos"], filters=f"{table}-ids")
     if rejects:
         add_order_rejects(O.order_rejects(O.order_inserts(shop)), rejects)
     return merged

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from shopstream.session import work_dir
+from shopstream.sinks import membership
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -173,16 +174,25 @@ def clear_partitions(spark: SparkSession, path: str, schema: T.StructType, colum
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def _key_filters(existing: DataFrame, filters: str, key: list[str], partition: str) -> DataFrame:
+    """The bitmaps at ``filters``; those of a table that has none yet are made from its rows."""
+    spark, schema = existing.sparkSession, membership.filter_schema(partition)
+    if read_or_empty(spark, filters, schema).isEmpty():
+        replace_partitions(membership.key_filters(existing, key, partition), filters, [partition], schema)
+    return read_or_empty(spark, filters, schema)
+
+
 def upsert_partitioned(new_rows: DataFrame, path: str, key: list[str], partition: str,
                        schema: T.StructType, version: list[str] | None = None,
-                       staged: bool = False) -> DataFrame:
+                       staged: bool = False, filters: str | None = None) -> DataFrame:
     """Upsert ``new_rows`` into the table at ``path`` by ``key``.
 
     When the key holds the partition column a row cannot change partition,
     and only the partitions of the new rows are read.  Otherwise rows may
     move: the partitions touched are those of the new rows plus those that
     held earlier versions of their keys (found from the key and partition
-    columns alone).  With ``version`` columns the higher version wins, so
+    columns alone, which are read only where the bitmaps kept at ``filters``
+    say that a partition may hold one).  With ``version`` columns the higher version wins, so
     replaying an older batch changes nothing; without, the new row wins.
     Returns the staged content of the touched partitions.
     """
@@ -191,9 +201,19 @@ def upsert_partitioned(new_rows: DataFrame, path: str, key: list[str], partition
     incoming = _ordered(new_rows, schema) if staged else stage(_ordered(new_rows, schema), "upsert-new")
     touched = partition_values(incoming, partition)
     if partition not in key:
-        earlier = existing.select(*key, partition).join(incoming.select(*key).distinct(), on=key, how="left_semi")
+        searched = existing
+        if filters:
+            known = _key_filters(existing, filters, key, partition)
+            searched = in_partitions(existing, partition, partition_values(
+                membership.may_hold(known, incoming.select(*key).distinct(), key, partition), partition))
+        earlier = searched.select(*key, partition).join(incoming.select(*key).distinct(), on=key, how="left_semi")
         touched = sorted(set(touched) | set(partition_values(earlier, partition)), key=lambda v: (v is None, v))
     in_touched = in_partitions(existing, partition, touched)
+    if filters and partition not in key:
+        # Written first and with the keys that are about to leave: a stop in between hides none.
+        both = in_touched.select(*key, partition).union(incoming.select(*key, partition))
+        schema_of_filters = membership.filter_schema(partition)
+        replace_partitions(membership.key_filters(both, key, partition), filters, [partition], schema_of_filters)
     if version:
         both = in_touched.withColumn("_new", F.lit(0)).unionByName(incoming.withColumn("_new", F.lit(1)))
         order = [F.col(c) for c in version] + [F.col("_new")]

@@ -176,7 +176,8 @@ def _orders_batch(batch: DataFrame, batch_id: int, table: str, rejects: str) ->
     rows = T.stage(O.enrich_orders(rows).withColumn("reason", reason), "topic-orders")
     _put(rows.where(F.col("reason").isNotNull()).select(*PLACE.names, "id", "reason"), rejects, batch_id)
     orders = rows.where(F.col("reason").isNull()).withColumn("day_folder", F.concat(F.lit("day-"), "create_date"))
-    T.upsert_partitioned(orders, table, ["id"], "day_folder", ORDER_STORE, version=PLACE.names)
+    T.upsert_partitioned(orders, table, ["id"], "day_folder", ORDER_STORE, version=PLACE.names,
+                         filters=f"{table}-ids")
 
 
 def orders_from_topic(spark: SparkSession, base: str) -> DataFrame:
