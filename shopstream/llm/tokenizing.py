@@ -19,6 +19,12 @@ CACHED_WORDS = 1_000_000
 MARKS = re.compile(r"(?<=[^\W\d_])(?=[.,;:!?%&*$#|\n])")
 
 
+#: Marks that often follow a word.
+ENDS = ".,;:!?"
+#: How a vocabulary may write a word of ASCII letters that follows a space.
+PLAIN_FORMS = (lambda word: "Ġ" + word[1:], lambda word: word[1:].lower())
+
+
 class WordCachingEncoder:
     """Encodes texts with a tokenizer that never joins two words into one token.
 
@@ -35,10 +41,16 @@ class WordCachingEncoder:
         names = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         #: What all names of special tokens begin with, up to the first letter.
         self.special = re.match(r"\W*", os.path.commonprefix(names))[0] if names else "\0"
+        self.model = self.tokenizer.model
+        self.plain_form = next((form for form in PLAIN_FORMS if all(
+            self._encode([w])[0] == self._plain(form(w)) for w in (" the", " Probing", " QXZ", " aPart"))), None)
         self.cached_words = cached_words
         self.known: dict[str, bytes | None] = {}
         self.older: dict[str, bytes | None] = {}
 
+    def _plain(self, form: str) -> bytes:
+        return array("I", [token.id for token in self.model.tokenize(form)]).tobytes()
+
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
@@ -56,10 +68,23 @@ class WordCachingEncoder:
         """Make ``known`` hold all the words; None marks those that can't stand alone."""
         if len(self.known) > self.cached_words // 2:
             self.known, self.older = {}, self.known
-        known, older = self.known, self.older
-        new = [w for w in words if w not in known]
-        known.update((w, older[w]) for w in new if w in older)
-        new = [w for w in new if w not in known]
+        known, older, rest = self.known, self.older, []
+        for w in words - known.keys():
+            if w in older:
+                known[w] = older[w]
+            elif self.plain_form and w.isascii() and w[:1] == " " and (w[1:].isalpha() or w[1:-1].isalpha() and w[-1] in ENDS):
+                # Letters, maybe with a mark, need none of the steps before the model.
+                mark = "" if w[-1].isalpha() else w[-1]
+                core = w.removesuffix(mark)
+                if core not in known:
+                    known[core] = self._plain(self.plain_form(core))
+                if mark and mark not in known:
+                    known[mark] = self._encode([mark])[0]
+                if mark:
+                    known[w] = known[core] + known[mark]
+            else:
+                rest.append(w)
+        new = [w for w in rest if w not in known]
         spaced = {w for w in new if w[1:].isalpha() and w[0] == " "}
         new = [w for w in new if w not in spaced]
         alone = {w: MARKS.split(w) for w in new if (bare := w.removeprefix(" ")) and bare == bare.strip()}
