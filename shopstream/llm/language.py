@@ -79,7 +79,8 @@ class LanguageModel:
         places = {w: i for i, w in enumerate(set().union(*counted))}
         scores = self.word_scores(list(places))
         for words in counted:
-            if not words or not self.languages:
+            # Signs such as ½ count as word characters, but aren't letters.
+            if not self.languages or not any(c.isalpha() for w in words for c in w):
                 yield "und", 0.0
                 continue
             times = np.fromiter(words.values(), np.float64, len(words))

@@ -59,6 +59,7 @@ def test_languages_of_unseen_texts(spark):
     assert all(got[i].lang_pred == lang and 0 <= got[i].score <= 1 for i, _, lang in new)
     odd = {r.key: r.lang_pred for r in predict_languages(rows, model).collect()}
     assert [odd[80 + i] for i in (0, 1, 2, 3, 5)] == ["und"] * 5 and odd[84] in COMMON_WORDS
+    assert [lang for lang, _ in model.predict(["½ ² ①", "² x"])] == ["und", next(model.predict(["x"]))[0]]
     nothing = learn_languages(rows.limit(0))
     assert {r.lang_pred for r in predict_languages(rows, nothing).collect()} == {"und"}
 
@@ -86,7 +87,7 @@ def test_toxic_texts_are_near_toxic_examples(spark, labelled):
     found = {r.key: r for r in score_toxicity(labelled, index).collect()}
     assert all((found[r.doc_id].score >= 0.5) == bool(r.toxic) for r in labelled.collect())
     assert found[250].evidence and all(k % 5 == 0 for k in found[250].evidence)
-    # The search skips blocks, but finds what comparing with every example finds.
+    # The search finds what comparing with every example finds.
     vectors = {int(k): v for k, v in ((r.doc_id, index.vector(terms(r.text))) for r in labelled.where("doc_id < 200").collect()) if v}
     query = index.vector(terms(labelled.where("doc_id = 250").first().text))
     cosines = sorted((sum(w * v.get(t, 0) for t, w in query.items()) for v in vectors.values()), reverse=True)
