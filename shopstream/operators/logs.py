@@ -120,6 +120,17 @@ def route_logs(payloads: DataFrame) -> DataFrame:
     return parsed.select("payload_id", topic.alias("topic")).distinct()
 
 
+def decode_or_reject(payloads: DataFrame, startups: bool, tz: str = "UTC") -> DataFrame:
+    """Decoded startups or events from one parse, those without a device marked by a ``reason``."""
+    parsed = parse_logs(payloads)
+    kind, ts = is_startup(F.col("log")), F.col("received_ms")
+    return (parsed.where(F.col("accepted") & (kind if startups else ~kind))
+            .select("payload_id", *[F.col(f"log.{name}").alias(name) for name in (STARTUP_FIELDS if startups else EVENT_FIELDS)],
+                    log_date(ts, tz).alias("logDate"), log_hour(ts, tz).alias("logHour"), ts.alias("ts"),
+                    F.when(F.col("log.mid").isNull(), "missing_mid").alias("reason"))
+            .dropDuplicates(["payload_id"]))
+
+
 def _decode(payloads: DataFrame, fields: list[str], startups: bool, tz: str,
             extra: tuple[str, ...], dedup: bool) -> DataFrame:
     """Decoded rows; copies agree in all columns, so the id alone tells them apart."""
