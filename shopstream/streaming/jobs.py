@@ -266,11 +266,33 @@ def ingest_stream(spark: SparkSession, base: str, max_files_per_trigger: int | N
     return ingest.read_results(spark, out)
 
 
-def run_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the ingest stream once over the landed logs; one row for every micro-batch."""
+#: Jobs that ``run_job`` knows: each takes the session, the folder of landed tables and the job's own folder.
+JOBS = {
+    "ingest": lambda spark, base, root: ingest.ingest_job(_logs(spark, base), root),
+    "daily_active": lambda spark, base, root: daily_active_stream_job(_logs(spark, base), f"{root}/table"),
+    "hourly_active": lambda spark, base, root: hourly_active_job(_logs(spark, base), f"{root}/table"),
+    "coupon_alerts": lambda spark, base, root: coupon_alerts_job(_logs(spark, base), f"{root}/table"),
+    "orders": lambda spark, base, root: order_etl_job(_changes(spark, base), f"{root}/table", f"{root}/rejects"),
+}
+
+
+def run_job(spark: SparkSession, base: str, root: str, job: str = "ingest", trigger: str | None = None) -> None:
+    """Run one of ``JOBS`` over what has landed in ``base``, keeping its tables and checkpoint in ``root``.
+
+    With a ``trigger`` such as ``"5 seconds"`` micro-batches start on that interval;
+    without one all input is processed at once.  A later run goes on where this one ended.
+    """
+    writer = JOBS[job](spark, base, root)
+    if trigger:
+        runner.run_on_interval(writer, f"{root}/checkpoint", trigger, job)
+    else:
+        runner.run_until_done(writer, f"{root}/checkpoint", job)
+
+
+def run_stream(spark: SparkSession, base: str, trigger: str | None = "1 second") -> DataFrame:
+    """Run the ingest job on an interval over the landed logs; one row for every micro-batch."""
     out = work_dir(spark, "run-stream")
-    ingest.run_ingest(spark, base, out, pattern="log_payloads.parquet", max_files_per_trigger=max_files_per_trigger,
-                      tasks=tables.input_tasks(spark))
+    run_job(spark, base, out, "ingest", trigger)
     return ingest.read_batches(spark, out)
 
 

@@ -48,6 +48,18 @@ def start(writer: DataStreamWriter, checkpoint: str, trigger: str | None = None,
     return writer.start()
 
 
+def run_on_interval(writer: DataStreamWriter, checkpoint: str, trigger: str, name: str | None = None) -> None:
+    """Run ``writer`` every ``trigger`` until all input of this moment is processed, then stop it.
+
+    Raises if the query failed; the next run goes on from the checkpoint.
+    """
+    query = start(writer, checkpoint, trigger, name)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def run_until_done(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> StreamingQuery:
     """Process all available input, then stop; raises if the query failed."""
     query = start(writer, checkpoint, None, name)
