@@ -9,6 +9,8 @@ read as text, so a JSON number arrives as its JSON text and ``12`` and
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,15 +29,29 @@ LOG_BODY = T.StructType(
 _JSON_SPACE = " \t\n\r"
 
 
+#: A JSON string literal, written with possessive quantifiers so long texts
+#: never make the regular expression engine backtrack.
+_STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+
+
+def numbers_as_text(body: Column, names: list[str]) -> Column:
+    """The body with the numbers of the named fields in quotes, so that ``1.50`` is not read as ``1.5``.
+
+    Whole numbers are read as written anyway; bodies without other ones stay as they are.
+    """
+    key = rf'"(?:{"|".join(map(re.escape, names))})"\s*+:\s*+(?=-?[0-9])'
+    before = rf'\G((?:[^"]++|(?!{key}){_STRING_LITERAL})*+{key})'
+    quoted = F.regexp_replace(body, F.lit(rf"{before}({_NUMBER})(?=\s*+[,}}])"), F.lit('$1"$2"'))
+    return F.when(body.rlike(r":\s*+-?(?:[0-9]++[.eE]|(?<=-)0)"), quoted).otherwise(body)
+
+
 def parse_body(body: Column, schema: T.StructType = LOG_BODY) -> Column:
     """Parse a body into a struct of text fields plus the corrupt-record column."""
-    return F.from_json(body, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE",
+    return F.from_json(numbers_as_text(body, [n for n in schema.names if n != CORRUPT]), schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE",
                                          "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
-#: A JSON string literal, written with possessive quantifiers so long texts
-#: never make the regular expression engine backtrack.
-_STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 #: A structure-only text of an object without nested objects or arrays.
 _FLAT_OBJECT = r"^\{[^{}\[\]]*\}$"
 #: A lone JSON scalar once string literals are emptied.

@@ -104,3 +104,14 @@ def test_only_standard_json_is_accepted(spark):
 def test_a_repeated_key_still_gets_a_stamp(spark):
     rows = spark.createDataFrame([(1, 99, '{"mid":"a","mid":"b","ts":1}')], "payload_id long, received_ms long, body string")
     assert json.loads(L.stamp_logs(rows).first().value) == {"mid": "b", "ts": 99}
+
+
+def test_numbers_are_read_as_written(spark):
+    bodies = {'{"mid":1.50,"uid":12,"itemid" : 1e2 }': ("1.50", "12", "1e2"), '{"mid":-0,"uid":"1.50","itemid":2.0}': ("-0", "1.50", "2.0"),
+              '{"mid":"say \\"uid\\":1.50,","uid":7.10}': ('say "uid":1.50,', "7.10", None),
+              '{"x":{"y":[1.50,"mid"]},"mid":' + "9" * 30 + '.0}': ("9" * 30 + ".0", None, None),
+              '{"x":"' + "a, " * 50_000 + '","mid":7.10}': ("7.10", None, None),
+              '{"mid":01.5}': None, '{"mid":1.5.2}': None, '{"mid":1.50': None, '{"mid":1.}': None}
+    frame = spark.createDataFrame([(i, body) for i, body in enumerate(bodies)], "i int, body string")
+    rows = L.parse_logs(frame).orderBy("i").collect()
+    assert [(r.log.mid, r.log.uid, r.log.itemid) if r.accepted else None for r in rows] == [*bodies.values()]
