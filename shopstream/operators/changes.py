@@ -8,6 +8,9 @@ can; copies are removed on ``seq`` right after.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,9 +87,10 @@ ROUTES = [
 
 def route_changes(entries: DataFrame, database: str = SHOP, extra: tuple[str, ...] = ()) -> DataFrame:
     """Order inserts to ``order``, user inserts and updates to ``user``; the rest dropped."""
-    spark = entries.sparkSession
-    rules = F.broadcast(spark.createDataFrame(ROUTES, "table_name string, event_type string, topic string"))
-    kept = filter_row_changes(entries, database).join(rules, on=["table_name", "event_type"])
+    matches = [((F.col("table_name") == table) & (F.col("event_type") == kind), topic) for table, kind, topic in ROUTES]
+    # Filtered before copies are removed, so that other tables' rows are never read.
+    kept = filter_row_changes(entries.where(reduce(or_, [match for match, _ in matches])), database)
+    kept = kept.withColumn("topic", F.coalesce(*[F.when(match, topic) for match, topic in matches]))
     return (kept.select("seq", "topic", *extra, F.posexplode("after_rows").alias("pos", "pairs"))
             .select("seq", "pos", "topic", pairs_json(F.col("pairs")).alias("json"), *extra))
 

@@ -81,21 +81,27 @@ def events_per_startup(startups: DataFrame, events: DataFrame, bucket_ms: int =
             .select("payload_id", "mid", "ts", "events"))
 
 
-def latest_startup_before(moments: DataFrame, startups: DataFrame, bucket_ms: int = BUCKET_MS) -> DataFrame:
-    """For each moment of an account, its latest startup at or before it, however long before.
+def latest_before(moments: DataFrame, states: DataFrame, bucket: int = BUCKET_MS) -> DataFrame:
+    """For each moment of an account, the account's latest state at or before it, however long before.
 
-    ``moments`` has ``id``, ``uid`` and ``ts``, none of them NULL.  Of several startups with
-    the same ``ts`` the one with the largest ``payload_id`` counts.  Returns ``id`` and
-    ``startup`` (``ts``, ``payload_id``, ``ch``; NULL where there is none).
+    ``moments`` has ``id``, ``uid`` and ``ts``, none of them NULL; ``states`` has ``uid``,
+    ``ts`` and a struct ``state`` that begins with ``ts``.  Of several states with the same
+    ``ts`` the largest counts.  ``ts`` may be any growing number, and ``bucket`` is the
+    stretch of it that one task scans.  Returns ``id`` and ``state``, NULL where there is none.
     """
-    startup = F.struct("ts", "payload_id", "ch")
-    marks = (startups.where(F.col("uid").isNotNull()).select("uid", "ts", startup.alias("startup"))
+    marks = (states.where(F.col("uid").isNotNull()).select("uid", "ts", "state")
              .unionByName(moments.select("uid", "ts", "id"), allowMissingColumns=True))
-    rows = _bucketed(marks, bucket_ms)
+    rows = _bucketed(marks, bucket)
     # The frame ends with all rows of the same ts.
-    rows = rows.withColumn("here", F.max("startup").over(Window.partitionBy("uid", "bucket").orderBy("ts")))
+    rows = rows.withColumn("here", F.max("state").over(Window.partitionBy("uid", "bucket").orderBy("ts")))
     before = Window.partitionBy("uid").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (rows.groupBy("uid", "bucket").agg(F.max("startup").alias("last"))
+    carried = (rows.groupBy("uid", "bucket").agg(F.max("state").alias("last"))
                .select("uid", "bucket", F.max("last").over(before).alias("carried")))
     return (rows.where(F.col("id").isNotNull()).join(carried, ["uid", "bucket"])
-            .select("id", F.coalesce("here", "carried").alias("startup")))
+            .select("id", F.coalesce("here", "carried").alias("state")))
+
+
+def latest_startup_before(moments: DataFrame, startups: DataFrame, bucket_ms: int = BUCKET_MS) -> DataFrame:
+    """For each moment of an account, its latest ``startup`` (``ts``, ``payload_id``, ``ch``) at or before it."""
+    states = startups.select("uid", "ts", F.struct("ts", "payload_id", "ch").alias("state"))
+    return latest_before(moments, states, bucket_ms).withColumnRenamed("state", "startup")

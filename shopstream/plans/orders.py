@@ -21,6 +21,7 @@ from shopstream.schemas import (CHANGE_ENTRIES, ORDER_FIELDS, ORDER_TABLE, ORDER
                                 USER_FIELDS, USER_TABLE)
 from shopstream.session import work_dir
 from shopstream.sinks import tables as T
+from shopstream.sinks.logs import publish
 from shopstream.sources import tables
 
 from pyspark.sql import types as Ty
@@ -94,13 +95,16 @@ def after_image_json(spark: SparkSession, base: str) -> DataFrame:
     return C.after_image_json(C.flatten_changes(C.filter_row_changes(_entries(spark, base))))
 
 
+def publish_changes(entries: DataFrame, topics: str) -> DataFrame:
+    """Publish order inserts and user changes as JSON messages to their topics in ``topics``; returns what was sent."""
+    routed = T.stage(C.route_changes(entries).select("seq", "pos", "topic", "json"), "routed-changes")
+    publish(routed.withColumnRenamed("json", "value"), topics)
+    return routed
+
+
 def route_changes(spark: SparkSession, base: str) -> DataFrame:
-    """Order inserts and user changes with their destination; published and read back."""
-    routed = C.route_changes(_entries(spark, base))
-    root = work_dir(spark, "change-topics")
-    routed.select("seq", "pos", "topic", "json").write.partitionBy("topic").parquet(root)
-    return spark.read.schema("seq bigint, pos int, json string, topic string").parquet(root) \
-        .select("seq", "pos", "topic", "json")
+    """Order inserts and user changes with the topic that each was published to."""
+    return publish_changes(_entries(spark, base), work_dir(spark, "change-topics"))
 
 
 def decode_orders(spark: SparkSession, base: str) -> DataFrame:
@@ -430,12 +434,18 @@ def _sale_detail(spark: SparkSession, base: str) -> DataFrame:
 
 def sale_detail(spark: SparkSession, base: str) -> DataFrame:
     """Order lines with their orders and current buyers, written by creation day."""
-    path = f"{work_dir(spark, 'sale-detail')}/sale_detail"
-    _sale_detail(spark, base).write.partitionBy("create_date").parquet(path)
+    return write_sale_detail(_sale_detail(spark, base), f"{work_dir(spark, 'sale-detail')}/sale_detail")
+
+
+def write_sale_detail(rows: DataFrame, path: str) -> DataFrame:
+    """Write sale-detail rows in folders by ``create_date`` and read them back."""
+    rows.write.partitionBy("create_date").parquet(path)
     schema = ("detail_id string, order_id string, sku_id string, sku_name string, sku_num int, "
               "order_price decimal(18,2), user_id string, user_level string, user_gender string, "
               "province_id string, total_amount decimal(18,2), create_hour string, create_date string")
-    return spark.read.schema(schema).parquet(path).select(*O.SALE_DETAIL_COLUMNS)
+    # Every order has a creation date, but an empty one has no folder name of its own.
+    return (rows.sparkSession.read.schema(schema).parquet(path)
+            .withColumn("create_date", F.coalesce("create_date", F.lit(""))).select(*O.SALE_DETAIL_COLUMNS))
 
 
 #: Order lines, current users and their join, for the SQL of sale reports.

@@ -5,26 +5,27 @@ meet in a stream-stream join bounded by one hour of commit time on either
 side; both sides are watermarked, so join state older than the bound is
 dropped.  The joined pairs travel in the same micro-batch as the user
 changes and the line and order versions of that batch (a union of
-streams).  ``foreachBatch`` stores the user versions first, then looks up
-each pair's buyer as of the larger of the line's and the order's seq; since
-the log is read in seq order, every older user version is stored by then.
+streams), and ``foreachBatch`` stores each kind in a table of its own.
 
 Every joined (line version, order version) pair is kept; reading the table
 keeps a pair only while both are the latest versions of their ids, so a
 later correction of an order or line replaces, or removes, its earlier
-pairs.  Each micro-batch writes only its own ``batch_id`` partitions, so a
-replay after a restart rewrites the same files.
+pairs.  Reading also looks up each buyer as of the larger of the line's and
+the order's seq: a micro-batch reads no history, and a user change that
+arrives after a later sale still counts.  Each micro-batch writes only its
+own ``batch_id`` partitions, so a replay after a restart rewrites the same files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions.pairs import pick_fields
 from shopstream.functions.text import to_amount, to_int
 from shopstream.operators import changes as C
 from shopstream.operators import orders as O
+from shopstream.operators.sessions import latest_before
 from shopstream.schemas import ORDER_DETAIL_FIELDS, ORDER_FIELDS, struct_of
 from shopstream.sinks import tables as T
 from shopstream.streaming import runner
@@ -85,10 +86,12 @@ SALE_STORE = struct_of(
     "detail_id string, order_id string, sku_id string, sku_name string, sku_num int, "
     "order_price decimal(18,2), line_seq bigint, line_pos int, user_id string, province_id string, "
     "total_amount decimal(18,2), create_date string, create_hour string, order_seq bigint, "
-    "order_pos int, user_level string, user_gender string, batch_id bigint")
+    "order_pos int, batch_id bigint")
 USER_STORE = struct_of(
     "id string, user_level string, gender string, seq bigint, pos int, batch_id bigint")
 VERSION_STORE = struct_of("id string, seq bigint, pos int, batch_id bigint")
+#: Changes of one user within so many log entries are scanned by one task.
+SEQ_BUCKET = 100_000
 
 
 def _put(df: DataFrame, path: str, batch_id: int) -> None:
@@ -99,30 +102,20 @@ def _put(df: DataFrame, path: str, batch_id: int) -> None:
 def sale_detail_job(stream: DataFrame, root: str):
     def process(batch: DataFrame, batch_id: int) -> None:
         with T.scratch_scope(batch.sparkSession):
-            _sale_batch(batch.persist(), batch_id, root)
+            _sale_batch(T.stage(batch, "sale-batch"), batch_id, root)
     return joined_and_versions(stream).writeStream.foreachBatch(process)
 
 
 def _sale_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    spark = batch.sparkSession
     _put(batch.where(F.col("kind") == "user").select("id", "user_level", "gender", "seq", "pos"),
          f"{root}/user_versions", batch_id)
     _put(batch.where(F.col("kind") == "line").select("id", "seq", "pos"), f"{root}/line_versions", batch_id)
     _put(batch.where(F.col("kind") == "order").select("id", "seq", "pos"), f"{root}/order_versions", batch_id)
-    sale = batch.where(F.col("kind") == "sale").select(*DETAIL, *ORDER)
-    known = T.read_or_empty(spark, f"{root}/user_versions", USER_STORE)
-    pair = ["detail_id", "line_seq", "line_pos", "order_seq", "order_pos"]
-    cand = (sale.select(*pair, "user_id").join(known.withColumnRenamed("id", "user_id"), on="user_id")
-            .where(F.col("seq") < F.greatest("line_seq", "order_seq")))
-    latest = Window.partitionBy(*pair).orderBy(F.col("seq").desc(), F.col("pos").desc())
-    buyer = (cand.withColumn("r", F.row_number().over(latest)).where("r = 1")
-             .select(*pair, "user_level", F.col("gender").alias("user_gender")))
-    _put(sale.join(buyer, on=pair, how="left"), f"{root}/pairs", batch_id)
-    batch.unpersist()
+    _put(batch.where(F.col("kind") == "sale").select(*DETAIL, *ORDER), f"{root}/pairs", batch_id)
 
 
 def read_sale_detail(spark: SparkSession, root: str) -> DataFrame:
-    """Pairs whose line and order versions are both the latest of their ids."""
+    """Pairs whose line and order versions are both the latest of their ids, with the buyer as known then."""
     def newest(path: str, names: list[str]) -> DataFrame:
         v = T.read_or_empty(spark, path, VERSION_STORE)
         best = v.groupBy("id").agg(F.max(F.struct("seq", "pos")).alias("b"))
@@ -135,7 +128,14 @@ def read_sale_detail(spark: SparkSession, root: str) -> DataFrame:
                        on=["detail_id", "line_seq", "line_pos"], how="left_semi")
             .join(newest(f"{root}/order_versions", ["order_id", "order_seq", "order_pos"]),
                   on=["order_id", "order_seq", "order_pos"], how="left_semi"))
-    return kept.select(*O.SALE_DETAIL_COLUMNS)
+    users = T.read_or_empty(spark, f"{root}/user_versions", USER_STORE)
+    states = users.select(F.col("id").alias("uid"), F.col("seq").alias("ts"),
+                          F.struct("seq", "pos", "user_level", "gender").alias("state"))
+    moments = kept.where(F.col("user_id").isNotNull()).select(
+        F.col("detail_id").alias("id"), F.col("user_id").alias("uid"), (F.greatest("line_seq", "order_seq") - 1).alias("ts"))
+    buyers = latest_before(moments, states, SEQ_BUCKET).select(
+        F.col("id").alias("detail_id"), F.col("state.user_level").alias("user_level"), F.col("state.gender").alias("user_gender"))
+    return kept.join(buyers, "detail_id", "left").select(*O.SALE_DETAIL_COLUMNS)
 
 
 def run_sale_detail(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:

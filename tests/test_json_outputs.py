@@ -12,6 +12,8 @@ import duckdb
 import pytest
 
 from shopstream.plans import logs, orders
+from shopstream.session import work_dir
+from shopstream.sources import tables
 from tests.compare import data_dir
 
 
@@ -101,3 +103,11 @@ def test_route_changes(spark, base):
     routes = {("order_info", "INSERT"): "order", ("user_info", "INSERT"): "user", ("user_info", "UPDATE"): "user"}
     want = {(seq, pos): (routes[(t, k)], obj) for seq, pos, t, k, obj in _pairs_rows(base) if (t, k) in routes}
     assert got == want
+
+
+def test_changes_are_published_as_json_messages(spark, base):
+    topics = work_dir(spark, "changes")
+    sent = orders.publish_changes(tables.change_entries(spark, base), topics).collect()
+    for topic in ("order", "user"):
+        want = sorted(r.json for r in sent if r.topic == topic)
+        assert want and sorted(r.value for r in spark.read.text(f"{topics}/topic={topic}").collect()) == want
