@@ -25,7 +25,7 @@ from shopstream.operators import changes as C
 from shopstream.plans import activity as plans_activity
 from shopstream.plans import orders as plans_orders
 from shopstream.plans.sql import with_logs
-from shopstream.schemas import ALERT, DAILY_ACTIVE, DAILY_ACTIVE_COLUMNS, SEEN_DEVICES
+from shopstream.schemas import ALERT, DAILY_ACTIVE, DAILY_ACTIVE_COLUMNS, SEEN_DEVICES, struct_of
 from shopstream.functions.time import DAY_MS
 from shopstream.session import work_dir
 from shopstream.sinks import firsts
@@ -102,26 +102,42 @@ def daily_active_stream(spark: SparkSession, base: str) -> DataFrame:
 
 # --- daily active, first arrival ------------------------------------------------------
 
-def first_arrival_job(stream: DataFrame, table: str, seen: str) -> DataStreamWriter:
+#: Startups that passed the seen filter, by landing hour and micro-batch.
+UNSEEN_COUNTS = struct_of("batch_hour timestamp, unseen_startups bigint, batch_id bigint")
+
+
+def first_arrival_job(stream: DataFrame, table: str, seen: str, counts: str | None = None) -> DataStreamWriter:
     """Per micro-batch: drop seen device-days, keep the first startup per key, store, mark seen.
 
     The table is written before the seen set, so a stop in between is
     repaired by replaying the batch: its keys are still unseen, the same rows
-    are upserted again and then marked.
+    are upserted again and then marked.  With ``counts`` each micro-batch also
+    prints how many startups passed the filter and keeps the numbers there.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         with T.scratch_scope(batch.sparkSession):
-            _first_arrival_batch(batch, table, seen)
+            _first_arrival_batch(batch, batch_id, table, seen, counts)
     return stream.writeStream.foreachBatch(process)
 
 
-def _first_arrival_batch(batch: DataFrame, table: str, seen: str) -> None:
+def _keep_counts(unseen: DataFrame, batch_id: int, counts: str) -> None:
+    """Store a micro-batch's counts; those of a replay come too late, as its devices may be marked seen."""
+    stored = T.read_or_empty(unseen.sparkSession, counts, UNSEEN_COUNTS).where(F.col("batch_id") == batch_id)
+    if stored.isEmpty():
+        T.replace_partitions(unseen.withColumn("batch_id", F.lit(batch_id).cast("long")), counts, ["batch_id"], UNSEEN_COUNTS)
+    total = stored.sparkSession.read.schema(UNSEEN_COUNTS).parquet(counts).where(F.col("batch_id") == batch_id)
+    print(f"-- micro-batch {batch_id}: {total.agg(F.sum('unseen_startups')).first()[0] or 0} unseen startups")
+
+
+def _first_arrival_batch(batch: DataFrame, batch_id: int, table: str, seen: str, counts: str | None) -> None:
     spark = batch.sparkSession
     startups = T.stage(L.decode_startups(batch, extra=(A.batch_hour(F.col("landed_at")).alias("batch_hour"),)),
                        "first-arrival-startups")
     # Only the seen-set days that this batch's startups fall on can match.
     days = T.partition_values(startups, "logDate")
     seen_set = T.read_partitions(spark, seen, SEEN_DEVICES, "log_date", days)
+    if counts:
+        _keep_counts(A.count_unseen(startups, seen_set), batch_id, counts)
     rows = T.stage(A.first_arrival(startups, seen_set).select(*DAILY_ACTIVE_COLUMNS), "first-arrival")
     T.upsert_partitioned(rows, table, KEY, "logDate", DAILY_ACTIVE)
     T.add_missing(A.seen_pairs(rows), seen, ["log_date", "mid"], "log_date", SEEN_DEVICES)
@@ -200,15 +216,19 @@ def hourly_active_stream(spark: SparkSession, base: str) -> DataFrame:
 def coupon_alerts_streaming(stream: DataFrame, window: str = "30 seconds", slide: str = "5 seconds",
                             min_accounts: int = 3, watermark: str = "10 minutes",
                             claim: str = "coupon", block: str = "clickItem") -> DataFrame:
-    """Alerting (device, window) rows, each emitted once after the watermark passes the window."""
+    """Alerting (device, window) rows, each emitted once after the watermark passes the window.
+
+    An event counts in every window that is still open when it lands.  A step before the
+    windows that keeps state of its own would drop it once the watermark passes the event,
+    so copies of a payload are told apart within each window.
+    """
     events = (_event_time(L.decode_events(stream, dedup=False)).where(F.col("evid").isNotNull())
-              .withWatermark("event_time", watermark)
-              .dropDuplicates(["payload_id", "event_time"]))
+              .withWatermark("event_time", watermark))
     is_claim = F.col("evid") == F.lit(claim)
     agg = events.groupBy(F.window("event_time", window, slide).alias("w"), "mid").agg(
         F.collect_set(F.when(is_claim, F.col("uid"))).alias("uids"),
         F.collect_set(F.when(is_claim, F.col("itemid"))).alias("itemIds"),
-        F.collect_list(F.struct("ts", "evid")).alias("evs"),
+        F.collect_set(F.struct("ts", "evid", "payload_id")).alias("evs"),
         F.max("ts").alias("ts"),
         F.max(F.col("evid") == F.lit(block)).alias("blocked"))
     return (agg.where((F.size("uids") >= min_accounts) & ~F.col("blocked"))
@@ -270,6 +290,8 @@ def ingest_stream(spark: SparkSession, base: str, max_files_per_trigger: int | N
 JOBS = {
     "ingest": lambda spark, base, root: ingest.ingest_job(_logs(spark, base), root),
     "daily_active": lambda spark, base, root: daily_active_stream_job(_logs(spark, base), f"{root}/table"),
+    "first_arrival": lambda spark, base, root: first_arrival_job(_logs(spark, base), f"{root}/table", f"{root}/seen",
+                                                                 f"{root}/counts"),
     "hourly_active": lambda spark, base, root: hourly_active_job(_logs(spark, base), f"{root}/table"),
     "coupon_alerts": lambda spark, base, root: coupon_alerts_job(_logs(spark, base), f"{root}/table"),
     "orders": lambda spark, base, root: order_etl_job(_changes(spark, base), f"{root}/table", f"{root}/rejects"),

@@ -22,7 +22,7 @@ from shopstream.operators import orders as O
 from shopstream.operators import windows as W
 from shopstream.plans import activity as plans_activity
 from shopstream.plans import logs as plans_logs
-from shopstream.schemas import DAILY_ACTIVE, DAILY_ACTIVE_COLUMNS, SEEN_DEVICES
+from shopstream.schemas import DAILY_ACTIVE, DAILY_ACTIVE_COLUMNS, LOG_PAYLOADS, SEEN_DEVICES
 from shopstream.session import work_dir
 from shopstream.sinks import firsts
 from shopstream.sinks import tables as T
@@ -97,7 +97,8 @@ def test_first_arrival_replay_equals_batch_rule(spark, landed_logs):
     root = work_dir(spark, "fa")
     seen = tables.seen_devices(spark, data_dir(BASE))
     plans_activity.load_seen(spark, seen, f"{root}/seen")
-    _replay(spark, landed_logs, "fa", lambda s: jobs.first_arrival_job(s, f"{root}/table", f"{root}/seen"))
+    _replay(spark, landed_logs, "fa",
+            lambda s: jobs.first_arrival_job(s, f"{root}/table", f"{root}/seen", f"{root}/counts"))
     got = T.read_or_empty(spark, f"{root}/table", DAILY_ACTIVE)
     startups = L.decode_startups(tables.log_payloads(spark, data_dir(BASE)),
                                  extra=(A.batch_hour(F.col("landed_at")).alias("batch_hour"),))
@@ -105,6 +106,10 @@ def test_first_arrival_replay_equals_batch_rule(spark, landed_logs):
     assert _rows(got, DAILY_ACTIVE_COLUMNS) == _rows(want, DAILY_ACTIVE_COLUMNS)
     stored = spark.read.schema(SEEN_DEVICES).parquet(f"{root}/seen").select("log_date", "mid")
     assert stored.count() == stored.distinct().count()
+    counts = spark.read.schema(jobs.UNSEEN_COUNTS).parquet(f"{root}/counts")
+    assert counts.select("batch_id").distinct().count() == len(landed_logs[1]) - 1
+    assert _rows(counts, ["batch_hour", "unseen_startups"]) == _rows(A.count_unseen(startups, seen),
+                                                                      ["batch_hour", "unseen_startups"])
 
 
 def test_earliest_replay_equals_batch(spark, landed_logs):
@@ -122,26 +127,26 @@ def test_read_topic_delivers_each_row_once(spark, landed_logs):
     assert got.count() == landed_logs[0].num_rows
 
 
-def test_alert_stream_matches_batch_on_on_time_windows(spark, landed_logs):
+def test_alert_stream_matches_batch_on_windows_open_when_events_land(spark, landed_logs):
     root = work_dir(spark, "alerts")
     _replay(spark, landed_logs, "alerts", lambda s: jobs.coupon_alerts_job(s, f"{root}/out"))
     cols = ["mid", "uids", "itemIds", "events", "ts", "window_start"]
     got = spark.read.parquet(f"{root}/out").select(*cols)
     assert got.count() == got.select("mid", "window_start").distinct().count()
-    # Which payloads arrived behind the watermark of their micro-batch (one file each).
+    # Payloads behind the watermark of their micro-batch (one file each): some of their windows may be closed.
     table, cuts = landed_logs
     wm, top, late = None, None, []
     for i in range(len(cuts) - 1):
         part = table.slice(cuts[i], cuts[i + 1] - cuts[i])
         ms = part["received_ms"].to_pylist()
         if wm is not None:
-            late += [pid for pid, t in zip(part["payload_id"].to_pylist(), ms) if t < wm]
+            late += [(pid, wm) for pid, t in zip(part["payload_id"].to_pylist(), ms) if t < wm]
         top = max([top or 0] + ms)
         wm = top - 10 * 60_000
     events = L.decode_events(tables.log_payloads(spark, data_dir(BASE)))
-    late_df = spark.createDataFrame([(p,) for p in late] or [(-1,)], "payload_id bigint")
-    touched = (W.sliding_window(events.join(late_df, "payload_id"), 30, 5)
-               .select("mid", "window_start").distinct())
+    late_df = spark.createDataFrame(late or [(-1, 0)], "payload_id bigint, wm bigint")
+    touched = (W.sliding_window(events, 30, 5).join(late_df, "payload_id")
+               .where(F.col("window_end") <= F.timestamp_millis("wm")).select("mid", "window_start").distinct())
     closed = F.col("window_end") <= F.timestamp_millis(F.lit(top - 10 * 60_000))
     want = (W.flag_coupon_abuse(events, 30, 5, 3).where(closed)
             .join(touched, ["mid", "window_start"], "left_anti").select(*cols))
@@ -242,3 +247,22 @@ def test_ingest_takes_every_payload_once_however_late(spark, landed_logs):
     accepted = Counter(r.value for r in results if r.reason is None)
     assert Counter(r.value for r in read_archive(spark, f"{out}/archive").collect()) == accepted
     assert Counter(r.value for r in spark.read.text(f"{out}/streams").collect()) == accepted
+
+
+def test_alerts_count_late_events_in_open_windows(spark):
+    # Made-up logs: the watermark has passed the third claim when it lands, but not all of its windows.
+    start = 1_772_409_600_000
+    def log(i, at, mid, uid):
+        body = json.dumps({"mid": mid, "uid": uid, "type": "coupon", "evid": "coupon", "itemid": "1"})
+        return (i, "n1", start + at, None, body)
+    first = [log(1, 20_000, "m1", "u1"), log(2, 21_000, "m1", "u2"), log(3, 632_000, "m2", "u9")]
+    late = [log(4, 22_000, "m1", "u3"), log(4, 22_000, "m1", "u3")]
+    folder, root = work_dir(spark, "landing-late-claims"), work_dir(spark, "late-claims")
+    for rows in (first, late, [log(5, 2_000_000, "m2", "u9")]):
+        frame = spark.createDataFrame(rows, LOG_PAYLOADS)
+        frame.coalesce(1).write.mode("append").parquet(folder)
+        runner.run_until_done(jobs.coupon_alerts_job(runner.landed_logs(spark, folder), f"{root}/out"), f"{root}/checkpoint")
+    found = spark.read.parquet(f"{root}/out").select("uids", "events", F.unix_millis("window_start").alias("at")).collect()
+    # Windows that end by 32 s were closed; the others hold all three claims once.
+    assert sorted((r.at - start, r.uids, r.events) for r in found) == [
+        (at, ["u1", "u2", "u3"], ["coupon"] * 3) for at in (5_000, 10_000, 15_000, 20_000)]
