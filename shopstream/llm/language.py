@@ -12,10 +12,13 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.llm.words import letter_words, sampled_evenly
+from shopstream.sinks.tables import stage
 
 #: Longest group of letters, and texts whose words are looked up together.
 LONGEST_GROUP, TEXTS = 5, 2_000
@@ -30,27 +33,19 @@ def letter_groups(word: str, n: int) -> list[str]:
 class LanguageModel:
     """Log frequencies of words and letter groups, a column for each language."""
 
-    def __init__(self, counts: list[tuple[str, str, int]]):
-        """``counts``: (language, word, times)."""
-        self.languages = sorted({lang for lang, _, _ in counts})
-        words: dict[str, Counter] = {lang: Counter() for lang in self.languages}
-        groups = {n: {lang: Counter() for lang in self.languages} for n in range(LONGEST_GROUP, 0, -1)}
-        for lang, word, times in counts:
-            words[lang][word] += times
-            for n, tables in groups.items():
-                table = tables[lang]
-                for group in letter_groups(word, n):
-                    table[group] += times
-        self.words, self.word_table = self._log_shares(words)
-        self.groups = {n: self._log_shares(tables) for n, tables in groups.items()}
-
-    @staticmethod
-    def _log_shares(tables: dict[str, Counter]) -> tuple[dict[str, int], np.ndarray]:
-        places = {term: i for i, term in enumerate(sorted(set().union(*tables.values())))}
-        counts = np.full((len(places), len(tables)), 0.5)
-        for column, table in enumerate(tables.values()):
-            counts[[places[t] for t in table], column] += list(table.values())
-        return places, np.log(counts / counts.sum(0))
+    def __init__(self, counts: pa.Table):
+        """``counts``: ``lang``, ``size`` (letters of a group, 0 for a whole word), ``term`` and ``n``, each term once."""
+        self.languages = sorted(pc.unique(counts["lang"]).to_pylist())
+        self.words, self.word_table = self._log_shares(counts, 0)
+        self.groups = {n: self._log_shares(counts, n) for n in range(LONGEST_GROUP, 0, -1)}
+
+    def _log_shares(self, counts: pa.Table, size: int) -> tuple[dict[str, int], np.ndarray]:
+        counts = counts.filter(pc.equal(counts["size"], size)).combine_chunks()
+        terms = pa.concat_arrays(counts["term"].chunks or [pa.array([], pa.string())]).dictionary_encode()
+        columns = pc.index_in(counts["lang"], pa.array(self.languages, counts["lang"].type)).to_numpy()
+        table = np.full((len(terms.dictionary), len(self.languages)), 0.5)
+        table[terms.indices.to_numpy(), columns] += counts["n"].to_numpy()
+        return {t: i for i, t in enumerate(terms.dictionary.to_pylist())}, np.log(table / table.sum(0))
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """A row for each word: as a whole if known, else the mean of its longest known groups."""
@@ -90,8 +85,8 @@ class LanguageModel:
 
 
 def learn_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
-                    documents: int = 20_000, words: int = 20_000) -> LanguageModel:
-    """Count words in at most about ``documents`` labelled texts; keep ``words`` a language.
+                    documents: int = 20_000) -> LanguageModel:
+    """Count all words, and the letter groups in them, of at most about ``documents`` labelled texts.
 
     Common languages are sampled down to one size, so that rare ones are read whole.
     """
@@ -103,11 +98,22 @@ def learn_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text"
             yield pd.DataFrame([(*k, n) for k, n in found.items()], columns=["lang", "word", "n"])
 
     rows = sampled_evenly(labelled.where(F.col(lang).isNotNull()), F.col(key), lang, documents)
-    counts = (rows.select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-              .mapInPandas(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")))
-    order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
-    top = counts.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= words)
-    return LanguageModel([(r["lang"], r["word"], r["n"]) for r in top.collect()])
+    words = stage(rows.select(F.col(lang).alias("lang"), F.col(text).alias("text"))
+                  .mapInPandas(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")),
+                  "language-words")
+
+    def split(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            found: Counter = Counter()
+            for language, word, n in zip(frame["lang"], frame["word"], frame["n"]):
+                for size in range(1, LONGEST_GROUP + 1):
+                    for group in letter_groups(word, size):
+                        found[language, size, group] += n
+            yield pd.DataFrame([(*k, n) for k, n in found.items()], columns=["lang", "size", "term", "n"])
+
+    groups = (words.mapInPandas(split, "lang string, size int, term string, n long")
+              .groupBy("lang", "size", "term").agg(F.sum("n").alias("n")))
+    return LanguageModel(words.select("lang", F.lit(0).alias("size"), F.col("word").alias("term"), "n").union(groups).toArrow())
 
 
 def predict_languages(documents: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:

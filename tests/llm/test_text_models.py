@@ -60,6 +60,10 @@ def test_languages_of_unseen_texts(spark):
     odd = {r.key: r.lang_pred for r in predict_languages(rows, model).collect()}
     assert [odd[80 + i] for i in (0, 1, 2, 3, 5)] == ["und"] * 5 and odd[84] in COMMON_WORDS
     assert [lang for lang, _ in model.predict(["½ ² ①", "² x"])] == ["und", next(model.predict(["x"]))[0]]
+    # Rare words are kept as well, and one of 200,000 letters is cut into its groups.
+    long = learn_languages(spark.createDataFrame([(1, "zyx " + "ab" * 100_000, "en"), (2, "wvu", "fr")],
+                                                 "doc_id long, text string, lang string"))
+    assert {"zyx", "wvu", "ab" * 100_000} == set(long.words) and {"<zyx>", "ababa", "babab"} <= set(long.groups[5])
     nothing = learn_languages(rows.limit(0))
     assert {r.lang_pred for r in predict_languages(rows, nothing).collect()} == {"und"}
 
