@@ -63,7 +63,7 @@ def test_languages_of_unseen_texts(spark):
     # Rare words are kept as well, and one of 200,000 letters is cut into its groups.
     long = learn_languages(spark.createDataFrame([(1, "zyx " + "ab" * 100_000, "en"), (2, "wvu", "fr")],
                                                  "doc_id long, text string, lang string"))
-    assert {"zyx", "wvu", "ab" * 100_000} == set(long.words) and {"<zyx>", "ababa", "babab"} <= set(long.groups[5])
+    assert {"zyx", "wvu", "ab" * 100_000} == set(long.words) and {"<zyx>", "ababa", "babab"} <= set(long.groups[5][0])
     nothing = learn_languages(rows.limit(0))
     assert {r.lang_pred for r in predict_languages(rows, nothing).collect()} == {"und"}
 
