@@ -20,6 +20,8 @@ from shopstream.sinks.tables import stage
 HASH_BITS, BITS = 60, 12
 #: About how many documents above the threshold are tried for what is left of a budget.
 TRIED = 1_000
+#: Up to so many sources are sent to every task as they are; more are left to adaptive execution.
+FEW_SOURCES = 50_000
 
 
 def source_targets(sizes: DataFrame, weights: DataFrame, most: int = 3) -> DataFrame:
@@ -90,7 +92,10 @@ def fill_budgets(documents: DataFrame, bounds: DataFrame) -> DataFrame:
     counts = documents.groupBy(F.col("source").alias("_source")).agg(F.approx_count_distinct("hash").alias("n"))
     reach = (bounds.join(counts, F.col("source").eqNullSafe(F.col("_source"))).where("budget > 0")
              .select("_source", "bound", "budget", (F.col("bound") + float(TRIED << HASH_BITS) / F.col("n")).alias("end")))
-    tried = (documents.join(F.broadcast(reach), F.col("source").eqNullSafe(F.col("_source"))
+    reach = stage(reach, "mix-reach")
+    if reach.count() <= FEW_SOURCES:
+        reach = F.broadcast(reach)
+    tried = (documents.join(reach, F.col("source").eqNullSafe(F.col("_source"))
                             & (F.col("hash") >= F.col("bound")) & (F.col("hash") < F.col("end")))
              .groupBy("source", "hash").agg(F.sum("size").alias("size"), F.first("budget").cast("double").alias("budget"))
              .groupBy("source").agg(F.first("budget").alias("budget"),
