@@ -15,8 +15,8 @@ PAID, SHIPPED = "1002", "1004"
 def lead_times(entries: DataFrame) -> DataFrame:
     """Per creation day: orders, how many were ever paid and shipped, and the median seconds to each.
 
-    An order starts with its first complete insert.  Medians are exact: equal times are
-    counted first, so a busy day is one sorted list of distinct times, not of orders.
+    An order starts with its first complete insert.  Medians are exact: orders are counted
+    by minutes first, and only the times within the minutes that hold a median are sorted.
     """
     rows = changed_rows(entries, "order_info", ("INSERT", "UPDATE"), ["id", "order_status", "create_time"])
     stored = (F.col("event_type") == "INSERT") & F.col("create_time").isNotNull()
@@ -31,16 +31,26 @@ def lead_times(entries: DataFrame) -> DataFrame:
                              step("ship", F.col("shipped") - F.col("start"))), lambda s: s["ms"].isNotNull())
     times = (orders.select(order_date(F.col("latest.create_time")).alias("create_date"), F.explode(steps).alias("s"))
              .groupBy("create_date", "s.step", "s.ms").agg(F.count(F.lit(1)).alias("n")))
+    times = times.withColumn("minute", F.floor(F.col("ms") / 60_000))
     one_step = Window.partitionBy("create_date", "step")
-    times = (times.withColumn("upto", F.sum("n").over(one_step.orderBy("ms")))
-             .withColumn("total", F.sum("n").over(one_step)))
+    lower, upper = F.floor((F.col("total") + 1) / 2), F.floor(F.col("total") / 2) + 1
+    middle = (times.groupBy("create_date", "step", "minute").agg(F.sum("n").alias("held"))
+              .withColumn("before", F.sum("held").over(one_step.orderBy("minute")) - F.col("held"))
+              .withColumn("total", F.sum("held").over(one_step))
+              .where((F.col("before") < upper) & (F.col("before") + F.col("held") >= lower)).drop("held"))
+    one_minute = Window.partitionBy("create_date", "step", "minute").orderBy("ms")
+    # A day without a creation date is a day like any other.
+    named = middle.select(*[F.col(c).alias(f"_{c}") for c in middle.columns])
+    found = (times.join(named, F.col("create_date").eqNullSafe(F.col("_create_date")) & (F.col("step") == F.col("_step"))
+                        & (F.col("minute") == F.col("_minute")))
+             .withColumn("total", F.col("_total")).withColumn("upto", F.col("_before") + F.sum("n").over(one_minute)))
 
     def median_s(name: str) -> Column:
         at = lambda place: F.min(F.when((F.col("step") == name) & (F.col("upto") >= place), F.col("ms")))
-        return (at(F.floor((F.col("total") + 1) / 2)) + at(F.floor(F.col("total") / 2) + 1)) / 2000
+        return (at(lower) + at(upper)) / 2000
 
-    count = lambda name: F.coalesce(F.sum(F.when(F.col("step") == name, F.col("n"))), F.lit(0))
-    return times.groupBy("create_date").agg(
+    count = lambda name: F.coalesce(F.max(F.when(F.col("step") == name, F.col("total"))), F.lit(0))
+    return found.groupBy("create_date").agg(
         count("order").alias("orders"), count("pay").alias("paid"), count("ship").alias("shipped"),
         median_s("pay").alias("median_pay_s"), median_s("ship").alias("median_ship_s"))
 

@@ -135,7 +135,9 @@ WHERE NOT EXISTS (SELECT 1 FROM seen_devices d WHERE d.log_date = s.logDate AND
 
 def filter_unseen_broadcast(spark: SparkSession, base: str) -> DataFrame:
     """The seen filter with the seen set cut to the startups' days and broadcast when small."""
-    rows = A.filter_unseen_broadcast(_startups(spark, base), tables.seen_devices(spark, base))
+    # The startups' days are read first, so the logs are parsed into a narrow table.
+    startups = T.stage(_startups(spark, base).select("payload_id", *DAILY_ACTIVE_COLUMNS), "unseen-startups")
+    rows = A.filter_unseen_broadcast(startups, tables.seen_devices(spark, base))
     return rows.select("payload_id", *DAILY_ACTIVE_COLUMNS)
 
 
@@ -148,7 +150,8 @@ def _hourly_startups(spark: SparkSession, base: str) -> DataFrame:
 
 def count_unseen(spark: SparkSession, base: str) -> DataFrame:
     """Per landed hour, startups passing the seen filter before one-per-device-day."""
-    return A.count_unseen(_hourly_startups(spark, base), tables.seen_devices(spark, base))
+    startups = T.stage(_hourly_startups(spark, base).select(*A.KEY, "batch_hour"), "hourly-startups")
+    return A.count_unseen(startups, tables.seen_devices(spark, base))
 
 
 COUNT_UNSEEN_SQL = with_logs("""

@@ -1,9 +1,11 @@
 """Reruns of the user history and the reject table, and startups found across time buckets."""
 
 import random
+from statistics import median
 
 from pyspark.sql import functions as F
 
+from shopstream.operators.purchases import lead_times
 from shopstream.operators.sessions import latest_startup_before
 from shopstream.plans import orders, purchases
 from shopstream.schemas import CHANGE_ENTRIES
@@ -60,3 +62,18 @@ def test_latest_startup_before_a_moment(spark):
                                 spark.createDataFrame(starts, "uid string, ts long, payload_id string, ch string"), bucket_ms=20)
     want = {i: max(((t, p, c) for u, t, p, c in starts if u == uid and t <= at), default=None) for i, uid, at in moments}
     assert {r.id: r.startup and tuple(r.startup) for r in got.collect()} == want
+
+
+def test_median_lead_times_of_many_and_equal_times(spark):
+    rng = random.Random(5)
+    # Made-up orders of two days: the second has an even number, and its middle two lie hours apart.
+    waits = {"2026-03-02": [rng.randrange(200_000) for _ in range(40)] + [70_000] * 31, "2026-03-03": [1_000, 5_000, 9_000_000, 9_000_001]}
+    log, at = [], 1_700_000_000_000
+    for day, times in waits.items():
+        for wait in times:
+            order = {"id": str(len(log)), "create_time": f"{day} 09:00:00", "order_status": "1001"}
+            log.append((len(log), "shop", "order_info", "ROWDATA", "INSERT", at, [[*order.items()]]))
+            paid = {**order, "order_status": "1002"}
+            log.append((len(log), "shop", "order_info", "ROWDATA", "UPDATE", at + wait, [[*paid.items()]]))
+    found = {r.create_date: (r.orders, r.paid, r.shipped, r.median_pay_s, r.median_ship_s) for r in lead_times(entries(spark, log)).collect()}
+    assert found == {day: (len(times), len(times), 0, median(times) / 1000, None) for day, times in waits.items()}
