@@ -91,7 +91,7 @@ USER_STORE = struct_of(
     "id string, user_level string, gender string, seq bigint, pos int, batch_id bigint")
 VERSION_STORE = struct_of("id string, seq bigint, pos int, batch_id bigint")
 #: Changes of one user within so many log entries are scanned by one task.
-SEQ_BUCKET = 100_000
+SEQ_BUCKET = 10_000
 
 
 def _put(df: DataFrame, path: str, batch_id: int) -> None:
