@@ -190,7 +190,7 @@ def add_order_rejects(rejects: DataFrame, table: str) -> None:
 
 
 def read_orders(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(ORDER_STORE).parquet(table).select(*ORDER_TABLE_COLUMNS)
+    return T.read_or_empty(spark, table, ORDER_STORE).select(*ORDER_TABLE_COLUMNS)
 
 
 def order_etl(spark: SparkSession, base: str) -> DataFrame:

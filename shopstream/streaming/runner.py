@@ -18,13 +18,19 @@ def file_stream(spark: SparkSession, folder: str, schema, pattern: str = "*.parq
                 max_files_per_trigger: int | None = None, spread: int | None = None) -> DataFrame:
     """Parquet files landing in ``folder`` as a stream, oldest file first.
 
+    ``pattern`` fits the names of the files; without a ``*`` it names a table in
+    ``folder``, which is one file or a folder of files.
     ``spread`` repartitions each micro-batch over that many tasks before any
     parsing; use it when a trigger picks up a few large, unsplittable files.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(folder)
+    if "*" in pattern:
+        stream = reader.option("pathGlobFilter", pattern).parquet(folder)
+    else:
+        # A file stream can't start from a single file, but braces make its name a pattern.
+        stream = reader.parquet(f"{folder.rstrip('/')}/{{{pattern}}}")
     return stream.repartition(spread) if spread else stream
 
 

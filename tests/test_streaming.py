@@ -22,7 +22,7 @@ from shopstream.operators import orders as O
 from shopstream.operators import windows as W
 from shopstream.plans import activity as plans_activity
 from shopstream.plans import logs as plans_logs
-from shopstream.schemas import DAILY_ACTIVE, DAILY_ACTIVE_COLUMNS, LOG_PAYLOADS, SEEN_DEVICES
+from shopstream.schemas import CHANGE_ENTRIES, DAILY_ACTIVE, DAILY_ACTIVE_COLUMNS, LOG_PAYLOADS, SEEN_DEVICES
 from shopstream.session import work_dir
 from shopstream.sinks import firsts
 from shopstream.sinks import tables as T
@@ -180,6 +180,19 @@ def test_order_stream_replay_equals_batch(spark):
     assert _rows(got, cols) == _rows(want, cols)
 
 
+def _land_orders(spark, base, ids):
+    """Made-up new orders as a change log of two files."""
+    rows = [(i, "shop", "order_info", "ROWDATA", "INSERT", 1_772_409_600_000 + i,
+             [[("id", f"o{i}"), ("create_time", "2026-03-02 10:00:00"), ("consignee_tel", "13800000000")]]) for i in ids]
+    spark.createDataFrame(rows, CHANGE_ENTRIES).repartition(2).write.parquet(f"{base}/change_entries.parquet")
+
+
+def test_order_stream_reads_a_table_of_several_files(spark):
+    base = work_dir(spark, "folder-table")
+    _land_orders(spark, base, range(6))
+    assert sorted(r.id for r in jobs.order_etl_stream(spark, base).collect()) == [f"o{i}" for i in range(6)]
+
+
 def test_hourly_active_stream_matches_batch_on_closed_hours(spark, landed_logs):
     root = work_dir(spark, "hourly")
     _replay(spark, landed_logs, "hourly", lambda s: jobs.hourly_active_job(s, f"{root}/out"))
