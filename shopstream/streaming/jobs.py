@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as Ty
 from pyspark.sql.streaming import DataStreamWriter
 
 from shopstream.operators import activity as A
@@ -25,7 +26,7 @@ from shopstream.operators import changes as C
 from shopstream.plans import activity as plans_activity
 from shopstream.plans import orders as plans_orders
 from shopstream.plans.sql import with_logs
-from shopstream.schemas import ALERT, DAILY_ACTIVE, DAILY_ACTIVE_COLUMNS, SEEN_DEVICES, struct_of
+from shopstream.schemas import ALERT, DAILY_ACTIVE, DAILY_ACTIVE_COLUMNS, ORDER_TABLE, SEEN_DEVICES, struct_of
 from shopstream.functions.time import DAY_MS
 from shopstream.session import work_dir
 from shopstream.sinks import firsts
@@ -339,6 +340,11 @@ def console_preview(stream: DataFrame, rows: int = 20) -> DataStreamWriter:
     return stream.writeStream.format("console").option("numRows", str(rows)).option("truncate", "false")
 
 
+#: Masked order rows with their place in the change log and their micro-batch.
+PREVIEW = Ty.StructType([*struct_of("seq bigint, pos int, event_type string, executed_ms bigint").fields,
+                         *ORDER_TABLE.fields, *struct_of("batch_id int").fields])
+
+
 def order_preview_job(stream: DataFrame, out: str, rows: int = 20) -> DataStreamWriter:
     """Print the first masked order rows of each micro-batch and keep them per batch.
 
@@ -360,4 +366,4 @@ def preview_batches(spark: SparkSession, base: str, rows: int = 20) -> DataFrame
     """The first masked order rows of each micro-batch of the order stream, as printed."""
     root = work_dir(spark, "preview")
     runner.run_until_done(order_preview_job(_changes(spark, base), f"{root}/out", rows), f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/out")
+    return T.read_or_empty(spark, f"{root}/out", PREVIEW)

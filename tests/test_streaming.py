@@ -193,6 +193,18 @@ def test_order_stream_reads_a_table_of_several_files(spark):
     assert sorted(r.id for r in jobs.order_etl_stream(spark, base).collect()) == [f"o{i}" for i in range(6)]
 
 
+def test_preview_reads_a_table_of_several_files(spark):
+    base = work_dir(spark, "folder-table")
+    _land_orders(spark, base, range(6))
+    assert [r.id for r in jobs.preview_batches(spark, base, rows=4).orderBy("seq").collect()] == ["o0", "o1", "o2", "o3"]
+
+
+def test_streams_of_a_log_without_orders_are_empty(spark):
+    base = work_dir(spark, "folder-table")
+    _land_orders(spark, base, [])
+    assert jobs.order_etl_stream(spark, base).count() == jobs.preview_batches(spark, base).count() == 0
+
+
 def test_hourly_active_stream_matches_batch_on_closed_hours(spark, landed_logs):
     root = work_dir(spark, "hourly")
     _replay(spark, landed_logs, "hourly", lambda s: jobs.hourly_active_job(s, f"{root}/out"))
