@@ -58,9 +58,14 @@ WHERE rank <= 10
 
 
 def event_mix_daily(spark: SparkSession, base: str) -> DataFrame:
-    """Events per day and action, with distinct devices and accounts."""
-    return (_events(spark, base).groupBy("logDate", "evid")
-            .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("mid").alias("devices"),
+    """Events per day and action, with distinct devices and accounts.
+
+    Copies of a payload are left out by counting payloads, so no task has to hold
+    whole events and their devices and accounts at once.
+    """
+    events = L.decode_events(tables.log_payloads(spark, base), dedup=False)
+    return (events.groupBy("logDate", "evid")
+            .agg(F.count_distinct("payload_id").alias("events"), F.count_distinct("mid").alias("devices"),
                  F.count_distinct("uid").alias("accounts")))
 
 
