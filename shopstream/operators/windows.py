@@ -66,14 +66,44 @@ def _evidence(claim: str, block: str) -> list[Column]:
     ]
 
 
+def _stretches(events: DataFrame, window_ms: int, slide_ms: int) -> DataFrame:
+    """Per device and stretch of window starts, the events of these windows in order, copies left out.
+
+    A stretch is at least two windows long, so most events lie in one or two of them
+    and few rows are moved, however many windows hold an event.
+    """
+    length = -(-2 * window_ms // slide_ms) * slide_ms
+    # A stretch's windows begin at its start, so they reach one window past its last start.
+    placed = events.withColumn("stretch_ms", F.explode(window_starts(F.col("ts"), length + window_ms - slide_ms, length)))
+    event = F.struct("ts", "evid", "payload_id", "uid", "itemid")
+    ordered = placed.groupBy("mid", "stretch_ms").agg(F.array_sort(F.collect_list(event)).alias("all"))
+    copy = lambda e, i: F.coalesce((i > 0) & (e["payload_id"] == F.get("all", i - 1)["payload_id"]), F.lit(False))
+    return ordered.select("mid", "stretch_ms", F.lit(length).alias("length"),
+                          F.filter("all", lambda e, i: ~copy(e, i)).alias("all"))
+
+
 def device_window_activity(events: DataFrame, window_s: float = 30, slide_s: float = 5,
                            claim: str = CLAIM, block: str = BLOCK) -> DataFrame:
-    """Per (device, window) with events: claim accounts and items, actions in order."""
+    """Per (device, window) with events: claim accounts and items, actions in order.
+
+    Copies of an event (equal ``payload_id``) count once.
+    """
     w, s = _ms(window_s), _ms(slide_s)
-    rows = with_windows(events.where(F.col("evid").isNotNull()), w, s)
-    agg = rows.groupBy("mid", "window_start_ms").agg(*_evidence(claim, block))
-    return agg.select("mid", *_window_columns(w), "uids", "itemIds", "events", "ts",
-                      F.size("uids").alias("coupon_accounts"), "has_click")
+    found = _stretches(events.where(F.col("evid").isNotNull()), w, s)
+    first = F.greatest("stretch_ms", floor_millis(F.get("all", F.lit(0))["ts"] - w, s) + s)
+    last = F.least(F.col("stretch_ms") + F.col("length") - s, floor_millis(F.element_at("all", -1)["ts"], s))
+    held = lambda at: F.filter("all", lambda e: (e["ts"] >= at) & (e["ts"] < at + w))
+    # All events may lie in a gap between short windows; then last comes before first.
+    windows = F.transform(F.sequence(first, F.greatest(first, last), F.lit(s).cast("long")),
+                          lambda at: F.struct(at.alias("window_start_ms"), held(at).alias("evs")))
+    rows = found.select("mid", F.inline(windows)).where(F.size("evs") > 0)
+    claims = F.filter("evs", lambda e: e["evid"] == F.lit(claim))
+    texts = lambda name: F.array_sort(F.array_distinct(F.array_compact(F.transform("claims", lambda e: e[name]))))
+    rows = rows.withColumn("claims", claims).withColumn("uids", texts("uid"))
+    return rows.select("mid", *_window_columns(w), "uids", texts("itemid").alias("itemIds"),
+                       F.transform("evs", lambda e: e["evid"]).alias("events"), F.element_at("evs", -1)["ts"].alias("ts"),
+                       F.size("uids").alias("coupon_accounts"),
+                       F.exists("evs", lambda e: e["evid"] == F.lit(block)).alias("has_click"))
 
 
 def alerting_windows(events: DataFrame, window_ms: int, slide_ms: int, min_accounts: int,

@@ -57,7 +57,8 @@ FROM win
 
 def device_window_activity(spark: SparkSession, base: str) -> DataFrame:
     """Per device and 30-second window: coupon accounts and items, actions in order."""
-    return W.device_window_activity(_events(spark, base), 30, 5)
+    # The operator leaves out copies itself, so the events are moved once.
+    return W.device_window_activity(L.decode_events(tables.log_payloads(spark, base), dedup=False), 30, 5)
 
 
 def _activity_sql(window_ms: int, claim: str = "coupon", block: str = "clickItem") -> str:

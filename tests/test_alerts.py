@@ -1,6 +1,7 @@
 """Sliding-window coupon alerts on events built here (times in epoch seconds)."""
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -64,3 +65,22 @@ def test_other_window_and_slide(events):
     # 60 s windows sliding by 10 s with two accounts: dev_c qualifies too.
     got = _starts(W.flag_coupon_abuse(events, 60, 10, 2))
     assert got["dev_c"] == [60, 70, 80, 90, 100]
+
+
+@pytest.mark.parametrize("window, slide", [(30, 5), (7, 3), (15, 20)])
+def test_activity_of_every_window(spark, window, slide):
+    # Made-up events of two devices; every third is there twice, as a copy.
+    pick = random.Random(window)
+    rows = [(i, pick.choice("ab"), pick.choice(["1", "2", None]), pick.choice(["coupon", "clickItem", "addCart"]),
+             pick.choice(["7", "8", None]), pick.randrange(100_000, 400_000)) for i in range(60)]
+    want = {}
+    for _, mid, uid, evid, item, ts in rows:
+        for start in range(0, ts + 1, slide * 1000):
+            if ts < start + window * 1000:
+                want.setdefault((mid, start), []).append((ts, evid, uid, item))
+    claims = lambda evs, i: sorted({e[i] for e in evs if e[1] == "coupon" and e[i]})
+    want = {k: (claims(v, 2), claims(v, 3), [e[1] for e in sorted(v, key=lambda e: e[:2])], max(v, key=lambda e: e[0])[0],
+                len(claims(v, 2)), any(e[1] == "clickItem" for e in v)) for k, v in want.items()}
+    found = W.device_window_activity(spark.createDataFrame(rows + rows[::3], SCHEMA), window, slide)
+    got = found.selectExpr("mid", "unix_millis(window_start)", "uids", "itemIds", "events", "ts", "coupon_accounts", "has_click").collect()
+    assert len(got) == len(want) and {(r[0], r[1]): tuple(r[2:]) for r in got} == want
