@@ -1,13 +1,15 @@
 """Compaction of the log archive: every line stays, also after a stop at any step."""
 
+import glob
 import shutil
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from shopstream.session import work_dir
 from shopstream.sinks.logs import read_archive
-from shopstream.streaming import compaction, ingest
+from shopstream.streaming import compaction, ingest, jobs
 
 DAY_MS = 86_400_000
 
@@ -112,3 +114,13 @@ def test_an_unfinished_batch_is_left_for_later(spark, archive, monkeypatch):
     _, out, before = archive
     monkeypatch.setattr(compaction, "last_finished_batch", lambda spark, checkpoint: 2)
     assert compaction.compact(spark, out) == [] and lines(read_archive(spark, f"{out}/archive")) == before
+
+
+def test_a_large_landed_file_is_read_by_several_tasks(spark):
+    # Made-up bodies that don't compress, about 8 MB.
+    rows = spark.range(60_000).selectExpr("id AS payload_id", "'n1' AS node", "id AS received_ms", "timestamp_millis(id) AS landed_at",
+                                          "sha2(string(id), 512) AS body")
+    folder = work_dir(spark, "landing-large")
+    jobs.land_in_order(rows, folder, 1)
+    [file] = glob.glob(f"{folder.removeprefix('file:')}/*.parquet")
+    assert pq.ParquetFile(file).metadata.num_row_groups >= 3
