@@ -35,6 +35,15 @@ def test_cached_words_change_nothing(name, cached):
         assert [np.frombuffer(g, "<u4").tolist() for g in got] == want
 
 
+def test_white_space_between_known_words_needs_no_tokenizer(monkeypatch):
+    encoder = WordCachingEncoder(os.path.join(os.environ["TOKENIZER_DIR"], FILES[0]))
+    encoder.encode(["One  line, \t of\n text"])
+    given = []
+    monkeypatch.setattr(encoder, "_encode", lambda texts: given.extend(texts) or [b""] * len(texts))
+    encoder.encode(["One  line, \t of\n text", "One, \t of of  line\n text"])
+    assert given == []
+
+
 def expected_ids(name, texts):
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
     return [[*plain.encode(t or "", add_special_tokens=False).ids, 0] for t in texts]
