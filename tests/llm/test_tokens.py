@@ -35,8 +35,9 @@ def test_cached_words_change_nothing(name, cached):
         assert [np.frombuffer(g, "<u4").tolist() for g in got] == want
 
 
-def test_white_space_between_known_words_needs_no_tokenizer(monkeypatch):
-    encoder = WordCachingEncoder(os.path.join(os.environ["TOKENIZER_DIR"], FILES[0]))
+@pytest.mark.parametrize("name", FILES)
+def test_white_space_between_known_words_needs_no_tokenizer(monkeypatch, name):
+    encoder = WordCachingEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
     encoder.encode(["One  line, \t of\n text"])
     given = []
     monkeypatch.setattr(encoder, "_encode", lambda texts: given.extend(texts) or [b""] * len(texts))
